@@ -1,0 +1,137 @@
+"""Warehouse tables on plain Parquet with atomic replacement through a commit manifest.
+
+Every write goes to a new version folder (``<table>/v=<n>``, or
+``<table>/<part>=<k>/v=<n>`` for a partitioned table) and becomes visible only when a row
+naming that version is appended to the manifest, itself a small Parquet table. Readers take
+the latest committed version of each table or partition, so a job stopped half-way leaves
+an unreferenced folder and never a half-written table. One writer at a time is assumed.
+
+Tables may be seeded from existing Parquet data: the seed stays where it is and is read as
+version 0; a partitioned seed contributes the partitions that no later version replaced.
+"""
+
+from __future__ import annotations
+
+import time
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+MANIFEST_SCHEMA = "table_name string, part long, version long, path string, deleted boolean, committed_at timestamp_ntz"
+
+
+@dataclass(frozen=True)
+class TableDef:
+    name: str
+    ddl: str
+    partition: str | None = None
+
+
+class Warehouse:
+    """Versioned warehouse tables under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str, defs: dict[str, TableDef],
+                 seeds: dict[str, str] | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.defs = defs
+        self.seeds = dict(seeds or {})
+        self._last_version = 0
+
+    # manifest ---------------------------------------------------------------------------
+    @property
+    def manifest_path(self) -> str:
+        return f"{self.root}/_manifest"
+
+    def manifest(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+        except Exception:
+            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+
+    def _latest_entries(self, name: str) -> list:
+        m = self.manifest().where(F.col("table_name") == name)
+        latest = m.groupBy("part").agg(F.max_by(F.struct("version", "path", "deleted"), "version").alias("e"))
+        return [(r["part"], r["e"]["version"], r["e"]["path"], r["e"]["deleted"]) for r in latest.collect()]
+
+    def _commit(self, rows: list[tuple]) -> None:
+        now = time.strftime("%Y-%m-%d %H:%M:%S", time.gmtime())
+        data = [(n, p, v, path, d, None) for n, p, v, path, d in rows]
+        df = self.spark.createDataFrame(data, MANIFEST_SCHEMA).withColumn(
+            "committed_at", F.lit(now).cast("timestamp_ntz"))
+        df.coalesce(1).write.mode("append").parquet(self.manifest_path)
+
+    def _new_version(self) -> int:
+        v = max(time.time_ns() // 1000, self._last_version + 1)
+        self._last_version = v
+        return v
+
+    # reads ------------------------------------------------------------------------------
+    def exists(self, name: str) -> bool:
+        return name in self.seeds or bool(self._latest_entries(name))
+
+    def read(self, name: str) -> DataFrame:
+        """The current contents of a table (empty with its schema if never written)."""
+        d = self.defs[name]
+        entries = self._latest_entries(name)
+        empty = self.spark.createDataFrame([], d.ddl)
+        if d.partition is None:
+            if entries:
+                _, version, path, deleted = max(entries, key=lambda e: e[1])
+                return empty if deleted else self.spark.read.schema(d.ddl).parquet(path)
+            if name in self.seeds:
+                return self._seed(name)
+            return empty
+        live = [(p, path) for p, _, path, deleted in entries if not deleted]
+        replaced = [p for p, *_ in entries]
+        parts = []
+        if name in self.seeds:
+            seed = self._seed(name)
+            parts.append(seed.where(~F.col(d.partition).isin(replaced)) if replaced else seed)
+        if live:
+            base = f"{self.root}/{name}/versions"
+            data = self.spark.read.schema(d.ddl).option("basePath", base).parquet(*[p for _, p in live])
+            parts.append(data.select(*empty.columns))
+        if not parts:
+            return empty
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def _seed(self, name: str) -> DataFrame:
+        cols = self.spark.createDataFrame([], self.defs[name].ddl).schema
+        seed = self.spark.read.parquet(self.seeds[name])
+        return seed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in cols.fields])
+
+    # writes -----------------------------------------------------------------------------
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Replace a whole table atomically with ``rows``."""
+        d = self.defs[name]
+        version = self._new_version()
+        path = f"{self.root}/{name}/v={version}"
+        cols = self.spark.createDataFrame([], d.ddl).columns
+        rows.select(*cols).write.mode("overwrite").parquet(path)
+        self._commit([(name, None, version, path, False)])
+
+    def replace_partitions(self, name: str, rows: DataFrame, parts: list[int]) -> None:
+        """Replace the listed partitions of a partitioned table with ``rows`` (which must
+        hold only those partitions); other partitions are untouched."""
+        d = self.defs[name]
+        version = self._new_version()
+        cols = self.spark.createDataFrame([], d.ddl).columns
+        staged = f"{self.root}/{name}/versions/v={version}"
+        rows.select(*cols).write.mode("overwrite").partitionBy(d.partition).parquet(staged)
+        back = self.spark.read.schema(d.ddl).parquet(staged)
+        written = {r[0] for r in back.select(d.partition).distinct().collect()}
+        self._commit([
+            (name, int(p), version, f"{staged}/{d.partition}={int(p)}" if int(p) in written else None,
+             int(p) not in written)
+            for p in parts
+        ])
+
+    def drop_partitions(self, name: str, parts: list[int]) -> None:
+        version = self._new_version()
+        self._commit([(name, int(p), version, None, True) for p in parts])
