@@ -18,9 +18,17 @@ REQUIRED_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs depend on to an existing session."""
+    """Apply the runtime settings the jobs depend on to an existing session.
+
+    Python code that runs inside tasks (Arrow-batched operators, the paged source) is
+    shipped by value, so executors need no installed copy of this package.
+    """
     for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
+    import tillroll
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(tillroll)
     return spark
 
 
