@@ -154,32 +154,35 @@ def forecast_next_units(history: DataFrame, dates: DataFrame, alpha: float = 0.5
                            "dates_with_sales", "last_sale_date")
 
 
-def predict_category(products: DataFrame, holdout_every: int = 5) -> DataFrame:
-    """Learn the normalised category from title and tags, then predict it for every product.
-
-    Words of title and tags feed TF-IDF features and a multinomial logistic regression, all
-    Spark ML stages that train and score across the cluster. Products whose id is a multiple
-    of ``holdout_every`` and products without a label are never trained on.
+def predict_category(products: DataFrame, holdout_every: int = 5, min_support: int = 2,
+                     min_purity: float = 0.6) -> DataFrame:
+    """Learn the normalised category from the words of title and tags, then predict it for
+    every product.
+
+    The model is a word list learnt with two aggregations: for each word, how many training
+    products carry it and its most common category. A product takes the category of its
+    purest word (share of that category among the word's products, then support, then the
+    word itself), among words seen at least ``min_support`` times with purity at least
+    ``min_purity``; otherwise the most common category. Products whose id is a multiple of
+    ``holdout_every`` and products without a label are never trained on.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StringIndexer
-
     label = F.lower(F.regexp_replace(F.col("category"), r"^\s+|\s+$", ""))
-    text = F.concat_ws(" ", F.coalesce(F.col("title"), F.lit("")), F.regexp_replace(F.coalesce(F.col("tags"), F.lit("")), ",", " "))
-    data = products.select("product_id", F.when(label != "", label).alias("label"), text.alias("text"))
+    text = F.lower(F.concat_ws(" ", F.coalesce(F.col("title"), F.lit("")),
+                               F.regexp_replace(F.coalesce(F.col("tags"), F.lit("")), ",", " ")))
+    words = F.array_distinct(F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 0))
+    data = products.select("product_id", F.when(label != "", label).alias("label"), words.alias("words"))
     train = data.where(F.col("label").isNotNull() & (F.col("product_id") % holdout_every != 0))
-    indexer = StringIndexer(inputCol="label", outputCol="y").fit(train)
-    pipeline = Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
-        IDF(inputCol="tf", outputCol="features"),
-        indexer,
-        LogisticRegression(featuresCol="features", labelCol="y", maxIter=100, regParam=0.01),
-    ])
-    model = pipeline.fit(train)
-    # Score every product, labelled or not: apply the text stages and the classifier only.
-    tokens, tf, idf = model.stages[0], model.stages[1], model.stages[2]
-    predicted = model.stages[-1].transform(idf.transform(tf.transform(tokens.transform(data))))
-    named = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels).transform(predicted)
-    return named.select("product_id", "predicted_category", "label")
+    per_label = train.select("label", F.explode("words").alias("word")).groupBy("word", "label").agg(
+        F.count(F.lit(1)).alias("n"))
+    per_word = per_label.groupBy("word").agg(
+        F.sum("n").alias("support"), F.max_by("label", F.struct("n", "label")).alias("top"),
+        F.max("n").alias("top_n"))
+    rules = per_word.where(F.col("support") >= min_support).select(
+        "word", "top", "support", (F.col("top_n") / F.col("support")).alias("purity")).where(F.col("purity") >= min_purity)
+    fallback = train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "label").first()
+    default = fallback["label"] if fallback else None
+    hits = data.select("product_id", F.explode("words").alias("word")).join(rules, "word")
+    best = hits.groupBy("product_id").agg(
+        F.max_by("top", F.struct("purity", "support", F.col("word"))).alias("predicted"))
+    return data.join(best, "product_id", "left").select(
+        "product_id", F.coalesce(F.col("predicted"), F.lit(default)).alias("predicted_category"), "label")
