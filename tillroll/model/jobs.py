@@ -45,56 +45,49 @@ def load_raw_snapshot(lake: Lake, wh: Warehouse, d: dt.date) -> list[dict]:
     quarantined under ``raw_<table>``. An empty silver snapshot leaves the table unchanged.
     """
     out = []
+    bad = F.col("reject_reason").isNotNull()
     for table in RAW_TABLES:
-        silver = lake.read_silver(table, [d])
-        conformed = wm.conform(table, silver).persist()
-        try:
-            n_silver = silver.count()
-            rejected = conformed.where(F.col("reject_reason").isNotNull())
-            lake.write_quarantine(f"raw_{table}", d, rejected.select(
-                F.lit(None).cast("long").alias("pos"), F.lit(None).cast("int").alias("line_index"),
-                F.col("reject_reason").alias("reason"),
-                F.to_json(F.struct(*[c for c in conformed.columns if c != "reject_reason"])).alias("record")))
-            n_rejected = lake.read_quarantine(f"raw_{table}", [d]).count()
-            replaced = n_silver > 0
-            if replaced:
-                wh.replace(f"raw_{table}", conformed.where(F.col("reject_reason").isNull()).drop("reject_reason"))
-        finally:
-            conformed.unpersist()
-        out.append({"table_name": table, "rows_loaded": (n_silver - n_rejected) if replaced else 0,
-                    "rows_rejected": n_rejected, "replaced": replaced})
+        conformed = wm.conform(table, lake.read_silver(table, [d]))
+        lake.write_quarantine(f"raw_{table}", d, conformed.where(bad).select(
+            F.lit(None).cast("long").alias("pos"), F.lit(None).cast("int").alias("line_index"),
+            F.col("reject_reason").alias("reason"),
+            F.to_json(F.struct(*[c for c in conformed.columns if c != "reject_reason"])).alias("record")))
+        m = wh.replace(f"raw_{table}", conformed, F.count(F.lit(1)).alias("rows"), F.count_if(bad).alias("rejected"),
+                       keep=~bad, accept=lambda v: v["rows"] > 0)
+        replaced = m["rows"] > 0
+        out.append({"table_name": table, "rows_loaded": m["rows"] - m["rejected"], "rows_rejected": m["rejected"],
+                    "replaced": replaced})
     return out
 
 
 def load_dates(wh: Warehouse, offered: DataFrame) -> int:
     """Insert offered dates (column full_date) missing from dim_date; returns how many."""
-    merged, inserted = wm.load_dim_date(wh.read("dim_date"), offered)
-    n = inserted.count()
-    if n:
-        wh.replace("dim_date", merged)
-    return n
+    current = wh.read("dim_date")
+    new = wm.calendar(offered).join(current.select("date_key"), "date_key", "left_anti")
+    rows = current.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+    m = wh.replace("dim_date", rows, F.count_if("_new").alias("inserted"), accept=lambda v: v["inserted"] > 0)
+    return m["inserted"]
 
 
 def load_products(wh: Warehouse, run_ts: dt.datetime) -> tuple[int, int]:
+    """Type 1 merge of the raw products; returns (inserted, matched source products)."""
     merged, inserted, matched = wm.load_dim_product(wh.read("dim_product"), wh.read("raw_products"), run_ts)
-    merged = merged.checkpoint()
     n_inserted = inserted.count()
     wh.replace("dim_product", merged)
     return n_inserted, matched
 
 
 def load_customers(wh: Warehouse, run_ts: dt.datetime) -> tuple[int, int]:
+    """Type 2 merge of the raw users; returns (versions opened, versions closed)."""
     dim = wh.read("dim_customer")
     latest = dim.agg(F.max("valid_from")).first()[0]
     if latest is not None and run_ts <= latest:
         raise ValueError(f"run time {run_ts} is not later than the latest valid_from {latest}")
-    merged, closed, opened = wm.load_dim_customer(dim, wh.read("raw_users"), run_ts)
-    merged = merged.checkpoint()
-    n_opened = merged.where(F.col("created_at") == F.lit(run_ts).cast("timestamp_ntz")).where(
-        F.col("valid_from") == F.lit(run_ts).cast("timestamp_ntz")).count()
-    n_closed = merged.where(F.col("valid_to") == F.lit(run_ts).cast("timestamp_ntz")).count()
-    wh.replace("dim_customer", merged)
-    return n_opened, n_closed
+    merged, _, _ = wm.load_dim_customer(dim, wh.read("raw_users"), run_ts)
+    t = F.lit(run_ts).cast("timestamp_ntz")
+    m = wh.replace("dim_customer", merged, F.count_if(F.col("valid_from") == t).alias("opened"),
+                   F.count_if(F.col("valid_to") == t).alias("closed"))
+    return m["opened"], m["closed"]
 
 
 def rejected_lines(wh: Warehouse) -> DataFrame:
@@ -106,8 +99,9 @@ def rejected_lines(wh: Warehouse) -> DataFrame:
 def load_facts(wh: Warehouse, d: dt.date, run_ts: dt.datetime, source: str = SOURCE_SYSTEM) -> tuple[int, int, int]:
     """Upsert date d's cart lines into the facts, rewriting only partition d.
 
-    Returns (inserted, updated, rejected lines). Fails before committing when a fact of d
-    lacks its customer version, product or date.
+    Returns (inserted, updated, rejected lines). Every fact of d is checked against the
+    dimensions while it is written, and the new partition is committed only when none lacks
+    its customer version, product or date.
     """
     key = date_key_of(d)
     bound = wm.bind_lines(wh.read("raw_carts"), wh.read("raw_cart_items"), wh.read("dim_customer"),
@@ -115,19 +109,21 @@ def load_facts(wh: Warehouse, d: dt.date, run_ts: dt.datetime, source: str = SOU
     n_rejected = bound.where(F.col("reason").isNotNull()).count()
     incoming = wm.fact_values(bound, d, run_ts, source)
     facts = wh.read("fact_orders")
-    existing = facts.where(F.col("order_date_key") == key)
-    merged, inserted, updated = wm.merge_facts(existing, incoming, max_key(facts, "order_key"))
-    merged = merged.checkpoint()
-    orphans = (merged.join(wh.read("dim_customer").select("customer_key"), "customer_key", "left_anti").count()
-               + merged.join(wh.read("dim_product").select("product_key"), "product_key", "left_anti").count()
-               + merged.join(wh.read("dim_date").select(F.col("date_key").alias("order_date_key")),
-                             "order_date_key", "left_anti").count())
-    if orphans:
-        raise ValueError(f"{orphans} facts of {d} lack their customer, product or date")
-    n_updated = updated.count()
-    n_inserted = inserted.count()
-    wh.replace_partitions("fact_orders", merged, [key])
-    return n_inserted, n_updated, n_rejected
+    merged = wm.merge_facts(facts.where(F.col("order_date_key") == key), incoming, max_key(facts, "order_key"))
+    checked = (merged
+               .join(wh.read("dim_customer").select("customer_key").distinct().withColumn("_c", F.lit(True)),
+                     "customer_key", "left")
+               .join(wh.read("dim_product").select("product_key").distinct().withColumn("_p", F.lit(True)),
+                     "product_key", "left")
+               .join(wh.read("dim_date").select(F.col("date_key").alias("order_date_key")).distinct()
+                     .withColumn("_d", F.lit(True)), "order_date_key", "left"))
+    orphan = F.col("_c").isNull() | F.col("_p").isNull() | F.col("_d").isNull()
+    m = wh.replace_partition("fact_orders", checked, key, F.count_if("_new").alias("inserted"),
+                             F.count_if("_matched").alias("updated"), F.count_if(orphan).alias("orphans"),
+                             accept=lambda v: v["orphans"] == 0)
+    if m["orphans"]:
+        raise ValueError(f"{m['orphans']} facts of {d} lack their customer, product or date")
+    return m["inserted"], m["updated"], n_rejected
 
 
 def silver_to_warehouse(lake: Lake, wh: Warehouse, d: dt.date, run_ts: dt.datetime,

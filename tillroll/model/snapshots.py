@@ -26,17 +26,21 @@ def stock_status_by_date(products: DataFrame) -> DataFrame:
         F.count_if(F.col("stock") == 0).alias("zero_stock"))
 
 
-def _previous_dates(snap: DataFrame) -> DataFrame:
-    """(ingestion_date, previous_date) for the snapshot dates present (one row per date)."""
-    dates = snap.select("ingestion_date").distinct()
+def _previous_dates(dates: DataFrame) -> DataFrame:
+    """(ingestion_date, previous_date) over a table of snapshot dates (one row per date)."""
+    dates = dates.select("ingestion_date").distinct()
     w = Window.orderBy("ingestion_date")
     return dates.select("ingestion_date", F.lag("ingestion_date").over(w).alias("previous_date"))
 
 
-def snapshot_changes(snap: DataFrame, entity: str, key: str) -> DataFrame:
-    """Ids added, removed or changed between consecutive snapshot dates of one entity."""
+def snapshot_changes(snap: DataFrame, entity: str, key: str, dates: DataFrame | None = None) -> DataFrame:
+    """Ids added, removed or changed between consecutive snapshot dates of one entity.
+
+    ``dates`` lists the snapshot dates (a date whose records were all rejected still counts
+    as an empty snapshot); by default the dates present in ``snap``.
+    """
     compare = [c for c in snap.columns if c not in ("ingestion_date", key, "ingested_at")]
-    links = _previous_dates(snap).where(F.col("previous_date").isNotNull())
+    links = _previous_dates(snap if dates is None else dates).where(F.col("previous_date").isNotNull())
     cur = snap.select("ingestion_date", key, F.struct(*compare).alias("cur"))
     prev = snap.join(links.withColumnRenamed("ingestion_date", "_next"),
                      snap["ingestion_date"] == F.col("previous_date")).select(

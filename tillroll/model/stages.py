@@ -1,4 +1,7 @@
-"""Land and refine stages for one snapshot date, writing the dated lake."""
+"""Land and refine stages for one snapshot date, writing the dated lake.
+
+Row counts are observed while each table is written, so a stage runs one job per table.
+"""
 
 from __future__ import annotations
 
@@ -11,30 +14,27 @@ from tillroll.model import refine
 from tillroll.sources import records
 from tillroll.sources.feeds import latest_landing_ids
 from tillroll.sources.lake import Lake
+from tillroll.sources.observe import written
 
 ENTITIES = ("products", "users", "carts")
 SILVER_TABLES = ("products", "users", "carts", "cart_items")
+SPEC_OF = {"products": records.PRODUCT, "users": records.USER, "carts": records.CART}
 
 
 def land(lake: Lake, feeds: dict[str, DataFrame], d: dt.date) -> list[dict]:
     """Land date d of every entity as its bronze partition, replacing what d held before.
 
     The landing of d with the latest landed_at (ties: greatest landing_id) is written with
-    pos and record text unchanged; earlier attempts are ignored. Returns one count per entity.
+    pos and record text unchanged; earlier attempts are ignored. A date without a landing
+    writes an empty partition. Returns one count per entity.
     """
     out = []
     for entity in ENTITIES:
         rows = feeds[entity].where(F.col("ingestion_date") == F.lit(d))
-        chosen = latest_landing_ids(rows)
-        landing = rows.join(chosen, ["ingestion_date", "landing_id"], "left_semi")
-        lake.write_bronze(entity, d, landing)
-        ids = chosen.select("landing_id").collect()
-        out.append({
-            "entity": entity,
-            "ingestion_date": d,
-            "landing_id": ids[0][0] if ids else None,
-            "records": lake.read_bronze(entity, [d]).count(),
-        })
+        landing = rows.join(latest_landing_ids(rows), ["ingestion_date", "landing_id"], "left_semi")
+        m = lake.write_bronze(entity, d, landing, F.count(F.lit(1)).alias("records"),
+                              F.max("landing_id").alias("landing_id"))
+        out.append({"entity": entity, "ingestion_date": d, "landing_id": m["landing_id"], "records": m["records"]})
     return out
 
 
@@ -46,40 +46,37 @@ def refine_date(lake: Lake, d: dt.date, run_ts: dt.datetime | None) -> list[dict
     """
     out = []
     landed = {e: lake.read_bronze(e, [d]) for e in ENTITIES}
-    spec_of = {"products": records.PRODUCT, "users": records.USER, "carts": records.CART}
-    parsed_carts = refine.parsed(records.CART, landed["carts"]).persist()
-    try:
-        for table in SILVER_TABLES:
-            entity = refine.ENTITY_OF_TABLE[table]
-            if table == "cart_items":
-                lines = refine.typed_lines(refine.exploded_lines(parsed_carts.where(F.col("reason").isNull())))
-                kept = refine.keep_last(lines.where(F.col("product_id").isNotNull()),
-                                        ["ingestion_date", "cart_id", "product_id"], ["pos", "line_index"])
-                silver = kept.select("ingestion_date", "cart_id", "product_id",
-                                     *[f.name for f in records.CART.line_fields],
-                                     refine.run_time(run_ts).alias("ingested_at"))
-                rejects = lines.where(F.col("product_id").isNull()).select(
-                    "pos", F.col("line_index").cast("int").alias("line_index"),
-                    F.lit(records.MISSING_ID).alias("reason"), "record")
-                rows_in = lines.count()
-            else:
-                spec = spec_of[entity]
-                source = parsed_carts if entity == "carts" else refine.parsed(spec, landed[entity])
-                good = source.where(F.col("reason").isNull())
-                kept = refine.keep_last(good, ["ingestion_date", spec.key.name], ["pos"])
-                silver = kept.select("ingestion_date", *spec.columns, refine.run_time(run_ts).alias("ingested_at"))
-                rejects = source.where(F.col("reason").isNotNull()).select(
-                    "pos", F.lit(None).cast("int").alias("line_index"), "reason", "record")
-                rows_in = landed[entity].count()
-            lake.write_silver(table, d, silver)
-            lake.write_quarantine(table, d, rejects)
-            out.append({
-                "table_name": table,
-                "ingestion_date": d,
-                "rows_in": rows_in,
-                "rows_out": lake.read_silver(table, [d]).count(),
-                "rejected": lake.read_quarantine(table, [d]).count(),
-            })
-    finally:
-        parsed_carts.unpersist()
+    n_in = F.count(F.lit(1)).alias("rows_in")
+    n_bad = F.count_if(F.col("reason").isNotNull()).alias("rejected")
+    for entity in ENTITIES:
+        spec = SPEC_OF[entity]
+        source = refine.parsed(spec, landed[entity]).persist()
+        try:
+            q = written(source, lambda df: lake.write_quarantine(entity, d, df.where(F.col("reason").isNotNull()).select(
+                "pos", F.lit(None).cast("int").alias("line_index"), "reason", "record")), n_in, n_bad)
+            kept = refine.keep_last(source.where(F.col("reason").isNull()), ["ingestion_date", spec.key.name], ["pos"])
+            s = lake.write_silver(entity, d, kept.select(
+                "ingestion_date", *spec.columns, refine.run_time(run_ts).alias("ingested_at")))
+            out.append({"table_name": entity, "ingestion_date": d, "rows_in": q["rows_in"], "rows_out": s["rows"],
+                        "rejected": q["rejected"]})
+            if entity == "carts":
+                lines = refine.typed_lines(refine.exploded_lines(source.where(F.col("reason").isNull())))
+                lines = lines.persist()
+                try:
+                    q = written(lines, lambda df: lake.write_quarantine("cart_items", d, df.where(
+                        F.col("product_id").isNull()).select(
+                        "pos", F.col("line_index").cast("int").alias("line_index"),
+                        F.lit(records.MISSING_ID).alias("reason"), "record")),
+                        n_in, F.count_if(F.col("product_id").isNull()).alias("rejected"))
+                    kept = refine.keep_last(lines.where(F.col("product_id").isNotNull()),
+                                            ["ingestion_date", "cart_id", "product_id"], ["pos", "line_index"])
+                    s = lake.write_silver("cart_items", d, kept.select(
+                        "ingestion_date", "cart_id", "product_id", *[f.name for f in records.CART.line_fields],
+                        refine.run_time(run_ts).alias("ingested_at")))
+                    out.append({"table_name": "cart_items", "ingestion_date": d, "rows_in": q["rows_in"],
+                                "rows_out": s["rows"], "rejected": q["rejected"]})
+                finally:
+                    lines.unpersist()
+        finally:
+            source.unpersist()
     return out

@@ -270,21 +270,21 @@ FACT_KEY = ["order_id", "order_item_id", "order_date_key"]
 FACT_UPDATES = ["quantity", "unit_price", "discount_amount", "gross_amount", "net_amount", "order_status", "loaded_at"]
 
 
-def merge_facts(existing_of_date: DataFrame, incoming: DataFrame, after_key: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+def merge_facts(existing_of_date: DataFrame, incoming: DataFrame, after_key: int) -> DataFrame:
     """Upsert one date's facts on (order_id, order_item_id, order_date_key).
 
     A match updates quantity, the four amounts, status and loaded_at, keeping its keys and
     source_system; other incoming lines are inserted with new order keys above
-    ``after_key``. Lines gone from the source stay. Returns (facts of the date, inserted,
-    updated).
+    ``after_key``. Lines gone from the source stay. Returns the date's facts with flags
+    ``_matched`` (updated) and ``_new`` (inserted).
     """
     src = incoming.select(*FACT_KEY, *[F.col(c).alias(f"_src_{c}") for c in FACT_UPDATES], F.lit(True).alias("_present"))
     joined = existing_of_date.join(src, FACT_KEY, "left")
     cols = [F.when(F.col("_present"), F.col(f"_src_{c}")).otherwise(F.col(c)).alias(c) if c in FACT_UPDATES else F.col(c)
             for c in existing_of_date.columns]
-    merged = joined.select(*cols, F.coalesce(F.col("_present"), F.lit(False)).alias("_matched"))
-    updated = merged.where("_matched").drop("_matched")
+    merged = joined.select(*cols, F.coalesce(F.col("_present"), F.lit(False)).alias("_matched"),
+                           F.lit(False).alias("_new"))
     new = incoming.join(existing_of_date.select(*FACT_KEY), FACT_KEY, "left_anti")
     keyed = assign_keys(new, ["_cart", "_prod"], "order_key", after_key)
-    inserted = keyed.select(*existing_of_date.columns)
-    return merged.drop("_matched").unionByName(inserted), inserted, updated
+    inserted = keyed.select(*existing_of_date.columns, F.lit(False).alias("_matched"), F.lit(True).alias("_new"))
+    return merged.unionByName(inserted)

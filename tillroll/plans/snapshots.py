@@ -28,10 +28,9 @@ def stock_status_by_date(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def snapshot_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Users and products added, removed or changed between consecutive snapshot dates."""
-    users = refine.users(_landed(spark, sf_dir, "users"))
-    products = refine.products(_landed(spark, sf_dir, "products"))
-    return snap.snapshot_changes(users, "users", "user_id").unionByName(
-        snap.snapshot_changes(products, "products", "product_id"))
+    lu, lp = _landed(spark, sf_dir, "users"), _landed(spark, sf_dir, "products")
+    return snap.snapshot_changes(refine.users(lu), "users", "user_id", lu).unionByName(
+        snap.snapshot_changes(refine.products(lp), "products", "product_id", lp))
 
 
 def product_price_history(spark: SparkSession, sf_dir: str) -> DataFrame:

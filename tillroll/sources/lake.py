@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.sources.observe import written
+
 BRONZE_SCHEMA = "landing_id long, pos long, record string"
 QUARANTINE_SCHEMA = "pos long, line_index int, reason string, record string"
 SILVER_SCHEMAS = {
@@ -57,9 +59,12 @@ class Lake:
         return base if d is None else f"{base}/ingestion_date={_day(d)}"
 
     # bronze -------------------------------------------------------------------------------
-    def write_bronze(self, entity: str, d: dt.date, rows: DataFrame) -> None:
-        """Store a landing's rows (landing_id, pos, record) as JSON Lines, replacing date d."""
-        rows.select("landing_id", "pos", "record").write.mode("overwrite").json(self._dir("bronze", entity, d))
+    def write_bronze(self, entity: str, d: dt.date, rows: DataFrame, *metrics: Column) -> dict:
+        """Store a landing's rows (landing_id, pos, record) as JSON Lines, replacing date d.
+        Returns ``metrics`` (default: rows written) observed during the write."""
+        path = self._dir("bronze", entity, d)
+        return written(rows, lambda df: df.select("landing_id", "pos", "record").write.mode("overwrite").json(path),
+                       *metrics)
 
     def read_bronze(self, entity: str, dates: list[dt.date] | None = None) -> DataFrame:
         """Landed rows with ingestion_date from the folder name; a date filter prunes folders."""
@@ -71,10 +76,12 @@ class Lake:
         return df if dates is None else df.where(F.col("ingestion_date").isin(dates))
 
     # silver -------------------------------------------------------------------------------
-    def write_silver(self, table: str, d: dt.date, rows: DataFrame) -> None:
-        """Replace silver ``table`` for date d; an empty input leaves an empty typed partition."""
+    def write_silver(self, table: str, d: dt.date, rows: DataFrame, *metrics: Column) -> dict:
+        """Replace silver ``table`` for date d; an empty input leaves an empty typed partition.
+        Returns ``metrics`` (default: rows written) observed during the write."""
         cols = [c.split(" ")[0] for c in SILVER_SCHEMAS[table].split(", ")]
-        rows.select(*cols).write.mode("overwrite").parquet(self._dir("silver", table, d))
+        path = self._dir("silver", table, d)
+        return written(rows, lambda df: df.select(*cols).write.mode("overwrite").parquet(path), *metrics)
 
     def read_silver(self, table: str, dates: list[dt.date] | None = None) -> DataFrame:
         df = (
@@ -85,10 +92,11 @@ class Lake:
         return df if dates is None else df.where(F.col("ingestion_date").isin(dates))
 
     # quarantine ---------------------------------------------------------------------------
-    def write_quarantine(self, entity: str, d: dt.date, rows: DataFrame) -> None:
-        rows.select("pos", "line_index", "reason", "record").write.mode("overwrite").parquet(
-            self._dir("quarantine", entity, d)
-        )
+    def write_quarantine(self, entity: str, d: dt.date, rows: DataFrame, *metrics: Column) -> dict:
+        """Replace the quarantine of an entity for date d; returns the observed metrics."""
+        path = self._dir("quarantine", entity, d)
+        return written(rows, lambda df: df.select("pos", "line_index", "reason", "record").write.mode("overwrite")
+                       .parquet(path), *metrics)
 
     def read_quarantine(self, entity: str, dates: list[dt.date] | None = None) -> DataFrame:
         df = (

@@ -13,11 +13,13 @@ version 0; a partitioned seed contributes the partitions that no later version r
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from tillroll.sources.observe import written
 
 MANIFEST_SCHEMA = "table_name string, part long, version long, path string, deleted boolean, committed_at timestamp_ntz"
 
@@ -39,6 +41,7 @@ class Warehouse:
         self.defs = defs
         self.seeds = dict(seeds or {})
         self._last_version = 0
+        self._entries: dict[str, dict] | None = None
 
     # manifest ---------------------------------------------------------------------------
     @property
@@ -51,17 +54,31 @@ class Warehouse:
         except Exception:
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
 
+    def _load_entries(self) -> dict[str, dict]:
+        """Latest manifest entry per (table, partition), read once and then kept current."""
+        if self._entries is None:
+            latest = self.manifest().groupBy("table_name", "part").agg(
+                F.max_by(F.struct("version", "path", "deleted"), "version").alias("e"))
+            self._entries = {}
+            for r in latest.collect():
+                self._entries.setdefault(r["table_name"], {})[r["part"]] = (
+                    r["e"]["version"], r["e"]["path"], r["e"]["deleted"])
+                self._last_version = max(self._last_version, r["e"]["version"])
+        return self._entries
+
     def _latest_entries(self, name: str) -> list:
-        m = self.manifest().where(F.col("table_name") == name)
-        latest = m.groupBy("part").agg(F.max_by(F.struct("version", "path", "deleted"), "version").alias("e"))
-        return [(r["part"], r["e"]["version"], r["e"]["path"], r["e"]["deleted"]) for r in latest.collect()]
+        return [(p, v, path, d) for p, (v, path, d) in self._load_entries().get(name, {}).items()]
 
     def _commit(self, rows: list[tuple]) -> None:
+        """Make versions visible: one manifest append is the commit point."""
         now = time.strftime("%Y-%m-%d %H:%M:%S", time.gmtime())
         data = [(n, p, v, path, d, None) for n, p, v, path, d in rows]
         df = self.spark.createDataFrame(data, MANIFEST_SCHEMA).withColumn(
             "committed_at", F.lit(now).cast("timestamp_ntz"))
         df.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        entries = self._load_entries()
+        for n, p, v, path, d in rows:
+            entries.setdefault(n, {})[p] = (v, path, d)
 
     def _new_version(self) -> int:
         v = max(time.time_ns() // 1000, self._last_version + 1)
@@ -107,30 +124,44 @@ class Warehouse:
         return seed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in cols.fields])
 
     # writes -----------------------------------------------------------------------------
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Replace a whole table atomically with ``rows``."""
-        d = self.defs[name]
+    def _columns(self, name: str) -> list[str]:
+        return self.spark.createDataFrame([], self.defs[name].ddl).columns
+
+    def replace(self, name: str, rows: DataFrame, *metrics: Column, keep: Column | None = None,
+                accept: Callable[[dict], bool] | None = None) -> dict:
+        """Replace a whole table atomically with ``rows`` (only those matching ``keep``).
+
+        ``metrics`` are aggregates observed while writing, over all of ``rows`` before the
+        ``keep`` filter and the column selection, so helper columns may be counted. The new
+        version is committed only if ``accept(metrics)`` is true (default: always).
+        Returns the metrics.
+        """
         version = self._new_version()
         path = f"{self.root}/{name}/v={version}"
-        cols = self.spark.createDataFrame([], d.ddl).columns
-        rows.select(*cols).write.mode("overwrite").parquet(path)
-        self._commit([(name, None, version, path, False)])
+        cols = self._columns(name)
+
+        def write(df: DataFrame) -> None:
+            (df if keep is None else df.where(keep)).select(*cols).write.mode("overwrite").parquet(path)
+
+        values = written(rows, write, *metrics)
+        if accept is None or accept(values):
+            self._commit([(name, None, version, path, False)])
+        return values
 
-    def replace_partitions(self, name: str, rows: DataFrame, parts: list[int]) -> None:
-        """Replace the listed partitions of a partitioned table with ``rows`` (which must
-        hold only those partitions); other partitions are untouched."""
+    def replace_partition(self, name: str, rows: DataFrame, part: int, *metrics: Column,
+                          accept: Callable[[dict], bool] | None = None) -> dict:
+        """Replace one partition of a partitioned table with ``rows`` (all of that partition),
+        committed only if ``accept(metrics)``; an empty result removes the partition."""
         d = self.defs[name]
         version = self._new_version()
-        cols = self.spark.createDataFrame([], d.ddl).columns
         staged = f"{self.root}/{name}/versions/v={version}"
-        rows.select(*cols).write.mode("overwrite").partitionBy(d.partition).parquet(staged)
-        back = self.spark.read.schema(d.ddl).parquet(staged)
-        written = {r[0] for r in back.select(d.partition).distinct().collect()}
-        self._commit([
-            (name, int(p), version, f"{staged}/{d.partition}={int(p)}" if int(p) in written else None,
-             int(p) not in written)
-            for p in parts
-        ])
+        cols = self._columns(name)
+        values = written(rows, lambda df: df.select(*cols).write.mode("overwrite").partitionBy(d.partition)
+                         .parquet(staged), F.count(F.lit(1)).alias("_rows"), *metrics)
+        if accept is None or accept(values):
+            empty = values["_rows"] == 0
+            self._commit([(name, int(part), version, None if empty else f"{staged}/{d.partition}={int(part)}", empty)])
+        return values
 
     def drop_partitions(self, name: str, parts: list[int]) -> None:
         version = self._new_version()
