@@ -38,12 +38,15 @@ def date_key_of(d: dt.date) -> int:
     return int(d.strftime("%Y%m%d"))
 
 
-def load_raw_snapshot(lake: Lake, wh: Warehouse, d: dt.date) -> list[dict]:
+def load_raw_snapshot(lake: Lake, wh: Warehouse, d: dt.date, on_empty: str = "keep") -> list[dict]:
     """Replace each raw table with date d's silver rows conformed to warehouse types.
 
     Rows that do not fit their types, exceed a text length or lack a required value are
-    quarantined under ``raw_<table>``. An empty silver snapshot leaves the table unchanged.
+    quarantined under ``raw_<table>``. An empty silver snapshot leaves the table unchanged
+    (``on_empty='keep'``), empties it (``'replace'``) or fails the load (``'fail'``).
     """
+    if on_empty not in ("keep", "replace", "fail"):
+        raise ValueError(f"on_empty must be keep, replace or fail, not {on_empty!r}")
     out = []
     bad = F.col("reject_reason").isNotNull()
     for table in RAW_TABLES:
@@ -53,8 +56,10 @@ def load_raw_snapshot(lake: Lake, wh: Warehouse, d: dt.date) -> list[dict]:
             F.col("reject_reason").alias("reason"),
             F.to_json(F.struct(*[c for c in conformed.columns if c != "reject_reason"])).alias("record")))
         m = wh.replace(f"raw_{table}", conformed, F.count(F.lit(1)).alias("rows"), F.count_if(bad).alias("rejected"),
-                       keep=~bad, accept=lambda v: v["rows"] > 0)
-        replaced = m["rows"] > 0
+                       keep=~bad, accept=lambda v: v["rows"] > 0 or on_empty == "replace")
+        if m["rows"] == 0 and on_empty == "fail":
+            raise ValueError(f"silver {table} of {d} is empty")
+        replaced = m["rows"] > 0 or on_empty == "replace"
         out.append({"table_name": table, "rows_loaded": m["rows"] - m["rejected"], "rows_rejected": m["rejected"],
                     "replaced": replaced})
     return out

@@ -80,3 +80,36 @@ def refine_date(lake: Lake, d: dt.date, run_ts: dt.datetime | None) -> list[dict
         finally:
             source.unpersist()
     return out
+
+
+def land_dates(lake: Lake, feeds: dict[str, DataFrame], dates: list[dt.date]) -> None:
+    """Land several dates at once: the latest landing of each date, one job per entity."""
+    for entity in ENTITIES:
+        rows = feeds[entity].where(F.col("ingestion_date").isin(dates))
+        lake.write_bronze_dates(entity, rows.join(latest_landing_ids(rows), ["ingestion_date", "landing_id"], "left_semi"))
+
+
+def refine_dates(lake: Lake, dates: list[dt.date]) -> None:
+    """Refine several landed dates in one plan per table (ingested_at: midnight of each
+    date); every key is qualified by the date, so the result equals refining them one by one."""
+    for entity in ENTITIES:
+        spec = SPEC_OF[entity]
+        source = refine.parsed(spec, lake.read_bronze(entity, dates)).persist()
+        try:
+            lake.write_quarantine_dates(entity, source.where(F.col("reason").isNotNull()).select(
+                "ingestion_date", "pos", F.lit(None).cast("int").alias("line_index"), "reason", "record"))
+            kept = refine.keep_last(source.where(F.col("reason").isNull()), ["ingestion_date", spec.key.name], ["pos"])
+            lake.write_silver_dates(entity, kept.select("ingestion_date", *spec.columns,
+                                                        refine.run_time(None).alias("ingested_at")))
+            if entity == "carts":
+                lines = refine.typed_lines(refine.exploded_lines(source.where(F.col("reason").isNull())))
+                lake.write_quarantine_dates("cart_items", lines.where(F.col("product_id").isNull()).select(
+                    "ingestion_date", "pos", F.col("line_index").cast("int").alias("line_index"),
+                    F.lit(records.MISSING_ID).alias("reason"), "record"))
+                kept = refine.keep_last(lines.where(F.col("product_id").isNotNull()),
+                                        ["ingestion_date", "cart_id", "product_id"], ["pos", "line_index"])
+                lake.write_silver_dates("cart_items", kept.select(
+                    "ingestion_date", "cart_id", "product_id", *[f.name for f in records.CART.line_fields],
+                    refine.run_time(None).alias("ingested_at")))
+        finally:
+            source.unpersist()

@@ -101,11 +101,12 @@ SEED_TABLES = {"dim_customer": "customer_dimension", "dim_product": "product_dim
                "fact_orders": "order_line_facts"}
 
 
-def open_warehouse(spark, root: str, tables_folder: str | None) -> Warehouse:
-    """A warehouse under ``root``, seeded from the exported tables of ``tables_folder``."""
+def open_warehouse(spark, root: str, tables_folder: str | None, fresh: bool = False) -> Warehouse:
+    """A warehouse under ``root``, seeded from the exported tables of ``tables_folder``;
+    ``fresh`` when ``root`` was just created and holds nothing yet."""
     seeds = {} if tables_folder is None else {
         name: f"{tables_folder.rstrip('/')}/{src}.parquet" for name, src in SEED_TABLES.items()}
-    return Warehouse(spark, root, TABLES, seeds)
+    return Warehouse(spark, root, TABLES, seeds, fresh)
 
 
 # conformance ------------------------------------------------------------------------------

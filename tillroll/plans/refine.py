@@ -121,6 +121,19 @@ def schema_drift_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out.select("entity", "ingestion_date", "field", "kind", "records")
 
 
+SENSITIVE_FIELD_SCAN_SQL = """
+WITH att AS (SELECT ingestion_date, landing_id, MAX(landed_at) AS landed_at FROM user_feed GROUP BY ingestion_date, landing_id),
+pick AS (SELECT ingestion_date, arg_max(landing_id, (landed_at, landing_id)) AS landing_id FROM att GROUP BY ingestion_date),
+recs AS (SELECT u.ingestion_date, u.record FROM user_feed u JOIN pick USING (ingestion_date, landing_id)
+         WHERE json_valid(u.record) AND json_type(u.record) = 'OBJECT'),
+fields AS (SELECT unnest(['password', 'ssn', 'ein', 'ip', 'macAddress', 'bank', 'crypto']) AS field)
+SELECT r.ingestion_date, f.field,
+       COUNT(*) FILTER (WHERE coalesce(json_type(r.record, '$.' || f.field), 'NULL') <> 'NULL') AS records_with_field,
+       COUNT(*) AS records_total
+FROM recs r, fields f GROUP BY r.ingestion_date, f.field
+"""
+
+
 def sensitive_field_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per date and sensitive field: landed user records carrying it (present, not null)."""
     start(spark)
@@ -139,6 +152,20 @@ def sensitive_field_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
         "ingestion_date", "s.field", "s.records_with_field", "records_total")
 
 
+LATE_LANDINGS_SQL = """
+WITH a AS (
+  SELECT 'products' AS entity, ingestion_date, landing_id, MAX(landed_at) AS landed_at, COUNT(*) AS records
+  FROM product_feed GROUP BY ingestion_date, landing_id
+  UNION ALL SELECT 'users', ingestion_date, landing_id, MAX(landed_at), COUNT(*) FROM user_feed GROUP BY ingestion_date, landing_id
+  UNION ALL SELECT 'carts', ingestion_date, landing_id, MAX(landed_at), COUNT(*) FROM cart_feed GROUP BY ingestion_date, landing_id)
+SELECT entity, landing_id, ingestion_date, landed_at, CAST(CAST(landed_at AS DATE) - ingestion_date AS INTEGER) AS lateness_days,
+       records,
+       EXISTS (SELECT 1 FROM a b WHERE b.entity = a.entity AND b.ingestion_date = a.ingestion_date
+               AND (b.landed_at > a.landed_at OR (b.landed_at = a.landed_at AND b.landing_id > a.landing_id))) AS superseded
+FROM a
+"""
+
+
 def late_landings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every landing attempt per entity: lateness in days, size and whether it was replaced."""
     start(spark)

@@ -218,16 +218,51 @@ def daily_revenue_running(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.daily_revenue_running(_ft(spark, sf_dir))
 
 
+DAY_OVER_DAY_CHANGE_SQL = f"""
+WITH d AS (SELECT {_DAY} AS full_date, SUM(net_amount) AS net_revenue, COUNT(DISTINCT order_id) AS orders
+           FROM order_line_facts GROUP BY order_date_key),
+w AS (SELECT *, lag(full_date) OVER (ORDER BY full_date) AS previous_date,
+             lag(net_revenue) OVER (ORDER BY full_date) AS pr, lag(orders) OVER (ORDER BY full_date) AS po FROM d),
+c AS (SELECT *, CAST((net_revenue - pr) * 100 AS HUGEINT) AS dc, CAST(pr * 100 AS HUGEINT) AS pc FROM w)
+SELECT full_date, CAST(net_revenue AS DECIMAL(28,2)) AS net_revenue, orders, previous_date,
+       CAST(net_revenue - pr AS DECIMAL(29,2)) AS revenue_change,
+       CASE WHEN pc <> 0 THEN CAST(CAST(sign(dc) * sign(pc) * ((2 * abs(dc) * 10000 + abs(pc)) // (2 * abs(pc)))
+                                        AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2)) END AS revenue_change_pct,
+       orders - po AS orders_change
+FROM c ORDER BY full_date
+"""
+
+
 def day_over_day_change(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Change in revenue and orders from each loaded date to the previous one."""
     return reports.day_over_day_change(_ft(spark, sf_dir))
 
 
+REVENUE_CATEGORY_DATE_ROLLUP_SQL = f"""
+WITH j AS (SELECT p.category, {_DAY} AS full_date, f.quantity, f.net_amount
+           FROM order_line_facts f JOIN product_dimension p ON f.product_key = p.product_key)
+SELECT CASE GROUPING(category, full_date) WHEN 0 THEN 'category_date' WHEN 1 THEN 'category' WHEN 2 THEN 'date'
+            ELSE 'total' END AS level,
+       category, full_date, CAST(SUM(quantity) AS BIGINT) AS units, CAST(SUM(net_amount) AS DECIMAL(28,2)) AS net_revenue
+FROM j GROUP BY CUBE (category, full_date)
+"""
+
+
 def revenue_category_date_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Units and revenue by category and date with subtotals and a grand total."""
     return reports.revenue_category_date_rollup(_ft(spark, sf_dir), tables.products(spark, sf_dir))
 
 
+REVENUE_GEO_ROLLUP_SQL = """
+WITH j AS (SELECT c.country, c.state, c.city, f.customer_key, f.net_amount
+           FROM order_line_facts f JOIN customer_dimension c ON f.customer_key = c.customer_key)
+SELECT CASE GROUPING(country, state, city) WHEN 0 THEN 'city' WHEN 1 THEN 'state' WHEN 3 THEN 'country'
+            ELSE 'total' END AS level,
+       country, state, city, COUNT(DISTINCT customer_key) AS customers, CAST(SUM(net_amount) AS DECIMAL(28,2)) AS net_revenue
+FROM j GROUP BY ROLLUP (country, state, city)
+"""
+
+
 def revenue_geo_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Revenue and buyers rolled up country, state, city."""
     return reports.revenue_geo_rollup(_ft(spark, sf_dir), tables.customers(spark, sf_dir))
@@ -314,6 +349,20 @@ def top_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cust.top_customers(_ft(spark, sf_dir), tables.customers(spark, sf_dir))
 
 
+REVENUE_BY_STATE_AS_OF_SQL = f"""
+WITH pf AS (SELECT c.customer_id, {_DAY} AS d, f.net_amount
+            FROM order_line_facts f JOIN customer_dimension c ON f.customer_key = c.customer_key),
+cand AS (SELECT k.customer_id, k.d, v.state,
+                row_number() OVER (PARTITION BY k.customer_id, k.d ORDER BY v.valid_from DESC) AS rn
+         FROM (SELECT DISTINCT customer_id, d FROM pf) k JOIN customer_dimension v
+           ON v.customer_id = k.customer_id AND v.valid_from <= CAST(k.d AS TIMESTAMP)
+          AND (v.valid_to IS NULL OR v.valid_to > CAST(k.d AS TIMESTAMP))),
+s AS (SELECT customer_id, d, state FROM cand WHERE rn = 1)
+SELECT s.state, COUNT(DISTINCT pf.customer_id) AS customers, CAST(SUM(pf.net_amount) AS DECIMAL(28,2)) AS net_revenue
+FROM pf LEFT JOIN s ON pf.customer_id = s.customer_id AND pf.d = s.d GROUP BY s.state
+"""
+
+
 def revenue_by_state_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Net revenue by the buyer's state on the order date, from version validity."""
     return cust.revenue_by_state_as_of(_ft(spark, sf_dir), tables.customers(spark, sf_dir))
@@ -370,6 +419,29 @@ def row_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+KEY_VIOLATIONS_SQL = """
+SELECT 'customer_dimension' AS table_name, 'customer_key' AS key_name, CAST(customer_key AS VARCHAR) AS key_value,
+       COUNT(*) AS occurrences
+FROM customer_dimension WHERE customer_key IS NOT NULL GROUP BY customer_key HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'customer_dimension', 'customer_id,valid_from', customer_id || '|' || strftime(valid_from, '%Y-%m-%d %H:%M:%S.%f'), COUNT(*)
+FROM customer_dimension WHERE customer_id IS NOT NULL AND valid_from IS NOT NULL GROUP BY customer_id, valid_from HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'product_dimension', 'product_key', CAST(product_key AS VARCHAR), COUNT(*)
+FROM product_dimension WHERE product_key IS NOT NULL GROUP BY product_key HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'product_dimension', 'product_id', product_id, COUNT(*)
+FROM product_dimension WHERE product_id IS NOT NULL GROUP BY product_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'order_line_facts', 'order_key', CAST(order_key AS VARCHAR), COUNT(*)
+FROM order_line_facts WHERE order_key IS NOT NULL GROUP BY order_key HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'order_line_facts', 'order_id,order_item_id,order_date_key', order_id || '|' || order_item_id || '|' || CAST(order_date_key AS VARCHAR), COUNT(*)
+FROM order_line_facts WHERE order_id IS NOT NULL AND order_item_id IS NOT NULL AND order_date_key IS NOT NULL
+GROUP BY order_id, order_item_id, order_date_key HAVING COUNT(*) > 1
+"""
+
+
 def key_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Repeated primary and unique key values in the warehouse tables."""
     start(spark)
@@ -395,6 +467,24 @@ def orphan_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.orphan_facts(tables.facts(spark, sf_dir), tables.customers(spark, sf_dir), tables.products(spark, sf_dir))
 
 
+SCD2_INTEGRITY_SQL = """
+WITH v AS (SELECT *, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from, customer_key) AS nxt
+           FROM customer_dimension),
+g AS (SELECT customer_id, COUNT(*) AS versions, COUNT(*) FILTER (WHERE is_current) AS cur,
+             COUNT(*) FILTER (WHERE is_current AND valid_to IS NOT NULL) AS closed_current,
+             COUNT(*) FILTER (WHERE valid_to IS NULL AND NOT coalesce(is_current, false)) AS open_not_current,
+             COUNT(*) FILTER (WHERE nxt IS NOT NULL AND valid_to IS DISTINCT FROM nxt) AS gap,
+             COUNT(*) FILTER (WHERE valid_to IS NOT NULL AND valid_to <= valid_from) AS bad
+      FROM v GROUP BY customer_id)
+SELECT customer_id, 'several_current' AS problem, versions FROM g WHERE cur > 1
+UNION ALL SELECT customer_id, 'no_current', versions FROM g WHERE cur = 0
+UNION ALL SELECT customer_id, 'closed_current', versions FROM g WHERE closed_current > 0
+UNION ALL SELECT customer_id, 'open_not_current', versions FROM g WHERE open_not_current > 0
+UNION ALL SELECT customer_id, 'gap_or_overlap', versions FROM g WHERE gap > 0
+UNION ALL SELECT customer_id, 'bad_interval', versions FROM g WHERE bad > 0
+"""
+
+
 def scd2_integrity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Customers whose version history is broken, one row per problem."""
     start(spark)

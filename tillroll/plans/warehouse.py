@@ -28,10 +28,11 @@ class Workspace:
     def __init__(self, spark: SparkSession, sf_dir: str, root: str | None = None):
         start(spark)
         self.spark = spark
+        fresh = root is None
         self.root = root or new_workspace(spark, "warehouse")
         self.feeds = {e: tables.feed(spark, sf_dir, e) for e in stages.ENTITIES}
         self.lake = Lake(spark, f"{self.root}/lake")
-        self.wh = wm.open_warehouse(spark, f"{self.root}/warehouse", sf_dir)
+        self.wh = wm.open_warehouse(spark, f"{self.root}/warehouse", sf_dir, fresh)
         self.runs = jobs.RunLog(spark, f"{self.root}/run_events")
 
     def snapshot_date(self, date: dt.date | None) -> dt.date:
@@ -140,18 +141,20 @@ def snapshot_run(spark: SparkSession, sf_dir: str, date: dt.date | None = None,
 
 
 def backfill_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Land every date, then refine and load them in calendar order from stored bronze, each
-    with run time midnight of its date; facts per date afterwards."""
+    """Land every date, refine them from stored bronze, then load them in calendar order,
+    each with run time midnight of its date; facts per date afterwards.
+
+    Landing and refining do not depend on the warehouse, so all dates go through them in
+    one plan per table; the loads, whose merges depend on the previous date, run in order.
+    """
     ws = Workspace(spark, sf_dir)
     dates = sorted(r[0] for r in ws.feeds["carts"].select("ingestion_date").unionByName(
         ws.feeds["users"].select("ingestion_date")).unionByName(
         ws.feeds["products"].select("ingestion_date")).distinct().collect())
+    stages.land_dates(ws.lake, ws.feeds, dates)
+    stages.refine_dates(ws.lake, dates)
     for d in dates:
-        stages.land(ws.lake, ws.feeds, d)
-    for d in dates:
-        ts = midnight(d)
-        stages.refine_date(ws.lake, d, ts)
-        jobs.silver_to_warehouse(ws.lake, ws.wh, d, ts)
+        jobs.silver_to_warehouse(ws.lake, ws.wh, d, midnight(d))
     return jobs.fact_summary(ws.wh.read("fact_orders")).select(
         "order_date_key", "fact_rows", "units", F.col("net_revenue").cast("decimal(28,2)"), "customers")
 

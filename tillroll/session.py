@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,6 +42,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session without a checkpoint folder gets a scratch one of its own.
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     if spark.sparkContext.getCheckpointDir() is None:

@@ -66,6 +66,11 @@ class Lake:
         return written(rows, lambda df: df.select("landing_id", "pos", "record").write.mode("overwrite").json(path),
                        *metrics)
 
+    def write_bronze_dates(self, entity: str, rows: DataFrame) -> None:
+        """Store the landings of several dates in one job, replacing exactly those dates."""
+        (rows.select("landing_id", "pos", "record", "ingestion_date").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("ingestion_date").json(self._dir("bronze", entity)))
+
     def read_bronze(self, entity: str, dates: list[dt.date] | None = None) -> DataFrame:
         """Landed rows with ingestion_date from the folder name; a date filter prunes folders."""
         df = (
@@ -83,6 +88,18 @@ class Lake:
         path = self._dir("silver", table, d)
         return written(rows, lambda df: df.select(*cols).write.mode("overwrite").parquet(path), *metrics)
 
+    def write_silver_dates(self, table: str, rows: DataFrame) -> None:
+        """Write silver ``table`` for several dates in one job, replacing exactly the dates
+        present in ``rows``."""
+        cols = [c.split(" ")[0] for c in SILVER_SCHEMAS[table].split(", ")]
+        (rows.select(*cols, "ingestion_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("ingestion_date").parquet(self._dir("silver", table)))
+
+    def write_quarantine_dates(self, entity: str, rows: DataFrame) -> None:
+        (rows.select("pos", "line_index", "reason", "record", "ingestion_date").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("ingestion_date").parquet(
+             self._dir("quarantine", entity)))
+
     def read_silver(self, table: str, dates: list[dt.date] | None = None) -> DataFrame:
         df = (
             self.spark.read.schema(f"{SILVER_SCHEMAS[table]}, ingestion_date date")

@@ -35,13 +35,14 @@ class Warehouse:
     """Versioned warehouse tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str, defs: dict[str, TableDef],
-                 seeds: dict[str, str] | None = None):
+                 seeds: dict[str, str] | None = None, fresh: bool = False):
+        """``fresh`` marks a root created for this warehouse, with no manifest to read yet."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.defs = defs
         self.seeds = dict(seeds or {})
         self._last_version = 0
-        self._entries: dict[str, dict] | None = None
+        self._entries: dict[str, dict] | None = {} if fresh else None
 
     # manifest ---------------------------------------------------------------------------
     @property
