@@ -11,15 +11,21 @@ COUNTERS = ("extracted_rows", "inserted_rows", "updated_rows", "rejected_rows")
 
 def run_states(events: DataFrame) -> DataFrame:
     """Latest state of every run: status of its latest event, start and finish times and the
-    final event's counters. Repeated identical events collapse (max/min/max_by are idempotent),
-    so no separate deduplication pass is needed; a run with only its start stays 'running'."""
+    final event's counters; names and date come from the latest event carrying them. Repeated
+    identical events collapse (max/min/max_by are idempotent), so no separate deduplication
+    pass is needed; a run with only its start stays 'running'."""
     final = F.col("status").isin(*FINAL_STATUSES)
     order = F.struct("event_at", F.when(final, 1).otherwise(0))
     fin = F.struct(*COUNTERS, "error_message")
+
+    def latest_known(c: str):
+        # the value of the latest event that carries one
+        return F.max_by(c, F.when(F.col(c).isNotNull(), order)).alias(c)
+
     agg = events.groupBy("run_id").agg(
-        F.max_by("pipeline_name", order).alias("pipeline_name"),
-        F.max_by("source_name", order).alias("source_name"),
-        F.max_by("ingestion_date", order).alias("ingestion_date"),
+        latest_known("pipeline_name"),
+        latest_known("source_name"),
+        latest_known("ingestion_date"),
         F.max_by("status", order).alias("status"),
         F.min(F.when(F.col("status") == "running", F.col("event_at"))).alias("started_at"),
         F.max(F.when(final, F.col("event_at"))).alias("finished_at"),

@@ -391,9 +391,13 @@ lastfin AS (SELECT run_id, arg_max(extracted_rows, event_at) AS extracted_rows,
                    arg_max(updated_rows, event_at) AS updated_rows, arg_max(rejected_rows, event_at) AS rejected_rows,
                    arg_max(error_message, event_at) AS error_message, MAX(event_at) AS finished_at
             FROM fin GROUP BY run_id),
-lat AS (SELECT run_id, arg_max(pipeline_name, (event_at, CASE WHEN status IN ('success','failed') THEN 1 ELSE 0 END)) AS pipeline_name,
-               arg_max(source_name, (event_at, CASE WHEN status IN ('success','failed') THEN 1 ELSE 0 END)) AS source_name,
-               arg_max(ingestion_date, (event_at, CASE WHEN status IN ('success','failed') THEN 1 ELSE 0 END)) AS ingestion_date,
+lat AS (SELECT run_id,
+               arg_max(pipeline_name, (event_at, CASE WHEN status IN ('success','failed') THEN 1 ELSE 0 END))
+                 FILTER (WHERE pipeline_name IS NOT NULL) AS pipeline_name,
+               arg_max(source_name, (event_at, CASE WHEN status IN ('success','failed') THEN 1 ELSE 0 END))
+                 FILTER (WHERE source_name IS NOT NULL) AS source_name,
+               arg_max(ingestion_date, (event_at, CASE WHEN status IN ('success','failed') THEN 1 ELSE 0 END))
+                 FILTER (WHERE ingestion_date IS NOT NULL) AS ingestion_date,
                arg_max(status, (event_at, CASE WHEN status IN ('success','failed') THEN 1 ELSE 0 END)) AS status,
                MIN(CASE WHEN status = 'running' THEN event_at END) AS started_at
         FROM e GROUP BY run_id)
