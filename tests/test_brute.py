@@ -1,6 +1,7 @@
 """Snapshot jobs against the plain-Python statement of the refine rules (tests/brute.py)."""
 
 import datetime as dt
+import re
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -132,3 +133,119 @@ def test_cart_total_mismatch_equals_plain_python(spark, folder):
     got = {(r["ingestion_date"], r["cart_id"]): r["difference"]
            for r in snapshots.cart_total_mismatch(spark, folder).collect()}
     assert got == expected
+
+
+def _norm_label(v):
+    return None if v is None else re.sub(r"^\s+|\s+$", "", v).lower()
+
+
+def test_category_changes_equal_plain_python(spark, folder):
+    rows, _ = brute.silver(folder, "products")
+    by_product = {}
+    for (d, pid), row in rows.items():
+        by_product.setdefault(pid, []).append((d, _norm_label(row["category"])))
+    expected = {}
+    for pid, listings in by_product.items():
+        listings.sort()
+        for (_, old), (d, new) in zip(listings, listings[1:]):
+            if old != new:
+                expected[(pid, d)] = (old, new)
+    got = {(r["product_id"], r["ingestion_date"]): (r["old_category"], r["new_category"])
+           for r in snapshots.product_category_changes(spark, folder).collect()}
+    assert got == expected
+
+
+def test_stock_status_equals_plain_python(spark, folder):
+    rows, _ = brute.silver(folder, "products")
+    expected = {}
+    for (d, _), row in rows.items():
+        k = (d, row["availability_status"])
+        n, total, zero = expected.get(k, (0, None, 0))
+        s = row["stock"]
+        expected[k] = (n + 1, total if s is None else (total or 0) + s, zero + (s == 0))
+    got = {(r["ingestion_date"], r["availability_status"]): (r["products"], r["total_stock"], r["zero_stock"])
+           for r in snapshots.stock_status_by_date(spark, folder).collect()}
+    assert got == expected
+
+
+def _segment(age):
+    if age is None:
+        return "Unknown"
+    return "Gen Z (<25)" if age < 25 else "Millennial (25-39)" if age < 40 else "Gen X (40-54)" if age < 55 else "Boomer+ (55+)"
+
+
+def test_segment_mix_equals_plain_python(spark, folder):
+    rows, _ = brute.silver(folder, "users")
+    counts = Counter((d, _segment(row["age"])) for (d, _), row in rows.items())
+    per_date = Counter(d for (d, _) in rows)
+    got = {(r["ingestion_date"], r["customer_segment"]): (r["users"], r["share"])
+           for r in snapshots.segment_mix_by_date(spark, folder).collect()}
+    assert set(got) == set(counts)
+    for k, n in counts.items():
+        assert got[k][0] == n and abs(got[k][1] - n / per_date[k[0]]) < 1e-12
+
+
+def test_line_price_drift_equals_plain_python(spark, folder):
+    products, _ = brute.silver(folder, "products")
+    expected = {}
+    for (d, cart, prod), line in brute.cart_items(folder).items():
+        p = products.get((d, prod))
+        if p is None or p["price"] is None or line["price"] is None:
+            continue
+        if _money(line["price"]) != _money(p["price"]):
+            expected[(d, cart, prod)] = (_money(line["price"]), _money(p["price"]))
+    got = {(r["ingestion_date"], r["cart_id"], r["product_id"]): (r["line_price"], r["product_price"])
+           for r in snapshots.line_price_drift(spark, folder).collect()}
+    assert got == expected
+
+
+TRACKED = ("customer_name", "email", "city", "state", "country", "customer_segment")
+
+
+def test_history_from_snapshots_equals_plain_python(spark, folder):
+    rows, _ = brute.silver(folder, "users")
+    by_user = {}
+    for (d, uid), row in rows.items():
+        name = None if row["first_name"] is None or row["last_name"] is None else f"{row['first_name']} {row['last_name']}"
+        vals = (name, row["email"], row["city"], row["state"], row["country"], _segment(row["age"]))
+        by_user.setdefault(str(uid), []).append((d, vals))
+    expected = set()
+    for cid, listings in by_user.items():
+        listings.sort()
+        starts = []
+        for d, vals in listings:
+            norm = tuple("" if v is None else v for v in vals)
+            if not starts or norm != starts[-1][2]:
+                starts.append((d, vals, norm))
+        for i, (d, vals, _) in enumerate(starts):
+            vf = dt.datetime(d.year, d.month, d.day)
+            nxt = starts[i + 1][0] if i + 1 < len(starts) else None
+            vt = dt.datetime(nxt.year, nxt.month, nxt.day) if nxt else None
+            expected.add((cid, vf, vt, nxt is None, *vals))
+    got = {tuple(r) for r in snapshots.customer_history_from_snapshots(spark, folder).collect()}
+    assert got == expected
+
+
+def test_review_summary_equals_plain_python(spark, folder):
+    import json
+
+    landings = brute.latest_landings(folder, "products")
+    last = max(landings)
+    winners = {}
+    for pos, text in landings[last]:
+        reason, row = brute.parse("products", text)
+        if reason is None and (row["product_id"] not in winners or pos >= winners[row["product_id"]][0]):
+            winners[row["product_id"]] = (pos, json.loads(text))
+    expected = {}
+    for pid, (_, obj) in winners.items():
+        reviews = obj.get("reviews") if isinstance(obj.get("reviews"), list) else []
+        ratings = [brute.as_double(r.get("rating")) if isinstance(r, dict) else None for r in reviews]
+        nums = [x for x in ratings if x is not None and x is not brute.BAD]
+        expected[pid] = (len(reviews), len(nums), sum(nums) / len(nums) if nums else None, sum(1 for x in nums if x <= 2))
+    got = {r["product_id"]: (r["reviews"], r["rated"], r["avg_rating"], r["low_reviews"])
+           for r in snapshots.product_review_summary(spark, folder).collect()}
+    assert set(got) == set(expected)
+    for pid, e in expected.items():
+        g = got[pid]
+        assert g[:2] == e[:2] and g[3] == e[3]
+        assert (g[2] is None and e[2] is None) or abs(g[2] - e[2]) < 1e-9
