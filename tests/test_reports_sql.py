@@ -15,6 +15,14 @@ CASES = [
     ("top_products", reports.TOP_PRODUCTS_SQL),
     ("customer_segments", reports.CUSTOMER_SEGMENTS_SQL),
     ("revenue_by_state", reports.REVENUE_BY_STATE_SQL),
+    ("revenue_by_country", reports.REVENUE_BY_COUNTRY_SQL),
+    ("revenue_by_brand", reports.REVENUE_BY_BRAND_SQL),
+    ("day_over_day_change", reports.DAY_OVER_DAY_CHANGE_SQL),
+    ("revenue_category_date_rollup", reports.REVENUE_CATEGORY_DATE_ROLLUP_SQL),
+    ("revenue_geo_rollup", reports.REVENUE_GEO_ROLLUP_SQL),
+    ("revenue_by_state_as_of", reports.REVENUE_BY_STATE_AS_OF_SQL),
+    ("key_violations", reports.KEY_VIOLATIONS_SQL),
+    ("scd2_integrity", reports.SCD2_INTEGRITY_SQL),
     ("revenue_trend", reports.REVENUE_TREND_SQL),
     ("loaded_dates", reports.LOADED_DATES_SQL),
     ("current_customers", reports.CURRENT_CUSTOMERS_SQL),

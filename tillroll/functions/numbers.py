@@ -11,16 +11,12 @@ _LONG_MAX = 2**63 - 1
 
 def strict_double(text: Column) -> Column:
     """Text of a JSON number or numeric string as a double; NULL for NULL or non-numeric."""
-    return _try_cast(text, "double")
-
-
-def _try_cast(c: Column, type_name: str) -> Column:
-    return c.try_cast(type_name)
+    return text.try_cast("double")
 
 
 def strict_long(text: Column) -> Column:
     """Whole-valued text (4, 4.0, "4") as a long; NULL for NULL, fractional or non-numeric."""
-    d = _try_cast(text, "decimal(38,18)")
+    d = text.try_cast("decimal(38,18)")
     whole = d.isNotNull() & (d == F.floor(d)) & (d >= F.lit(_LONG_MIN)) & (d <= F.lit(_LONG_MAX))
     return F.when(whole, d.cast("long"))
 

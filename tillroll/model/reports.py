@@ -54,6 +54,18 @@ def revenue_by_category(facts: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_brand(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Units, net revenue and buying customer versions per brand, highest revenue first."""
+    joined = facts.select("product_key", "customer_key", "quantity", "net_amount").join(
+        products.select("product_key", "brand"), "product_key")
+    return (
+        joined.groupBy("brand")
+        .agg(F.sum("quantity").cast("long").alias("units_sold"), F.sum("net_amount").alias("net_revenue"),
+             F.count_distinct("customer_key").alias("customers"))
+        .orderBy(F.desc("net_revenue"), F.asc_nulls_last("brand"))
+    )
+
+
 def top_products(facts: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """The k product labels (name, category, brand) with the highest net revenue."""
     joined = facts.select("product_key", "quantity", "net_amount").join(

@@ -103,6 +103,31 @@ def revenue_by_state(spark: SparkSession, sf_dir: str, column: str = "state") ->
     return reports.revenue_by_geography(_ft(spark, sf_dir), tables.customers(spark, sf_dir), column)
 
 
+REVENUE_BY_COUNTRY_SQL = """
+SELECT c.country, COUNT(DISTINCT f.customer_key) AS customers, CAST(SUM(f.net_amount) AS DECIMAL(28,2)) AS net_revenue
+FROM order_line_facts f JOIN customer_dimension c ON f.customer_key = c.customer_key
+GROUP BY c.country ORDER BY net_revenue DESC, c.country NULLS LAST LIMIT 10
+"""
+
+
+def revenue_by_country(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten buyer countries with the highest net revenue and their buyers."""
+    return reports.revenue_by_geography(_ft(spark, sf_dir), tables.customers(spark, sf_dir), "country")
+
+
+REVENUE_BY_BRAND_SQL = """
+SELECT p.brand, CAST(SUM(f.quantity) AS BIGINT) AS units_sold, CAST(SUM(f.net_amount) AS DECIMAL(28,2)) AS net_revenue,
+       COUNT(DISTINCT f.customer_key) AS customers
+FROM order_line_facts f JOIN product_dimension p ON f.product_key = p.product_key
+GROUP BY p.brand ORDER BY net_revenue DESC, p.brand NULLS LAST
+"""
+
+
+def revenue_by_brand(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Units, net revenue and buyers per product brand, highest revenue first."""
+    return reports.revenue_by_brand(_ft(spark, sf_dir), tables.products(spark, sf_dir))
+
+
 REVENUE_TREND_SQL = f"""
 SELECT {_DAY} AS full_date, CAST(SUM(net_amount) AS DECIMAL(28,2)) AS net_revenue, COUNT(DISTINCT order_id) AS orders
 FROM order_line_facts GROUP BY order_date_key ORDER BY full_date
