@@ -101,3 +101,21 @@ def test_dim_date_offers_are_inserted_once(spark, sf001):
     assert dates.count() == dates.select("date_key").distinct().count()
     row = dates.where(F.col("full_date") == dt.date(2025, 1, 6)).first()
     assert (row["day_name"], row["month_name"], row["week_number"], row["is_weekend"]) == ("Monday", "January", 1, False)
+
+
+def test_null_measure_fails_the_load_and_leaves_the_date(spark, sf001):
+    from tillroll.model import warehouse as wm
+
+    ws = Workspace(spark, sf001)
+    t1 = dt.datetime(2025, 8, 4)
+    ws.refine(D, t1)
+    jobs.silver_to_warehouse(ws.lake, ws.wh, D, t1)
+    before = ws.wh.read("fact_orders").where(F.col("order_date_key") == 20250804).count()
+    items = ws.wh.read("raw_cart_items")
+    one = items.select("cart_id", "product_id").limit(1).first()
+    broken = items.withColumn("discounted_total", F.when(
+        (F.col("cart_id") == one[0]) & (F.col("product_id") == one[1]), F.lit(None)).otherwise(F.col("discounted_total")))
+    ws.wh.replace("raw_cart_items", broken.checkpoint())
+    with pytest.raises(ValueError, match="NULL required value"):
+        jobs.load_facts(ws.wh, D, dt.datetime(2025, 8, 5))
+    assert ws.wh.read("fact_orders").where(F.col("order_date_key") == 20250804).count() == before

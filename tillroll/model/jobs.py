@@ -22,6 +22,9 @@ from tillroll.sources.lake import Lake
 from tillroll.sources.warehouse import Warehouse
 
 SOURCE_SYSTEM = "store_api"
+# Fact columns that may not be NULL.
+REQUIRED_FACT_COLUMNS = ("order_key", "order_id", "order_item_id", "customer_key", "product_key", "order_date_key",
+                         "quantity", "unit_price", "discount_amount", "gross_amount", "net_amount", "loaded_at")
 RAW_TABLES = ("products", "users", "carts", "cart_items")
 RUN_EVENTS_DDL = (
     "run_id long, pipeline_name string, source_name string, status string, event_at timestamp_ntz, "
@@ -123,11 +126,17 @@ def load_facts(wh: Warehouse, d: dt.date, run_ts: dt.datetime, source: str = SOU
                .join(wh.read("dim_date").select(F.col("date_key").alias("order_date_key")).distinct()
                      .withColumn("_d", F.lit(True)), "order_date_key", "left"))
     orphan = F.col("_c").isNull() | F.col("_p").isNull() | F.col("_d").isNull()
+    missing = F.lit(False)
+    for c in REQUIRED_FACT_COLUMNS:
+        missing = missing | F.col(c).isNull()
     m = wh.replace_partition("fact_orders", checked, key, F.count_if("_new").alias("inserted"),
                              F.count_if("_matched").alias("updated"), F.count_if(orphan).alias("orphans"),
-                             accept=lambda v: v["orphans"] == 0)
+                             F.count_if(missing).alias("incomplete"),
+                             accept=lambda v: v["orphans"] == 0 and v["incomplete"] == 0)
     if m["orphans"]:
         raise ValueError(f"{m['orphans']} facts of {d} lack their customer, product or date")
+    if m["incomplete"]:
+        raise ValueError(f"{m['incomplete']} facts of {d} have a NULL required value; the date is left unchanged")
     return m["inserted"], m["updated"], n_rejected
 
 
