@@ -249,3 +249,28 @@ def test_review_summary_equals_plain_python(spark, folder):
         g = got[pid]
         assert g[:2] == e[:2] and g[3] == e[3]
         assert (g[2] is None and e[2] is None) or abs(g[2] - e[2]) < 1e-9
+
+
+def test_quarantine_equals_plain_python(data_dir, spark):
+    from tillroll.sources import records
+
+    folder = f"{data_dir}/sf0.1"
+    for entity, spec in (("products", records.PRODUCT), ("users", records.USER), ("carts", records.CART)):
+        landed = latest_landing(tables.feed(spark, folder, entity))
+        got = {(r["ingestion_date"], r["pos"]): r["reason"] for r in refine.quarantine(spec, landed).collect()}
+        expected = {}
+        lines = {}
+        for d, recs in brute.latest_landings(folder, entity).items():
+            for pos, text in recs:
+                reason, row = brute.parse(entity, text)
+                if reason:
+                    expected[(d, pos)] = reason
+                elif entity == "carts":
+                    for i, line in enumerate(row["_lines"]):
+                        if line["product_id"] is None:
+                            lines[(d, pos, i)] = "missing_id"
+        assert got == expected
+        if entity == "carts":
+            got_lines = {(r["ingestion_date"], r["pos"], r["line_index"]): r["reason"]
+                         for r in refine.line_quarantine(landed).collect()}
+            assert got_lines == lines

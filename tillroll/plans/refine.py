@@ -87,6 +87,9 @@ def duplicate_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     for entity, spec in (("products", records.PRODUCT), ("users", records.USER), ("carts", records.CART)):
         landed = latest_landing(tables.feed(spark, sf_dir, entity))
         good = refine.accepted(spec, landed)
+        if entity == "carts":
+            # headers and lines come from the same parsed records; parse them once
+            good = good.select("ingestion_date", "pos", "record", "cart_id", "_lines").checkpoint()
         parts.append(duplicate_summary(good, ["ingestion_date"], [spec.key.name]).withColumn("entity", F.lit(entity)))
         if entity == "carts":
             lines = refine.typed_lines(refine.exploded_lines(good)).where(F.col("product_id").isNotNull())
@@ -98,6 +101,29 @@ def duplicate_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out.select("entity", "ingestion_date", "rows_in", "rows_out", "duplicates")
 
 
+SCHEMA_DRIFT_REPORT_SQL = """
+WITH feeds AS (
+  SELECT 'products' AS entity, * FROM product_feed
+  UNION ALL SELECT 'users', * FROM user_feed
+  UNION ALL SELECT 'carts', * FROM cart_feed),
+att AS (SELECT entity, ingestion_date, landing_id, MAX(landed_at) AS landed_at FROM feeds GROUP BY ALL),
+pick AS (SELECT entity, ingestion_date, arg_max(landing_id, (landed_at, landing_id)) AS landing_id FROM att GROUP BY ALL),
+k AS (SELECT f.entity, f.ingestion_date, list_distinct(json_keys(f.record)) AS keys
+      FROM feeds f JOIN pick USING (entity, ingestion_date, landing_id)
+      WHERE json_valid(f.record) AND json_type(f.record) = 'OBJECT'),
+expected AS (
+  SELECT 'products' AS entity, ['id', 'title', 'description', 'category', 'price', 'discountPercentage', 'rating', 'stock', 'tags', 'brand', 'sku', 'weight', 'dimensions', 'warrantyInformation', 'shippingInformation', 'availabilityStatus', 'reviews', 'returnPolicy', 'minimumOrderQuantity', 'meta', 'images'] AS fields
+  UNION ALL SELECT 'users', ['id', 'firstName', 'lastName', 'maidenName', 'age', 'gender', 'email', 'phone', 'username', 'password', 'birthDate', 'image', 'bloodGroup', 'height', 'weight', 'eyeColor', 'hair', 'ip', 'address', 'macAddress', 'university', 'bank', 'company', 'ein', 'ssn', 'userAgent', 'crypto', 'role']
+  UNION ALL SELECT 'carts', ['id', 'products', 'total', 'discountedTotal', 'userId', 'totalProducts', 'totalQuantity']),
+u AS (SELECT k.entity, k.ingestion_date, unnest(list_filter(k.keys, lambda x: NOT list_contains(e.fields, x))) AS field,
+             'unknown' AS kind FROM k JOIN expected e USING (entity)),
+m AS (SELECT k.entity, k.ingestion_date, unnest(list_filter(e.fields, lambda x: NOT list_contains(k.keys, x))) AS field,
+             'missing' AS kind FROM k JOIN expected e USING (entity))
+SELECT entity, ingestion_date, field, kind, COUNT(*) AS records FROM (SELECT * FROM u UNION ALL SELECT * FROM m)
+GROUP BY entity, ingestion_date, field, kind
+"""
+
+
 def schema_drift_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per entity, date and top-level field: records with an unknown field, or missing an
     expected one (a field present with a null value is not missing)."""

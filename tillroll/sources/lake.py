@@ -60,16 +60,17 @@ class Lake:
 
     # bronze -------------------------------------------------------------------------------
     def write_bronze(self, entity: str, d: dt.date, rows: DataFrame, *metrics: Column) -> dict:
-        """Store a landing's rows (landing_id, pos, record) as JSON Lines, replacing date d.
-        Returns ``metrics`` (default: rows written) observed during the write."""
+        """Store a landing's rows (landing_id, pos, record) as gzip JSON Lines, one file per task,
+        replacing date d. Returns ``metrics`` (default: rows written) observed during the write."""
         path = self._dir("bronze", entity, d)
-        return written(rows, lambda df: df.select("landing_id", "pos", "record").write.mode("overwrite").json(path),
-                       *metrics)
+        return written(rows, lambda df: df.select("landing_id", "pos", "record").write.mode("overwrite")
+                       .option("compression", "gzip").json(path), *metrics)
 
     def write_bronze_dates(self, entity: str, rows: DataFrame) -> None:
         """Store the landings of several dates in one job, replacing exactly those dates."""
         (rows.select("landing_id", "pos", "record", "ingestion_date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("ingestion_date").json(self._dir("bronze", entity)))
+         .option("partitionOverwriteMode", "dynamic").option("compression", "gzip").partitionBy("ingestion_date")
+         .json(self._dir("bronze", entity)))
 
     def read_bronze(self, entity: str, dates: list[dt.date] | None = None) -> DataFrame:
         """Landed rows with ingestion_date from the folder name; a date filter prunes folders."""
