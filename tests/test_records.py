@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from helpers import landed
 from tillroll.model import refine
 from tillroll.sources import records

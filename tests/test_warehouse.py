@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.model import jobs, stages
+from tillroll.model import jobs
 from tillroll.plans import warehouse as plans
 from tillroll.plans.warehouse import Workspace
 from tillroll.session import new_workspace
@@ -104,8 +104,6 @@ def test_dim_date_offers_are_inserted_once(spark, sf001):
 
 
 def test_null_measure_fails_the_load_and_leaves_the_date(spark, sf001):
-    from tillroll.model import warehouse as wm
-
     ws = Workspace(spark, sf001)
     t1 = dt.datetime(2025, 8, 4)
     ws.refine(D, t1)

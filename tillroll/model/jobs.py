@@ -15,7 +15,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import date_of_key
 from tillroll.model import stages, warehouse as wm
 from tillroll.operators.keys import max_key
 from tillroll.sources.lake import Lake

@@ -9,18 +9,12 @@ inside each task before it is shuffled.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_of_key
 
 
-def _net(df: DataFrame) -> Column:
-    return F.sum("net_amount")
-
-
 def _ratio(num: Column, den: Column) -> Column:
     """num / den rounded half away from zero to 2 places; NULL when den is 0 or NULL."""
     return F.round(F.try_divide(num, den), 2).cast("decimal(38,2)")

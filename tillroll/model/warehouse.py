@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import calendar_columns, date_key
+from tillroll.functions.dates import calendar_columns
 from tillroll.functions.numbers import to_decimal
 from tillroll.functions.segments import age_segment
 from tillroll.functions.text import full_name
