@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.model import jobs, refine, stages
+from tillroll.model.runs import run_history
 from tillroll.model import warehouse as wm
 from tillroll.plans.common import latest_date, midnight, small_frame, start
 from tillroll.session import new_workspace
@@ -205,13 +206,25 @@ def delete_fact_dates(spark: SparkSession, sf_dir: str, keys: list[int] | None =
         F.count(F.lit(1)).alias("fact_rows"), F.sum("net_amount").cast("decimal(28,2)").alias("net_revenue"))
 
 
+def pipeline_runs(events: DataFrame) -> DataFrame:
+    """The run table: latest state of every run from the run event log."""
+    return run_history(events).select(
+        F.col("run_id").alias("pipeline_run_id"), "pipeline_name", "source_name", "status", "started_at",
+        "finished_at", "extracted_rows", "inserted_rows", "updated_rows", "rejected_rows", "error_message")
+
+
 def warehouse_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Declare the nine warehouse tables as named views (missing ones only) and list them."""
+    """Declare the nine warehouse tables as named views (missing ones only) and list them.
+
+    The exported dimensions and facts back dim_customer, dim_product and fact_orders, the run
+    event log backs pipeline_runs, and the raw tables and dim_date start empty.
+    """
     ws = Workspace(spark, sf_dir)
     rows = []
     for name in list(WAREHOUSE_TABLES) + ["pipeline_runs"]:
         if not spark.catalog.tableExists(name):
-            ws.wh.read(name).createOrReplaceTempView(name)
+            table = pipeline_runs(tables.run_log(spark, sf_dir)) if name == "pipeline_runs" else ws.wh.read(name)
+            table.createOrReplaceTempView(name)
         t = spark.table(name)
         rows.append({"table_name": name, "column_count": len(t.columns), "rows": t.count()})
     return small_frame(spark, rows, "table_name string, column_count int, rows long")
