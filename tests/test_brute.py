@@ -274,3 +274,81 @@ def test_quarantine_equals_plain_python(data_dir, spark):
             got_lines = {(r["ingestion_date"], r["pos"], r["line_index"]): r["reason"]
                          for r in refine.line_quarantine(landed).collect()}
             assert got_lines == lines
+
+
+def test_land_bronze_is_an_exact_round_trip(spark, folder):
+    from tillroll.model import stages
+    from tillroll.session import new_workspace
+    from tillroll.sources.lake import Lake
+
+    lake = Lake(spark, new_workspace(spark, "lake-test"))
+    feeds = {e: tables.feed(spark, folder, e) for e in stages.ENTITIES}
+    landings = brute.latest_landings(folder, "carts")
+    d = max(landings)
+    for _ in range(2):
+        counts = {r["entity"]: r["records"] for r in stages.land(lake, feeds, d)}
+    for entity in stages.ENTITIES:
+        expected = sorted(brute.latest_landings(folder, entity)[d])
+        got = sorted((r["pos"], r["record"]) for r in lake.read_bronze(entity, [d]).collect())
+        assert got == expected and counts[entity] == len(expected)
+
+
+def test_field_null_rates_equal_plain_python(spark, folder):
+    got = {(r["entity"], r["column_name"]): (r["rows"], r["nulls"], r["empties"])
+           for r in snapshots.field_null_rates(spark, folder).collect()}
+    for entity in ("users", "products"):
+        rows, _ = brute.silver(folder, entity)
+        last = max(d for d, _ in rows)
+        snap = [r for (d, _), r in rows.items() if d == last]
+        for col in {c for r in snap for c in r if not c.startswith("_")}:
+            vals = [r[col] for r in snap]
+            expected = (len(vals), sum(v is None for v in vals), sum(v == "" for v in vals))
+            assert got[(entity, col)] == expected, (entity, col)
+
+
+def test_identity_clusters_equal_union_find(spark, folder):
+    rows, _ = brute.silver(folder, "users")
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    owner = {}
+    for (_, uid), r in rows.items():
+        find(uid)
+        email = (r["email"] or "").strip().lower()
+        phone = re.sub(r"[^0-9]", "", r["phone"] or "")
+        for token in ([f"e:{email}"] if email else []) + ([f"p:{phone}"] if len(phone) >= 7 else []):
+            if token in owner:
+                a, b = find(owner[token]), find(uid)
+                parent[max(a, b)] = min(a, b)
+            else:
+                owner[token] = uid
+    groups = {}
+    for uid in parent:
+        groups.setdefault(find(uid), []).append(uid)
+    expected = {u: (min(g), len(g)) for g in groups.values() if len(g) > 1 for u in g}
+    got = {r["user_id"]: (r["cluster_id"], r["cluster_size"]) for r in snapshots.customer_identity_clusters(spark, folder).collect()}
+    assert got == expected
+
+
+def test_absent_users_equal_plain_python(spark, folder):
+    rows, _ = brute.silver(folder, "users")
+    last = max(d for d, _ in rows)
+    seen = {}
+    for (d, uid), _ in rows.items():
+        seen[str(uid)] = max(seen.get(str(uid), d), d)
+    dim = tables.customers(spark, folder).where("is_current").collect()
+    best = {}
+    for r in dim:
+        k = (r["valid_from"], r["customer_key"])
+        if r["customer_id"] not in best or k > best[r["customer_id"]][0]:
+            best[r["customer_id"]] = (k, r["customer_key"])
+    expected = {cid: (key, seen.get(cid)) for cid, (_, key) in best.items() if seen.get(cid) != last}
+    got = {r["customer_id"]: (r["customer_key"], r["last_seen_date"])
+           for r in snapshots.absent_users_still_current(spark, folder).collect()}
+    assert got == expected
