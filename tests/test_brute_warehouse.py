@@ -51,9 +51,7 @@ def _last_date(folder):
     return max(brute.latest_landings(folder, "carts"))
 
 
-def test_customer_type2_merge_equals_plain_python(spark, folder):
-    d = _last_date(folder)
-    t = dt.datetime(d.year, d.month, d.day)
+def _merged_customers(folder, d, t):
     src = {}
     for uid, r in _raw(folder, "users", d).items():
         name = None if r["first_name"] is None or r["last_name"] is None else f"{r['first_name']} {r['last_name']}"
@@ -72,15 +70,19 @@ def test_customer_type2_merge_equals_plain_python(spark, folder):
         key += 1
         out.append(dict(zip(("customer_key", "customer_id") + TRACKED, (key, cid) + src[cid]),
                         valid_from=t, valid_to=None, is_current=True, created_at=t))
+    return out
+
+
+def test_customer_type2_merge_equals_plain_python(spark, folder):
+    d = _last_date(folder)
+    out = _merged_customers(folder, d, dt.datetime(d.year, d.month, d.day))
     cols = ["customer_key", "customer_id", *TRACKED, "valid_from", "valid_to", "is_current", "created_at"]
     expected = sorted(tuple(r[c] for c in cols) for r in out)
     got = sorted(tuple(r[c] for c in cols) for r in jobs.load_dim_customer(spark, folder).collect())
     assert got == expected
 
 
-def test_product_type1_merge_equals_plain_python(spark, folder):
-    d = _last_date(folder)
-    t = dt.datetime(d.year, d.month, d.day)
+def _merged_products(folder, d, t):
     src = {str(pid): (r["title"], r["category"], r["brand"]) for pid, r in _raw(folder, "products", d).items()}
     dim = pq.read_table(f"{folder}/product_dimension.parquet").to_pylist()
     out = []
@@ -96,6 +98,12 @@ def test_product_type1_merge_equals_plain_python(spark, folder):
         name, cat, brand = src[pid]
         out.append({"product_key": key, "product_id": pid, "product_name": name, "category": cat,
                     "subcategory": None, "brand": brand, "created_at": t})
+    return out
+
+
+def test_product_type1_merge_equals_plain_python(spark, folder):
+    d = _last_date(folder)
+    out = _merged_products(folder, d, dt.datetime(d.year, d.month, d.day))
     cols = ["product_key", "product_id", "product_name", "category", "subcategory", "brand", "created_at"]
     assert sorted(tuple(r[c] for c in cols) for r in jobs.load_dim_product(spark, folder).collect()) == \
         sorted(tuple(r[c] for c in cols) for r in out)
@@ -149,3 +157,50 @@ def test_date_dimension_equals_python_calendar(spark, folder):
     facts = {r["order_date_key"] for r in pq.read_table(f"{folder}/order_line_facts.parquet").to_pylist()}
     feed_dates = set(brute.latest_landings(folder, "carts"))
     assert {r["date_key"] for r in rows} >= {int(d.strftime("%Y%m%d")) for d in feed_dates} | facts
+
+
+def _money(v):
+    return None if v is None else Decimal(repr(v)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+
+def _bound_lines(folder, d, t):
+    carts = _raw(folder, "carts", d)
+    items = {k[1:]: line for k, line in brute.cart_items(folder).items()
+             if k[0] == d and _fits_raw("cart_items", {"cart_id": k[1], **line})}
+    current = {}
+    for r in _merged_customers(folder, d, t):
+        if r["is_current"]:
+            k = (r["valid_from"], r["customer_key"])
+            if r["customer_id"] not in current or k > current[r["customer_id"]][0]:
+                current[r["customer_id"]] = (k, r["customer_key"])
+    products = {}
+    for r in _merged_products(folder, d, t):
+        products[r["product_id"]] = min(products.get(r["product_id"], r["product_key"]), r["product_key"])
+    bound, rejected = {}, {}
+    for (cart, pid), line in items.items():
+        if cart not in carts:
+            rejected[(cart, pid)] = "no_cart"
+        elif carts[cart]["user_id"] is None or str(carts[cart]["user_id"]) not in current:
+            rejected[(cart, pid)] = "no_customer"
+        elif str(pid) not in products:
+            rejected[(cart, pid)] = "no_product"
+        else:
+            bound[(cart, pid)] = (current[str(carts[cart]["user_id"])][1], products[str(pid)], line)
+    return bound, rejected
+
+
+def test_fact_load_equals_plain_python(spark, folder):
+    d = _last_date(folder)
+    t = dt.datetime(d.year, d.month, d.day)
+    bound, rejected = _bound_lines(folder, d, t)
+    top = max(r["order_key"] for r in pq.read_table(f"{folder}/order_line_facts.parquet").to_pylist())
+    expected = set()
+    for i, (cart, pid) in enumerate(sorted(bound)):
+        ck, pk, line = bound[(cart, pid)]
+        gross, net = _money(line["total"]), _money(line["discounted_total"])
+        expected.add((top + i + 1, str(cart), str(pid), ck, pk, int(d.strftime("%Y%m%d")), line["quantity"],
+                      _money(line["price"]), gross - net, gross, net, "completed", "store_api", t))
+    got = {tuple(r) for r in jobs.load_fact_orders(spark, folder).collect()}
+    assert got == expected
+    got_rejected = {(r["cart_id"], r["product_id"]): r["reason"] for r in jobs.rejected_fact_lines(spark, folder).collect()}
+    assert got_rejected == rejected
