@@ -352,3 +352,28 @@ def test_absent_users_equal_plain_python(spark, folder):
     got = {r["customer_id"]: (r["customer_key"], r["last_seen_date"])
            for r in snapshots.absent_users_still_current(spark, folder).collect()}
     assert got == expected
+
+
+def test_demand_forecast_equals_plain_python(spark, folder):
+    from tillroll.plans import analytics
+
+    units = {}
+    for r in brute.pq.read_table(f"{folder}/order_line_facts.parquet").to_pylist():
+        k = r["order_date_key"]
+        day = dt.date(k // 10000, k // 100 % 100, k % 100)
+        key = (int(r["order_item_id"]), day)
+        units[key] = units.get(key, 0) + r["quantity"]
+    for (d, _, pid), line in brute.cart_items(folder).items():
+        if line["quantity"] is not None:
+            units[(pid, d)] = units.get((pid, d), 0) + line["quantity"]
+    dates = sorted({d for _, d in units}, reverse=True)
+    weight = {d: 0.5 * 0.5 ** i for i, d in enumerate(dates)}
+    norm = sum(weight.values())
+    expected = {}
+    for (pid, d), u in units.items():
+        expected[pid] = expected.get(pid, 0.0) + u * weight[d] / norm
+    nxt = dates[0] + (dates[0] - dates[1])
+    got = {r["product_id"]: r for r in analytics.demand_forecast(spark, folder).collect()}
+    assert set(got) == set(expected)
+    for pid, f in expected.items():
+        assert abs(got[pid]["units_forecast"] - f) < 1e-9 and got[pid]["forecast_date"] == nxt
