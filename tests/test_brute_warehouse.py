@@ -204,3 +204,19 @@ def test_fact_load_equals_plain_python(spark, folder):
     assert got == expected
     got_rejected = {(r["cart_id"], r["product_id"]): r["reason"] for r in jobs.rejected_fact_lines(spark, folder).collect()}
     assert got_rejected == rejected
+
+
+def test_row_violations_equal_plain_python(spark, folder):
+    from tillroll.model.quality import MAX_LENGTH, REQUIRED
+    from tillroll.plans import reports
+
+    expected = {}
+    for table in ("customer_dimension", "product_dimension", "order_line_facts"):
+        rows = pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+        for col in REQUIRED[table]:
+            expected[(table, col, "not_null")] = sum(r[col] is None for r in rows)
+        for col, n in MAX_LENGTH[table].items():
+            expected[(table, col, "max_length")] = sum(r[col] is not None and len(r[col]) > n for r in rows)
+    got = {(r["table_name"], r["column_name"], r["rule"]): r["violations"]
+           for r in reports.row_violations(spark, folder).collect()}
+    assert got == expected
