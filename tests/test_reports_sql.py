@@ -37,6 +37,7 @@ CASES = [
     ("new_vs_returning_customers", reports.NEW_VS_RETURNING_CUSTOMERS_SQL),
     ("top_customers", reports.TOP_CUSTOMERS_SQL),
     ("customer_moves", reports.CUSTOMER_MOVES_SQL),
+    ("customer_version_coverage", reports.CUSTOMER_VERSION_COVERAGE_SQL),
     ("run_history", reports.RUN_HISTORY_SQL),
     ("orphan_facts", reports.ORPHAN_FACTS_SQL),
     ("fact_amount_consistency", reports.FACT_AMOUNT_CONSISTENCY_SQL),

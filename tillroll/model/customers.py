@@ -133,3 +133,13 @@ def customer_moves(customers: DataFrame) -> DataFrame:
     moves = pairs.where((F.col("_n") > 1) & ~F.col("from_state").eqNullSafe(F.col("to_state")))
     return moves.groupBy("from_state", "to_state").agg(
         F.count(F.lit(1)).alias("moves"), F.count_distinct("customer_id").alias("customers"))
+
+
+def version_coverage(facts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Facts, buyers and net revenue by the state of the customer version each fact is bound
+    to: 'current', 'closed', or 'missing' when the key has no dimension row."""
+    versions = customers.select("customer_key", F.when(F.col("is_current"), "current").otherwise("closed").alias("v"))
+    joined = facts.select("customer_key", "net_amount").join(versions, "customer_key", "left")
+    return joined.groupBy(F.coalesce(F.col("v"), F.lit("missing")).alias("version_state")).agg(
+        F.count(F.lit(1)).alias("fact_rows"), F.count_distinct("customer_key").alias("customer_keys"),
+        F.sum("net_amount").alias("net_revenue"))

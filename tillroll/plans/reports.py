@@ -388,6 +388,21 @@ FROM pf LEFT JOIN s ON pf.customer_id = s.customer_id AND pf.d = s.d GROUP BY s.
 """
 
 
+CUSTOMER_VERSION_COVERAGE_SQL = """
+SELECT coalesce(CASE WHEN c.is_current THEN 'current' WHEN c.customer_key IS NOT NULL THEN 'closed' END, 'missing')
+         AS version_state,
+       COUNT(*) AS fact_rows, COUNT(DISTINCT f.customer_key) AS customer_keys,
+       CAST(SUM(f.net_amount) AS DECIMAL(28,2)) AS net_revenue
+FROM order_line_facts f LEFT JOIN customer_dimension c ON f.customer_key = c.customer_key
+GROUP BY 1
+"""
+
+
+def customer_version_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many facts and how much revenue are bound to current, closed or missing versions."""
+    return cust.version_coverage(_ft(spark, sf_dir), tables.customers(spark, sf_dir))
+
+
 def revenue_by_state_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Net revenue by the buyer's state on the order date, from version validity."""
     return cust.revenue_by_state_as_of(_ft(spark, sf_dir), tables.customers(spark, sf_dir))
