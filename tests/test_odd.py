@@ -21,6 +21,9 @@ KEYED = [
     (snapshots.product_price_history, ["product_id"]),
     (snapshots.customer_history_from_snapshots, ["customer_id", "valid_from"]),
     (warehouse.assign_surrogate_keys, ["customer_id"]),
+    (warehouse.load_dim_customer, ["customer_key"]),
+    (warehouse.load_dim_product, ["product_key"]),
+    (warehouse.load_fact_orders, ["order_id", "order_item_id", "order_date_key"]),
 ]
 
 
