@@ -117,3 +117,29 @@ def test_null_measure_fails_the_load_and_leaves_the_date(spark, sf001):
     with pytest.raises(ValueError, match="NULL required value"):
         jobs.load_facts(ws.wh, D, dt.datetime(2025, 8, 5))
     assert ws.wh.read("fact_orders").where(F.col("order_date_key") == 20250804).count() == before
+
+
+def test_refining_a_date_twice_gives_the_same_silver(spark, sf001):
+    ws = Workspace(spark, sf001)
+    ts = dt.datetime(2025, 8, 4)
+    from tillroll.model import stages
+
+    stages.land(ws.lake, ws.feeds, D)
+    first = stages.refine_date(ws.lake, D, ts)
+    snap = {t: sorted(tuple(r) for r in ws.lake.read_silver(t, [D]).collect()) for t in stages.SILVER_TABLES}
+    second = stages.refine_date(ws.lake, D, ts)
+    assert first == second
+    assert snap == {t: sorted(tuple(r) for r in ws.lake.read_silver(t, [D]).collect()) for t in stages.SILVER_TABLES}
+
+
+def test_a_date_without_landing_writes_empty_typed_partitions(spark, sf001):
+    ws = Workspace(spark, sf001)
+    from tillroll.model import stages
+
+    missing = dt.date(2030, 1, 1)
+    landed = stages.land(ws.lake, ws.feeds, missing)
+    assert [(r["records"], r["landing_id"]) for r in landed] == [(0, None)] * 3
+    counts = stages.refine_date(ws.lake, missing, dt.datetime(2030, 1, 1))
+    assert all(r["rows_out"] == 0 and r["rows_in"] == 0 for r in counts)
+    assert ws.lake.read_silver("users", [missing]).count() == 0
+    assert "user_id" in ws.lake.read_silver("users", [missing]).columns
