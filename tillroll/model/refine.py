@@ -81,6 +81,23 @@ def cart_items(landed: DataFrame, run_ts: dt.datetime | None = None) -> DataFram
     return last.select("ingestion_date", "cart_id", "product_id", *names, run_time(run_ts).alias("ingested_at"))
 
 
+def carts_and_items(landed: DataFrame, run_ts: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """Silver cart headers and cart lines from one parse of the cart records.
+
+    The accepted records are checkpointed once, so both outputs (and any count over them)
+    read the parsed rows instead of parsing the JSON again.
+    """
+    rows = accepted(CART, landed).select(
+        "ingestion_date", "pos", "record", *CART.columns, "_lines").checkpoint()
+    heads = keep_last(rows, ["ingestion_date", CART.key.name], ["pos"]).select(
+        "ingestion_date", *CART.columns, run_time(run_ts).alias("ingested_at"))
+    lines = typed_lines(exploded_lines(rows)).where(F.col("product_id").isNotNull())
+    last = keep_last(lines, ["ingestion_date", "cart_id", "product_id"], ["pos", "line_index"])
+    items = last.select("ingestion_date", "cart_id", "product_id", *[f.name for f in CART.line_fields],
+                        run_time(run_ts).alias("ingested_at"))
+    return heads, items
+
+
 def quarantine(spec: RecordSpec, landed: DataFrame) -> DataFrame:
     """Rejected records of one entity with their first failing rule."""
     return parsed(spec, landed).where(F.col("reason").isNotNull()).select(

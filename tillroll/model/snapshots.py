@@ -177,8 +177,8 @@ def history_from_snapshots(users: DataFrame) -> DataFrame:
 def key_skew(carts: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
     parts = []
     for kind, df, key in (("user", carts, "user_id"), ("product", items, "product_id")):
-        counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("key_rows"))
-        total = df.count()
+        counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("key_rows")).checkpoint()
+        total = counts.agg(F.sum("key_rows")).first()[0] or 0
         top = counts.orderBy(F.desc("key_rows"), F.asc_nulls_last(key)).limit(k)
         parts.append(top.select(
             F.lit(kind).alias("kind"), F.col(key).cast("string").alias("key_value"), "key_rows",

@@ -69,8 +69,7 @@ def field_null_rates(spark: SparkSession, sf_dir: str, date: dt.date | None = No
 
 def cart_total_mismatch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Carts whose header total differs from the sum of their refined lines, per date."""
-    landed = _landed(spark, sf_dir, "carts")
-    return snap.cart_total_mismatch(refine.carts(landed), refine.cart_items(landed))
+    return snap.cart_total_mismatch(*refine.carts_and_items(_landed(spark, sf_dir, "carts")))
 
 
 def line_price_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -91,8 +90,7 @@ def customer_history_from_snapshots(spark: SparkSession, sf_dir: str) -> DataFra
 
 def key_skew_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The heaviest cart owners and line products by share of rows."""
-    landed = _landed(spark, sf_dir, "carts")
-    return snap.key_skew(refine.carts(landed), refine.cart_items(landed))
+    return snap.key_skew(*refine.carts_and_items(_landed(spark, sf_dir, "carts")))
 
 
 def customer_identity_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
