@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall-clock times, ANSI arithmetic (overflow raises
 # instead of wrapping) and adaptive execution for runtime join and skew handling.
@@ -56,3 +56,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh folder path under the checkpoint root for one run's lake and tables."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write a frame once under the checkpoint root and return the stored table.
+
+    Cuts lineage as ``checkpoint()`` does, but keeps column statistics and column pruning for
+    the plans built on top.
+    """
+    spark = df.sparkSession
+    path = new_workspace(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
