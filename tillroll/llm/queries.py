@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, licenses, mixing, neighbours, quality, secrets, simhash, toxicity
+from tillroll.llm import bpe, licenses, mixing, mixture, neighbours, quality, secrets, simhash, toxicity
 from tillroll.sources.tables import read_table
 
 
@@ -77,3 +77,10 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """License notices in all documents, with the share of the notice that is there and where."""
     return licenses.find_notices(read_table(spark, sf_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """log10 probability of every document under models learnt from the documents outside part 1."""
+    found = mixture.score(read_table(spark, sf_dir, "documents"), fold() != 1)
+    return found.select(F.col("id").alias("doc_id"), (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known",
+                        "train_tokens", "base_score", "score")
