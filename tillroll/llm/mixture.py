@@ -38,13 +38,25 @@ WORD_ROWS = 50_000
 
 
 class Mixer(NamedTuple):
-    """Counts of the predictors (slot, next bit), mixing weights by gate, and the correction by node and step."""
+    """Counts of the predictors (slot, next bit), mixing weights by gate, and the correction by node and step.
+
+    A mixer that travels to tasks holds its counts packed into one byte each.
+    """
 
     counts: np.ndarray
     weights: np.ndarray
     correction: np.ndarray
 
 
+# Counts for each packed value: exact for small ones, within four percent for large ones.
+UNPACKED = (2.0 ** (np.arange(256) / 9) - 1).astype(np.float32)
+
+
+def packed(counts: np.ndarray) -> np.ndarray:
+    """Counts as one byte each, on a logarithmic scale."""
+    return np.minimum(np.rint(np.log2(counts + 1) * 9), 255).astype(np.uint8)
+
+
 def _bits(words: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
     """For each of the eight bit places of every byte: word number, slots (one row per predictor), node, bit.
 
@@ -174,13 +186,14 @@ def train(words: DataFrame, tokens: int) -> Mixer:
     counts = np.zeros((parts, share), np.float32)
     for row in added.toLocalIterator():  # a table of fixed size, whatever the corpus
         counts[row["part"]] = np.frombuffer(row["counts"], np.float32)
+    levels = packed(counts.ravel())
+    seen = UNPACKED[levels]
     weight = F.col("count") * (LEARNT_WORDS / max(tokens, 1))
     drawn = F.pmod(F.xxhash64("hash"), F.lit(1 << 30)) / float(1 << 30) < weight
     sample = learnt.where(drawn).select("word", F.greatest(weight, F.lit(1.0)).alias("weight"), F.xxhash64("hash", F.lit(1)).alias("o")).toArrow()
     sample = sample.sort_by("o").combine_chunks()
-    if not sample.num_rows:
-        return learn(counts.ravel(), pa.array([], pa.binary()), np.zeros(0))
-    return learn(counts.ravel(), sample.column("word").combine_chunks(), sample.column("weight").to_numpy())
+    chosen = sample.column("word").combine_chunks() if sample.num_rows else pa.array([], pa.binary())
+    return learn(seen, chosen, sample.column("weight").to_numpy())._replace(counts=levels)
 
 
 def score(docs: DataFrame, learnt: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -199,8 +212,9 @@ def score(docs: DataFrame, learnt: Column, id_col: str = "doc_id", text_col: str
     mixer = train(counted, tokens)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ready = mixer._replace(counts=UNPACKED[mixer.counts])
         for table in _gathered(batches):
-            spelling = word_scores(mixer, table.column("word").combine_chunks()) * np.log(10) + np.log(new)
+            spelling = word_scores(ready, table.column("word").combine_chunks()) * np.log(10) + np.log(new)
             share = table.column("count").to_numpy() / max(tokens, 1) * (1 - new)
             with np.errstate(divide="ignore"):  # a word without training has no share
                 found = np.logaddexp(spelling, np.log(share)) / np.log(10)
