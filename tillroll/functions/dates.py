@@ -57,9 +57,14 @@ def calendar_columns(d: Column) -> list[Column]:
     ]
 
 
+def full_date_text(text: Column) -> Column:
+    """Text that begins with a year, month and day; NULL for any other, such as a year or a time alone."""
+    return F.when(text.rlike(r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"), text)
+
+
 def utc_wall_time(text: Column) -> Column:
     """Parse ISO-like text into UTC wall-clock time; offsets are applied, no zone means UTC.
 
     Unparseable text gives NULL. Relies on the session time zone being UTC.
     """
-    return F.try_to_timestamp(text).cast("timestamp_ntz")
+    return F.try_to_timestamp(full_date_text(text)).cast("timestamp_ntz")

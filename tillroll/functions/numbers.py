@@ -9,14 +9,18 @@ _LONG_MIN = -(2**63)
 _LONG_MAX = 2**63 - 1
 
 
+# A number as JSON writes it; casts alone would also take "NaN", "Infinity" and "7f".
+NUMBER = r"^\s*-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
+
+
 def strict_double(text: Column) -> Column:
     """Text of a JSON number or numeric string as a double; NULL for NULL or non-numeric."""
-    return text.try_cast("double")
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def strict_long(text: Column) -> Column:
     """Whole-valued text (4, 4.0, "4") as a long; NULL for NULL, fractional or non-numeric."""
-    d = text.try_cast("decimal(38,18)")
+    d = F.when(text.rlike(NUMBER), text.try_cast("decimal(38,18)"))
     whole = d.isNotNull() & (d == F.floor(d)) & (d >= F.lit(_LONG_MIN)) & (d <= F.lit(_LONG_MAX))
     return F.when(whole, d.cast("long"))
 

@@ -102,7 +102,7 @@ def _nearest(cols: list[str], centers: list[list[float]], current: str | None) -
     return F.when(cur_d <= best_d + F.lit(1e-12), F.col(current)).otherwise(best)
 
 
-def kmeans_stable(points: DataFrame, cols: list[str], k: int = 4, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+def kmeans_stable(points: DataFrame, cols: list[str], k: int = 4, seed: int = 7) -> DataFrame:
     """k-means clusters that form a stable point: every point is nearest to its own
     cluster's mean. Spark ML's k-means gives the start; Lloyd rounds over the data (k means
     broadcast as literals) then run until no assignment changes."""
@@ -112,23 +112,24 @@ def kmeans_stable(points: DataFrame, cols: list[str], k: int = 4, seed: int = 7,
     vec = VectorAssembler(inputCols=cols, outputCol="_features").transform(points)
     model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="cluster", maxIter=50).fit(vec)
     assigned = model.transform(vec).drop("_features").checkpoint()
-    for _ in range(max_rounds):
+    while True:
         means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()
-        if len(means) < k:
-            raise RuntimeError("a cluster became empty")
         order = sorted(means, key=lambda r: r["cluster"])
         centers = [[r[c] for c in cols] for r in order]
         ids = [r["cluster"] for r in order]
+        if empty := [c for c in range(k) if c not in ids]:
+            # an empty cluster starts again at the point farthest from every mean, if any is apart
+            gap = F.least(*[sum((F.col(c) - F.lit(x)) ** 2 for c, x in zip(cols, m)) for m in [*centers, centers[0]]])
+            far = assigned.select(*cols, gap.alias("_gap")).where("_gap > 0").orderBy(F.desc("_gap"), *cols).first()
+            if far:
+                centers, ids = [*centers, [far[c] for c in cols]], [*ids, empty[0]]
         relabel = F.element_at(F.array(*[F.lit(i) for i in ids]), _nearest(cols, centers, "_pos") + 1)
         pos_of = F.array_position(F.array(*[F.lit(i) for i in ids]), F.col("cluster")).cast("int") - 1
         nxt = assigned.withColumn("_pos", pos_of).withColumn("_new", relabel).checkpoint()
         moved = nxt.where(F.col("_new") != F.col("cluster")).count()
         assigned = nxt.select(*[c for c in assigned.columns if c != "cluster"], F.col("_new").alias("cluster"))
         if moved == 0:
-            break
-    else:
-        raise RuntimeError("k-means did not settle")
-    return assigned
+            return assigned
 
 
 def forecast_next_units(history: DataFrame, dates: DataFrame, alpha: float = 0.5) -> DataFrame:

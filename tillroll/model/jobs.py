@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.model import stages, warehouse as wm
 from tillroll.operators.keys import max_key
 from tillroll.sources.lake import Lake
+from tillroll.sources.tables import read_or_empty
 from tillroll.sources.warehouse import Warehouse
 
 SOURCE_SYSTEM = "store_api"
@@ -178,10 +179,7 @@ class RunLog:
         self.spark.createDataFrame([row], RUN_EVENTS_DDL).coalesce(1).write.mode("append").parquet(self.path)
 
     def events(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(RUN_EVENTS_DDL).parquet(self.path)
-        except Exception:
-            return self.spark.createDataFrame([], RUN_EVENTS_DDL)
+        return read_or_empty(self.spark, self.path, RUN_EVENTS_DDL)
 
 
 def snapshot_run(lake: Lake, wh: Warehouse, runs: RunLog, feeds: dict[str, DataFrame], d: dt.date,
@@ -203,7 +201,7 @@ def snapshot_run(lake: Lake, wh: Warehouse, runs: RunLog, feeds: dict[str, DataF
         raise
     except Exception as exc:
         runs.append({**base, "status": "failed", "event_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-                     "error_message": f"{type(exc).__name__}: {exc}"[:2000]})
+                     "error_message": f"{type(exc).__name__}: {exc}"})
         raise
     by_table = {r["table_name"]: r for r in loaded}
     raw_loaded = sum(by_table[f"raw_{t}"]["inserted"] for t in RAW_TABLES)

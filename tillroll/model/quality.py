@@ -68,8 +68,8 @@ def key_violations(name: str, table: DataFrame) -> DataFrame:
         for c in key:
             present = present & F.col(c).isNotNull()
         rows = table.where(present)
-        text = F.concat_ws("|", *[F.coalesce(_key_text(c, table), F.lit("")) for c in key])
-        dup = rows.groupBy(text.alias("key_value")).agg(F.count(F.lit(1)).alias("occurrences")).where("occurrences > 1")
+        dup = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("occurrences")).where("occurrences > 1").withColumn(
+            "key_value", F.concat_ws("|", *[F.coalesce(_key_text(c, table), F.lit("")) for c in key]))
         parts.append(dup.select(F.lit(name).alias("table_name"), F.lit(",".join(key)).alias("key_name"),
                                 "key_value", "occurrences"))
     out = parts[0]

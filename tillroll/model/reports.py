@@ -30,7 +30,7 @@ def revenue_overview(facts: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("total_orders"),
         F.count(F.lit(1)).alias("total_order_lines"),
         F.count_distinct("customer_key").alias("total_customers"),
-        F.sum("quantity").cast("long").alias("total_units_sold"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("total_units_sold"),
         F.sum("net_amount").alias("total_net_revenue"),
         F.sum("discount_amount").alias("total_discount_given"),
     )

@@ -97,19 +97,19 @@ def refine_dates(lake: Lake, dates: list[dt.date]) -> None:
         source = refine.parsed(spec, lake.read_bronze(entity, dates)).persist()
         try:
             lake.write_quarantine_dates(entity, source.where(F.col("reason").isNotNull()).select(
-                "ingestion_date", "pos", F.lit(None).cast("int").alias("line_index"), "reason", "record"))
+                "ingestion_date", "pos", F.lit(None).cast("int").alias("line_index"), "reason", "record"), dates)
             kept = refine.keep_last(source.where(F.col("reason").isNull()), ["ingestion_date", spec.key.name], ["pos"])
             lake.write_silver_dates(entity, kept.select("ingestion_date", *spec.columns,
-                                                        refine.run_time(None).alias("ingested_at")))
+                                                        refine.run_time(None).alias("ingested_at")), dates)
             if entity == "carts":
                 lines = refine.typed_lines(refine.exploded_lines(source.where(F.col("reason").isNull())))
                 lake.write_quarantine_dates("cart_items", lines.where(F.col("product_id").isNull()).select(
                     "ingestion_date", "pos", F.col("line_index").cast("int").alias("line_index"),
-                    F.lit(records.MISSING_ID).alias("reason"), "record"))
+                    F.lit(records.MISSING_ID).alias("reason"), "record"), dates)
                 kept = refine.keep_last(lines.where(F.col("product_id").isNotNull()),
                                         ["ingestion_date", "cart_id", "product_id"], ["pos", "line_index"])
                 lake.write_silver_dates("cart_items", kept.select(
                     "ingestion_date", "cart_id", "product_id", *[f.name for f in records.CART.line_fields],
-                    refine.run_time(None).alias("ingested_at")))
+                    refine.run_time(None).alias("ingested_at")), dates)
         finally:
             source.unpersist()

@@ -28,7 +28,7 @@ def _ft(spark, sf_dir):
 REVENUE_OVERVIEW_SQL = """
 WITH t AS (
   SELECT COUNT(DISTINCT order_id) AS total_orders, COUNT(*) AS total_order_lines,
-         COUNT(DISTINCT customer_key) AS total_customers, CAST(SUM(quantity) AS BIGINT) AS total_units_sold,
+         COUNT(DISTINCT customer_key) AS total_customers, CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS total_units_sold,
          CAST(SUM(net_amount) AS DECIMAL(28,2)) AS total_net_revenue,
          CAST(SUM(discount_amount) AS DECIMAL(28,2)) AS total_discount_given,
          CAST(SUM(net_amount) * 100 AS HUGEINT) AS cents

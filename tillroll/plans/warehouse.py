@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import date_of_key
 from tillroll.model import jobs, refine, stages
 from tillroll.model.runs import run_history
 from tillroll.model import warehouse as wm
@@ -73,7 +74,7 @@ def load_dim_date(spark: SparkSession, sf_dir: str) -> DataFrame:
     ws = Workspace(spark, sf_dir)
     feed_dates = [f.select(F.col("ingestion_date").alias("full_date")) for f in ws.feeds.values()]
     fact_dates = tables.facts(spark, sf_dir).select(
-        F.to_date(F.col("order_date_key").cast("string"), "yyyyMMdd").alias("full_date"))
+        date_of_key(F.col("order_date_key")).alias("full_date"))
     offered = feed_dates[0].unionByName(feed_dates[1]).unionByName(feed_dates[2]).unionByName(fact_dates)
     jobs.load_dates(ws.wh, offered)
     return ws.wh.read("dim_date")
@@ -196,7 +197,7 @@ def delete_fact_dates(spark: SparkSession, sf_dir: str, keys: list[int] | None =
     if keys is None:
         keys = [facts.agg(F.min("order_date_key")).first()[0]]
     keys = sorted({int(k) for k in keys if k is not None})
-    dates = facts.select(F.to_date(F.col("order_date_key").cast("string"), "yyyyMMdd").alias("full_date"))
+    dates = facts.select(date_of_key(F.col("order_date_key")).alias("full_date"))
     jobs.load_dates(ws.wh, dates)
     if keys:
         ws.wh.drop_partitions("fact_orders", keys)
@@ -214,7 +215,9 @@ def pipeline_runs(events: DataFrame) -> DataFrame:
 
 
 def warehouse_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Declare the nine warehouse tables as named views (missing ones only) and list them.
+    """Declare the nine warehouse tables as named views and list them.
+
+    Names declared for another folder are pointed at this one.
 
     The exported dimensions and facts back dim_customer, dim_product and fact_orders, the run
     event log backs pipeline_runs, and the raw tables and dim_date start empty.
@@ -222,9 +225,8 @@ def warehouse_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     ws = Workspace(spark, sf_dir)
     rows = []
     for name in list(WAREHOUSE_TABLES) + ["pipeline_runs"]:
-        if not spark.catalog.tableExists(name):
-            table = pipeline_runs(tables.run_log(spark, sf_dir)) if name == "pipeline_runs" else ws.wh.read(name)
-            table.createOrReplaceTempView(name)
+        table = pipeline_runs(tables.run_log(spark, sf_dir)) if name == "pipeline_runs" else ws.wh.read(name)
+        table.createOrReplaceTempView(name)
         t = spark.table(name)
         rows.append({"table_name": name, "column_count": len(t.columns), "rows": t.count()})
     return small_frame(spark, rows, "table_name string, column_count int, rows long")
@@ -243,8 +245,8 @@ def customer_change_preview(spark: SparkSession, sf_dir: str, date: dt.date | No
     """Customers a type 2 merge of date D would version, and which attributes changed."""
     ws = Workspace(spark, sf_dir)
     d, ts = _params(ws, date, None)
-    ws.upto_raw(d, ts)
-    return wm.change_preview(ws.wh.read("dim_customer"), ws.wh.read("raw_users"))
+    users = wm.conform("users", refine.users(latest_landing(ws.feeds["users"], [d]), ts))
+    return wm.change_preview(ws.wh.read("dim_customer"), users.where("reject_reason IS NULL"))
 
 
 def conform_types(spark: SparkSession, sf_dir: str, date: dt.date | None = None) -> DataFrame:

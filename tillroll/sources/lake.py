@@ -89,17 +89,26 @@ class Lake:
         path = self._dir("silver", table, d)
         return written(rows, lambda df: df.select(*cols).write.mode("overwrite").parquet(path), *metrics)
 
-    def write_silver_dates(self, table: str, rows: DataFrame) -> None:
-        """Write silver ``table`` for several dates in one job, replacing exactly the dates
-        present in ``rows``."""
+    def write_silver_dates(self, table: str, rows: DataFrame, dates: list[dt.date]) -> None:
+        """Write silver ``table`` for several dates in one job, replacing exactly ``dates``; a
+        date without rows is left empty."""
         cols = [c.split(" ")[0] for c in SILVER_SCHEMAS[table].split(", ")]
         (rows.select(*cols, "ingestion_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("ingestion_date").parquet(self._dir("silver", table)))
+        for d in self._without_rows(rows, dates):
+            self.write_silver(table, d, rows.limit(0))
 
-    def write_quarantine_dates(self, entity: str, rows: DataFrame) -> None:
+    def _without_rows(self, rows: DataFrame, dates: list[dt.date]) -> list[dt.date]:
+        present = {r[0] for r in rows.select("ingestion_date").distinct().collect()}
+        return [d for d in dates if d not in present]
+
+    def write_quarantine_dates(self, entity: str, rows: DataFrame, dates: list[dt.date]) -> None:
+        """Write the quarantine of several dates in one job, replacing exactly ``dates``."""
         (rows.select("pos", "line_index", "reason", "record", "ingestion_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("ingestion_date").parquet(
              self._dir("quarantine", entity)))
+        for d in self._without_rows(rows, dates):
+            self.write_quarantine(entity, d, rows.limit(0))
 
     def read_silver(self, table: str, dates: list[dt.date] | None = None) -> DataFrame:
         df = (

@@ -70,9 +70,9 @@ def paged_source(fetch: Fetcher, collection: str, page_size: int = 100, attempts
                 page = fetch_page(fetch, skip, page_size, attempts, backoff)
                 items = page.get(collection) or []
                 expected = min(page_size, self.total - skip)
-                if len(items) < expected:
-                    raise PageFailed(f"short page at skip={skip}: {len(items)} of {expected} records")
-                for i, item in enumerate(items[:expected]):
+                if len(items) != expected:
+                    raise PageFailed(f"page at skip={skip} has {len(items)} records instead of {expected}")
+                for i, item in enumerate(items):
                     yield (skip + i, json.dumps(item, ensure_ascii=False, separators=(",", ":")))
 
     class PagedRecords(DataSource):

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import utc_wall_time
+from tillroll.functions.dates import full_date_text, utc_wall_time
 from tillroll.functions.numbers import breaks_double, breaks_long, strict_double, strict_long
 from tillroll.functions.text import join_tags
 
@@ -192,7 +192,7 @@ def typed(text: Column, kind: str) -> Column:
     if kind == "long":
         return strict_long(text)
     if kind == "date":
-        return text.try_cast("date")
+        return full_date_text(text).try_cast("date")
     if kind == "timestamp":
         return utc_wall_time(text)
     if kind == "tags":
@@ -226,7 +226,7 @@ def parse(spec: RecordSpec, landed: DataFrame) -> DataFrame:
     """Parse landed records; add the typed silver columns and a rejection ``reason``.
 
     ``landed`` holds at least ingestion_date, pos and record. The reason is the first rule
-    that applies: 'unparseable' (not JSON or not an object), 'missing_id' (id absent, null
+    that applies: 'unparseable' (not JSON, not an object, or followed by more text), 'missing_id' (id absent, null
     or not whole), 'bad_number' (a numeric field non-numeric or an integer field not whole,
     for carts also inside any line). Accepted records have a NULL reason. Carts keep their
     parsed lines, still as text, in ``_lines``.
@@ -238,8 +238,10 @@ def parse(spec: RecordSpec, landed: DataFrame) -> DataFrame:
     if spec.lines_path:
         lines = F.col("_j").getField(spec.lines_path)
         bad.append(F.coalesce(F.exists(lines, lambda l: line_breaks(spec, l)), F.lit(False)))
+    # inside brackets, text after the object breaks the array or makes it longer
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("record"), F.lit("]"))), F.lit(0))
     reason = (
-        F.when(F.col("_keys").isNull(), F.lit(UNPARSEABLE))
+        F.when(F.col("_keys").isNull() | (alone != 1), F.lit(UNPARSEABLE))
         .when(strict_long(key_text).isNull(), F.lit(MISSING_ID))
         .when(_any(bad), F.lit(BAD_NUMBER))
     )

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources.observe import written
+from tillroll.sources.tables import read_or_empty
 
 MANIFEST_SCHEMA = "table_name string, part long, version long, path string, deleted boolean, committed_at timestamp_ntz"
 
@@ -50,10 +51,7 @@ class Warehouse:
         return f"{self.root}/_manifest"
 
     def manifest(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except Exception:
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+        return read_or_empty(self.spark, self.manifest_path, MANIFEST_SCHEMA)
 
     def _load_entries(self) -> dict[str, dict]:
         """Latest manifest entry per (table, partition), read once and then kept current."""
