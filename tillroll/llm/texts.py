@@ -27,7 +27,16 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 # A random odd number for each byte value, so that hashes differ in all their bits.
 BYTE_CODES = np.random.default_rng(20).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_powers: dict[str, np.ndarray] = {}
+
+
+class PowerTables(dict):
+    """Tables of powers by name, made where they are used and left out of functions sent to tasks."""
+
+    def __reduce__(self):
+        return (type(self), ())
+
+
+_powers = PowerTables()
 
 
 def prepare(spark: SparkSession) -> SparkSession:
