@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, licenses, mixing, mixture, neighbours, quality, secrets, simhash, toxicity
+from tillroll.llm import bpe, licenses, mixing, mixture, neighbours, passages, quality, secrets, simhash, toxicity
 from tillroll.sources.tables import read_table
 
 
@@ -84,3 +84,9 @@ def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = mixture.score(read_table(spark, sf_dir, "documents"), fold() != 1)
     return found.select(F.col("id").alias("doc_id"), (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known",
                         "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document lies in passages of 200 bytes that occur elsewhere, and a digest of the rest."""
+    left = passages.drop_repeats(read_table(spark, sf_dir, "documents"), length=200)
+    return left.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
