@@ -71,7 +71,8 @@ def paged_source(fetch: Fetcher, collection: str, page_size: int = 100, attempts
                 items = page.get(collection) or []
                 expected = min(page_size, self.total - skip)
                 if len(items) != expected:
-                    raise PageFailed(f"page at skip={skip} has {len(items)} records instead of {expected}")
+                    kind = "short" if len(items) < expected else "overlong"
+                    raise PageFailed(f"{kind} page at skip={skip}: {len(items)} of {expected} records")
                 for i, item in enumerate(items):
                     yield (skip + i, json.dumps(item, ensure_ascii=False, separators=(",", ":")))
 
