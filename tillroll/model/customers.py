@@ -12,22 +12,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_of_key
+from tillroll.model.reports import per_key
 from tillroll.operators.ordinals import count_strictly_before
 
 
 def person_facts(facts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Facts with the customer_id of their version and the date they name."""
+    """Facts, or sums of facts per customer_key and date, with the customer_id of their version
+    and the date they name."""
     return facts.join(customers.select("customer_key", "customer_id"), "customer_key").withColumn(
         "full_date", date_of_key(F.col("order_date_key")))
 
 
 def lifetime_value(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer_id: orders, order dates, units, net revenue, first and last purchase date."""
-    return person_facts(facts, customers).groupBy("customer_id").agg(
+    orders = per_key(facts, ["customer_key", "order_id", "order_date_key"], "quantity", "net_amount")
+    return person_facts(orders, customers).groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("orders"),
         F.count_distinct("order_date_key").alias("order_dates"),
         F.sum("quantity").cast("long").alias("units"),
-        F.sum("net_amount").alias("net_revenue"),
+        F.sum("net_amount").cast("decimal(28,2)").alias("net_revenue"),
         F.min("full_date").alias("first_date"),
         F.max("full_date").alias("last_date"),
     )
@@ -54,7 +57,7 @@ def rfm_features(facts: DataFrame, customers: DataFrame, reference_date: dt.date
 def rfm_scores(facts: DataFrame, customers: DataFrame, reference_date: dt.date | None = None) -> DataFrame:
     """Recency, frequency and monetary scores 1 to 5: 1 + floor(5 * s / n), where s counts
     customers with a strictly worse value. Equal values get equal scores whatever the order
-    of rows; ranks come from distributed ordinals, not a single-partition window."""
+    of rows; ranks come from running counts over the distinct values."""
     feats = rfm_features(facts, customers, reference_date).checkpoint()
     n = feats.count()
     scored = count_strictly_before(feats, "frequency", "_sf")
@@ -70,9 +73,15 @@ def rfm_scores(facts: DataFrame, customers: DataFrame, reference_date: dt.date |
     )
 
 
+def active_dates(facts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every (customer_id, full_date) with a purchase, once."""
+    days = facts.select("customer_key", "order_date_key").distinct()
+    return person_facts(days, customers).select("customer_id", "full_date").distinct()
+
+
 def cohort_retention(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Per first-purchase cohort and later loaded date: cohort size, active members, retention."""
-    active = person_facts(facts, customers).select("customer_id", "full_date").distinct()
+    active = active_dates(facts, customers)
     first = active.groupBy("customer_id").agg(F.min("full_date").alias("cohort_date"))
     sizes = first.groupBy("cohort_date").agg(F.count(F.lit(1)).alias("cohort_size"))
     per = active.join(first, "customer_id").groupBy("cohort_date", F.col("full_date").alias("activity_date")).agg(
@@ -84,7 +93,7 @@ def cohort_retention(facts: DataFrame, customers: DataFrame) -> DataFrame:
 
 def new_vs_returning(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Per loaded date: buyers, first-time buyers and returning buyers."""
-    active = person_facts(facts, customers).select("customer_id", "full_date").distinct()
+    active = active_dates(facts, customers)
     first = active.groupBy("customer_id").agg(F.min("full_date").alias("first_date"))
     return (
         active.join(first, "customer_id")
@@ -111,7 +120,7 @@ def revenue_by_state_as_of(facts: DataFrame, customers: DataFrame) -> DataFrame:
     Facts are first reduced to one row per (customer_id, order date) before the validity
     lookup, so the range condition is checked against a customer's few versions only.
     """
-    pf = person_facts(facts, customers)
+    pf = person_facts(per_key(facts, ["customer_key", "order_date_key"], "net_amount"), customers)
     per_day = pf.groupBy("customer_id", "full_date").agg(F.sum("net_amount").alias("net_amount"))
     versions = customers.select(
         "customer_id", F.col("valid_from").alias("_vf"), F.col("valid_to").alias("_vt"), F.col("state").alias("_state"))
@@ -139,7 +148,8 @@ def version_coverage(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Facts, buyers and net revenue by the state of the customer version each fact is bound
     to: 'current', 'closed', or 'missing' when the key has no dimension row."""
     versions = customers.select("customer_key", F.when(F.col("is_current"), "current").otherwise("closed").alias("v"))
-    joined = facts.select("customer_key", "net_amount").join(versions, "customer_key", "left")
+    sums = facts.groupBy("customer_key").agg(F.count(F.lit(1)).alias("fact_rows"), F.sum("net_amount").alias("net_amount"))
+    joined = sums.join(versions, "customer_key", "left")
     return joined.groupBy(F.coalesce(F.col("v"), F.lit("missing")).alias("version_state")).agg(
-        F.count(F.lit(1)).alias("fact_rows"), F.count_distinct("customer_key").alias("customer_keys"),
-        F.sum("net_amount").alias("net_revenue"))
+        F.sum("fact_rows").alias("fact_rows"), F.count_distinct("customer_key").alias("customer_keys"),
+        F.sum("net_amount").cast("decimal(28,2)").alias("net_revenue"))

@@ -4,7 +4,8 @@ Reports cover all loaded dates. Sums are exact decimals (Spark widens decimal(18
 decimal(28,2)); averages round half away from zero. Every report is a plain aggregate plan:
 partial aggregation in each task, one shuffle on the group keys, and a top-k or sort at the
 end, so a hot key (one customer or product holding a large share of facts) is combined
-inside each task before it is shuffled.
+inside each task before it is shuffled. Facts are summed per dimension key before they meet a
+dimension, so a join moves one row per key however many facts there are.
 """
 
 from __future__ import annotations
@@ -20,6 +21,16 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.round(F.try_divide(num, den), 2).cast("decimal(38,2)")
 
 
+def per_key(facts: DataFrame, keys: list[str], *amounts: str) -> DataFrame:
+    """Facts summed to one row per combination of keys; each amount keeps its name."""
+    return facts.groupBy(*keys).agg(*[F.sum(a).alias(a) for a in amounts])
+
+
+def _money(amount: str) -> Column:
+    """Total of an amount that per_key has summed already."""
+    return F.sum(amount).cast("decimal(28,2)")
+
+
 def with_full_date(facts: DataFrame) -> DataFrame:
     return facts.withColumn("full_date", date_of_key(F.col("order_date_key")))
 
@@ -39,22 +50,22 @@ def revenue_overview(facts: DataFrame) -> DataFrame:
 
 def revenue_by_category(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Units and net revenue per product category, highest revenue first."""
-    joined = facts.select("product_key", "quantity", "net_amount").join(
+    joined = per_key(facts, ["product_key"], "quantity", "net_amount").join(
         products.select("product_key", "category"), "product_key")
     return (
         joined.groupBy("category")
-        .agg(F.sum("quantity").cast("long").alias("units_sold"), F.sum("net_amount").alias("net_revenue"))
+        .agg(F.sum("quantity").cast("long").alias("units_sold"), _money("net_amount").alias("net_revenue"))
         .orderBy(F.desc("net_revenue"), F.asc_nulls_last("category"))
     )
 
 
 def revenue_by_brand(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Units, net revenue and buying customer versions per brand, highest revenue first."""
-    joined = facts.select("product_key", "customer_key", "quantity", "net_amount").join(
+    joined = per_key(facts, ["product_key", "customer_key"], "quantity", "net_amount").join(
         products.select("product_key", "brand"), "product_key")
     return (
         joined.groupBy("brand")
-        .agg(F.sum("quantity").cast("long").alias("units_sold"), F.sum("net_amount").alias("net_revenue"),
+        .agg(F.sum("quantity").cast("long").alias("units_sold"), _money("net_amount").alias("net_revenue"),
              F.count_distinct("customer_key").alias("customers"))
         .orderBy(F.desc("net_revenue"), F.asc_nulls_last("brand"))
     )
@@ -62,11 +73,11 @@ def revenue_by_brand(facts: DataFrame, products: DataFrame) -> DataFrame:
 
 def top_products(facts: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """The k product labels (name, category, brand) with the highest net revenue."""
-    joined = facts.select("product_key", "quantity", "net_amount").join(
+    joined = per_key(facts, ["product_key"], "quantity", "net_amount").join(
         products.select("product_key", "product_name", "category", "brand"), "product_key")
     return (
         joined.groupBy("product_name", "category", "brand")
-        .agg(F.sum("quantity").cast("long").alias("units_sold"), F.sum("net_amount").alias("net_revenue"))
+        .agg(F.sum("quantity").cast("long").alias("units_sold"), _money("net_amount").alias("net_revenue"))
         .orderBy(F.desc("net_revenue"), F.asc_nulls_last("product_name"), F.asc_nulls_last("category"),
                  F.asc_nulls_last("brand"))
         .limit(k)
@@ -75,10 +86,10 @@ def top_products(facts: DataFrame, products: DataFrame, k: int = 10) -> DataFram
 
 def customer_segments(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Buyers, revenue and revenue per buyer per age segment of the fact's customer version."""
-    joined = facts.select("customer_key", "net_amount").join(
+    joined = per_key(facts, ["customer_key"], "net_amount").join(
         customers.select("customer_key", "customer_segment"), "customer_key")
     agg = joined.groupBy("customer_segment").agg(
-        F.count_distinct("customer_key").alias("customers"), F.sum("net_amount").alias("net_revenue"))
+        F.count_distinct("customer_key").alias("customers"), _money("net_amount").alias("net_revenue"))
     return agg.withColumn("revenue_per_customer", _ratio(F.col("net_revenue"), F.col("customers"))).orderBy(
         F.desc("net_revenue"), F.asc_nulls_last("customer_segment"))
 
@@ -87,10 +98,10 @@ def revenue_by_geography(facts: DataFrame, customers: DataFrame, column: str = "
     """The k values of a customer geography column (state, country or city) by net revenue."""
     if column not in ("state", "country", "city"):
         raise ValueError(f"unsupported geography column: {column}")
-    joined = facts.select("customer_key", "net_amount").join(customers.select("customer_key", column), "customer_key")
+    joined = per_key(facts, ["customer_key"], "net_amount").join(customers.select("customer_key", column), "customer_key")
     return (
         joined.groupBy(column)
-        .agg(F.count_distinct("customer_key").alias("customers"), F.sum("net_amount").alias("net_revenue"))
+        .agg(F.count_distinct("customer_key").alias("customers"), _money("net_amount").alias("net_revenue"))
         .orderBy(F.desc("net_revenue"), F.asc_nulls_last(column))
         .limit(k)
     )
@@ -123,20 +134,20 @@ def current_customers(customers: DataFrame) -> DataFrame:
 
 def discount_by_category(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Gross, discount, net and discount rate per product category."""
-    joined = facts.select("product_key", "gross_amount", "discount_amount", "net_amount").join(
+    joined = per_key(facts, ["product_key"], "gross_amount", "discount_amount", "net_amount").join(
         products.select("product_key", "category"), "product_key")
     agg = joined.groupBy("category").agg(
-        F.sum("gross_amount").alias("gross"), F.sum("discount_amount").alias("discount"),
-        F.sum("net_amount").alias("net"))
+        _money("gross_amount").alias("gross"), _money("discount_amount").alias("discount"),
+        _money("net_amount").alias("net"))
     rate = F.when(F.col("gross") != 0, F.col("discount").cast("double") / F.col("gross").cast("double"))
     return agg.withColumn("discount_rate", rate)
 
 
 def brand_share_in_category(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Each brand's share of its category's net revenue."""
-    joined = facts.select("product_key", "net_amount").join(
+    joined = per_key(facts, ["product_key"], "net_amount").join(
         products.select("product_key", "category", "brand"), "product_key")
-    per_brand = joined.groupBy("category", "brand").agg(F.sum("net_amount").alias("net_revenue"))
+    per_brand = joined.groupBy("category", "brand").agg(_money("net_amount").alias("net_revenue"))
     per_cat = per_brand.groupBy("category").agg(F.sum("net_revenue").cast("decimal(28,2)").alias("category_revenue"))
     out = per_brand.join(per_cat, per_brand["category"].eqNullSafe(per_cat["category"])).drop(per_cat["category"])
     share = F.when(F.col("category_revenue") != 0,
@@ -217,10 +228,10 @@ def day_over_day_change(facts: DataFrame) -> DataFrame:
 
 def revenue_category_date_rollup(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Units and revenue by category and date, with category, date and grand subtotals."""
-    joined = with_full_date(facts.select("product_key", "order_date_key", "quantity", "net_amount")).join(
+    joined = with_full_date(per_key(facts, ["product_key", "order_date_key"], "quantity", "net_amount")).join(
         products.select("product_key", "category"), "product_key")
     cubed = joined.cube("category", "full_date").agg(
-        F.sum("quantity").cast("long").alias("units"), F.sum("net_amount").alias("net_revenue"),
+        F.sum("quantity").cast("long").alias("units"), _money("net_amount").alias("net_revenue"),
         F.grouping_id("category", "full_date").alias("_g"))
     level = (F.when(F.col("_g") == 0, "category_date").when(F.col("_g") == 1, "category")
              .when(F.col("_g") == 2, "date").otherwise("total"))
@@ -229,10 +240,10 @@ def revenue_category_date_rollup(facts: DataFrame, products: DataFrame) -> DataF
 
 def revenue_geo_rollup(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue and buyers rolled up country > state > city, with subtotals at each level."""
-    joined = facts.select("customer_key", "net_amount").join(
+    joined = per_key(facts, ["customer_key"], "net_amount").join(
         customers.select("customer_key", "country", "state", "city"), "customer_key")
     rolled = joined.rollup("country", "state", "city").agg(
-        F.count_distinct("customer_key").alias("customers"), F.sum("net_amount").alias("net_revenue"),
+        F.count_distinct("customer_key").alias("customers"), _money("net_amount").alias("net_revenue"),
         F.grouping_id("country", "state", "city").alias("_g"))
     level = (F.when(F.col("_g") == 0, "city").when(F.col("_g") == 1, "state")
              .when(F.col("_g") == 3, "country").otherwise("total"))
