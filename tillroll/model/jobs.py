@@ -41,8 +41,9 @@ def date_key_of(d: dt.date) -> int:
     return int(d.strftime("%Y%m%d"))
 
 
-def load_raw_snapshot(lake: Lake, wh: Warehouse, d: dt.date, on_empty: str = "keep") -> list[dict]:
-    """Replace each raw table with date d's silver rows conformed to warehouse types.
+def load_raw_snapshot(lake: Lake, wh: Warehouse, d: dt.date, on_empty: str = "keep",
+                      names: tuple[str, ...] = RAW_TABLES) -> list[dict]:
+    """Replace each raw table named with date d's silver rows conformed to warehouse types.
 
     Rows that do not fit their types, exceed a text length or lack a required value are
     quarantined under ``raw_<table>``. An empty silver snapshot leaves the table unchanged
@@ -52,7 +53,7 @@ def load_raw_snapshot(lake: Lake, wh: Warehouse, d: dt.date, on_empty: str = "ke
         raise ValueError(f"on_empty must be keep, replace or fail, not {on_empty!r}")
     out = []
     bad = F.col("reject_reason").isNotNull()
-    for table in RAW_TABLES:
+    for table in names:
         conformed = wm.conform(table, lake.read_silver(table, [d]))
         lake.write_quarantine(f"raw_{table}", d, conformed.where(bad).select(
             F.lit(None).cast("long").alias("pos"), F.lit(None).cast("int").alias("line_index"),

@@ -21,15 +21,15 @@ SILVER_TABLES = ("products", "users", "carts", "cart_items")
 SPEC_OF = {"products": records.PRODUCT, "users": records.USER, "carts": records.CART}
 
 
-def land(lake: Lake, feeds: dict[str, DataFrame], d: dt.date) -> list[dict]:
-    """Land date d of every entity as its bronze partition, replacing what d held before.
+def land(lake: Lake, feeds: dict[str, DataFrame], d: dt.date, entities: tuple[str, ...] = ENTITIES) -> list[dict]:
+    """Land date d of every entity named as its bronze partition, replacing what d held before.
 
     The landing of d with the latest landed_at (ties: greatest landing_id) is written with
     pos and record text unchanged; earlier attempts are ignored. A date without a landing
     writes an empty partition. Returns one count per entity.
     """
     out = []
-    for entity in ENTITIES:
+    for entity in entities:
         rows = feeds[entity].where(F.col("ingestion_date") == F.lit(d))
         landing = rows.join(latest_landing_ids(rows), ["ingestion_date", "landing_id"], "left_semi")
         m = lake.write_bronze(entity, d, landing, F.count(F.lit(1)).alias("records"),
@@ -38,17 +38,17 @@ def land(lake: Lake, feeds: dict[str, DataFrame], d: dt.date) -> list[dict]:
     return out
 
 
-def refine_date(lake: Lake, d: dt.date, run_ts: dt.datetime | None) -> list[dict]:
-    """Refine bronze of date d into the four silver tables and the quarantine.
+def refine_date(lake: Lake, d: dt.date, run_ts: dt.datetime | None, entities: tuple[str, ...] = ENTITIES) -> list[dict]:
+    """Refine bronze of date d into the silver tables of the entities and the quarantine.
 
     Each silver partition of d is replaced, empty ones included. Returns per table the
     bronze records read (lines of accepted carts for cart_items), rows written and rejected.
     """
     out = []
-    landed = {e: lake.read_bronze(e, [d]) for e in ENTITIES}
+    landed = {e: lake.read_bronze(e, [d]) for e in entities}
     n_in = F.count(F.lit(1)).alias("rows_in")
     n_bad = F.count_if(F.col("reason").isNotNull()).alias("rejected")
-    for entity in ENTITIES:
+    for entity in entities:
         spec = SPEC_OF[entity]
         source = refine.parsed(spec, landed[entity]).persist()
         try:

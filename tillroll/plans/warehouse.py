@@ -1,9 +1,11 @@
 """Warehouse jobs: land, refine and load snapshot dates into the star schema.
 
-Each job works in a fresh workspace under the session's checkpoint folder: a dated lake and a
-warehouse seeded from the exported warehouse tables (customer and product dimensions and the
-order-line facts), which are read in place and never modified. Unless given, the snapshot
-date is the latest one landed and the run time is midnight of that date.
+Each job works in a folder that holds a dated lake, a warehouse and a run log. Given ``root``, the
+folder stays and later jobs go on from what earlier ones loaded; without it, a job uses a fresh
+folder under the session's checkpoint folder. A new warehouse starts from the exported warehouse
+tables (customer and product dimensions and the order-line facts), which are read in place and
+never modified. Unless given, the snapshot date is the latest one landed and the run time is
+midnight of that date.
 """
 
 from __future__ import annotations
@@ -25,13 +27,13 @@ from tillroll.sources.lake import Lake
 
 
 class Workspace:
-    """A dated lake, a seeded warehouse and a run log under one fresh folder."""
+    """A dated lake, a seeded warehouse and a run log under one folder, fresh unless ``root`` names it."""
 
     def __init__(self, spark: SparkSession, sf_dir: str, root: str | None = None):
         start(spark)
         self.spark = spark
         fresh = root is None
-        self.root = root or new_workspace(spark, "warehouse")
+        self.root = new_workspace(spark, "warehouse") if fresh else root.rstrip("/")
         self.feeds = {e: tables.feed(spark, sf_dir, e) for e in stages.ENTITIES}
         self.lake = Lake(spark, f"{self.root}/lake")
         self.wh = wm.open_warehouse(spark, f"{self.root}/warehouse", sf_dir, fresh)
@@ -40,14 +42,25 @@ class Workspace:
     def snapshot_date(self, date: dt.date | None) -> dt.date:
         return date or latest_date(self.feeds["carts"])
 
-    def refine(self, d: dt.date, run_ts: dt.datetime) -> None:
-        stages.land(self.lake, self.feeds, d)
-        stages.refine_date(self.lake, d, run_ts)
+    def refine(self, d: dt.date, run_ts: dt.datetime, entities: tuple[str, ...] = stages.ENTITIES) -> None:
+        stages.land(self.lake, self.feeds, d, entities)
+        stages.refine_date(self.lake, d, run_ts, entities)
 
     def upto_raw(self, d: dt.date, run_ts: dt.datetime) -> list[dict]:
         self.refine(d, run_ts)
         return jobs.load_raw_snapshot(self.lake, self.wh, d)
 
+    def upto_raw_of(self, entity: str, d: dt.date, run_ts: dt.datetime) -> None:
+        """Land, refine and load the raw table of products or users alone."""
+        self.refine(d, run_ts, (entity,))
+        jobs.load_raw_snapshot(self.lake, self.wh, d, names=(entity,))
+
+    def register(self) -> None:
+        """Declare every warehouse table as a view under its own name, with its current contents."""
+        for name in WAREHOUSE_TABLES:
+            self.wh.read(name).createOrReplaceTempView(name)
+        pipeline_runs(self.runs.events()).createOrReplaceTempView("pipeline_runs")
+
     def upto_dimensions(self, d: dt.date, run_ts: dt.datetime) -> None:
         self.upto_raw(d, run_ts)
         jobs.load_dates(self.wh, self.spark.createDataFrame([(d,)], "full_date date"))
@@ -61,17 +74,17 @@ def _params(ws: Workspace, date, run_ts):
 
 
 def load_raw_snapshot(spark: SparkSession, sf_dir: str, date: dt.date | None = None,
-                      run_ts: dt.datetime | None = None) -> DataFrame:
+                      run_ts: dt.datetime | None = None, root: str | None = None) -> DataFrame:
     """Replace the four raw tables with date D's silver snapshot conformed to warehouse types."""
-    ws = Workspace(spark, sf_dir)
+    ws = Workspace(spark, sf_dir, root)
     d, ts = _params(ws, date, run_ts)
     rows = ws.upto_raw(d, ts)
     return small_frame(spark, rows, "table_name string, rows_loaded long, rows_rejected long, replaced boolean")
 
 
-def load_dim_date(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_dim_date(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """The date dimension for every snapshot date of the feeds and every fact date."""
-    ws = Workspace(spark, sf_dir)
+    ws = Workspace(spark, sf_dir, root)
     feed_dates = [f.select(F.col("ingestion_date").alias("full_date")) for f in ws.feeds.values()]
     fact_dates = tables.facts(spark, sf_dir).select(
         date_of_key(F.col("order_date_key")).alias("full_date"))
@@ -81,29 +94,29 @@ def load_dim_date(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def load_dim_product(spark: SparkSession, sf_dir: str, date: dt.date | None = None,
-                     run_ts: dt.datetime | None = None) -> DataFrame:
+                     run_ts: dt.datetime | None = None, root: str | None = None) -> DataFrame:
     """Type 1 merge of date D's raw products into the product dimension; the whole result."""
-    ws = Workspace(spark, sf_dir)
+    ws = Workspace(spark, sf_dir, root)
     d, ts = _params(ws, date, run_ts)
-    ws.upto_raw(d, ts)
+    ws.upto_raw_of("products", d, ts)
     jobs.load_products(ws.wh, ts)
     return ws.wh.read("dim_product")
 
 
 def load_dim_customer(spark: SparkSession, sf_dir: str, date: dt.date | None = None,
-                      run_ts: dt.datetime | None = None) -> DataFrame:
+                      run_ts: dt.datetime | None = None, root: str | None = None) -> DataFrame:
     """Type 2 merge of date D's raw users into the customer dimension; the whole result."""
-    ws = Workspace(spark, sf_dir)
+    ws = Workspace(spark, sf_dir, root)
     d, ts = _params(ws, date, run_ts)
-    ws.upto_raw(d, ts)
+    ws.upto_raw_of("users", d, ts)
     jobs.load_customers(ws.wh, ts)
     return ws.wh.read("dim_customer")
 
 
 def load_fact_orders(spark: SparkSession, sf_dir: str, date: dt.date | None = None,
-                     run_ts: dt.datetime | None = None) -> DataFrame:
+                     run_ts: dt.datetime | None = None, root: str | None = None) -> DataFrame:
     """Upsert date D's cart lines into the facts after D's dimension loads; facts of D."""
-    ws = Workspace(spark, sf_dir)
+    ws = Workspace(spark, sf_dir, root)
     d, ts = _params(ws, date, run_ts)
     ws.upto_dimensions(d, ts)
     jobs.load_facts(ws.wh, d, ts)
@@ -120,12 +133,16 @@ def rejected_fact_lines(spark: SparkSession, sf_dir: str, date: dt.date | None =
 
 
 def silver_to_warehouse(spark: SparkSession, sf_dir: str, date: dt.date | None = None,
-                        run_ts: dt.datetime | None = None) -> DataFrame:
-    """Load refined date D into raw tables, dimensions and facts; counts per table."""
-    ws = Workspace(spark, sf_dir)
+                        run_ts: dt.datetime | None = None, root: str | None = None) -> DataFrame:
+    """Load refined date D into raw tables, dimensions and facts; counts per table.
+
+    The tables are then declared as views under their own names.
+    """
+    ws = Workspace(spark, sf_dir, root)
     d, ts = _params(ws, date, run_ts)
     ws.refine(d, ts)
     rows = jobs.silver_to_warehouse(ws.lake, ws.wh, d, ts)
+    ws.register()
     return small_frame(spark, rows, "table_name string, inserted long, updated long, rejected long")
 
 
@@ -134,22 +151,30 @@ _FINAL_EVENT = ("pipeline_name string, ingestion_date date, status string, extra
 
 
 def snapshot_run(spark: SparkSession, sf_dir: str, date: dt.date | None = None,
-                 run_ts: dt.datetime | None = None, pipeline_name: str = "retail_snapshot") -> DataFrame:
+                 run_ts: dt.datetime | None = None, pipeline_name: str = "retail_snapshot",
+                 root: str | None = None) -> DataFrame:
     """Land, refine and load date D under a recorded run; the run's final event."""
-    ws = Workspace(spark, sf_dir)
+    ws = Workspace(spark, sf_dir, root)
     d, ts = _params(ws, date, run_ts)
     final = jobs.snapshot_run(ws.lake, ws.wh, ws.runs, ws.feeds, d, ts, pipeline_name)
+    ws.register()
     return small_frame(spark, [final], _FINAL_EVENT)
 
 
-def backfill_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
+def warehouse_tables(spark: SparkSession, sf_dir: str, root: str) -> dict[str, DataFrame]:
+    """Current contents of every table of the warehouse under ``root``, as the reports take them."""
+    ws = Workspace(spark, sf_dir, root)
+    return {name: ws.wh.read(name) for name in WAREHOUSE_TABLES}
+
+
+def backfill_dates(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Land every date, refine them from stored bronze, then load them in calendar order,
     each with run time midnight of its date; facts per date afterwards.
 
     Landing and refining do not depend on the warehouse, so all dates go through them in
     one plan per table; the loads, whose merges depend on the previous date, run in order.
     """
-    ws = Workspace(spark, sf_dir)
+    ws = Workspace(spark, sf_dir, root)
     dates = sorted(r[0] for r in ws.feeds["carts"].select("ingestion_date").unionByName(
         ws.feeds["users"].select("ingestion_date")).unionByName(
         ws.feeds["products"].select("ingestion_date")).distinct().collect())
@@ -189,10 +214,10 @@ def restart_after_stop(spark: SparkSession, sf_dir: str, date: dt.date = dt.date
     return small_frame(spark, table_counts(ws), "table_name string, rows long")
 
 
-def delete_fact_dates(spark: SparkSession, sf_dir: str, keys: list[int] | None = None) -> DataFrame:
+def delete_fact_dates(spark: SparkSession, sf_dir: str, keys: list[int] | None = None, root: str | None = None) -> DataFrame:
     """Delete the facts of date keys K (default: the earliest loaded date), then those dates
     from the date dimension; facts per remaining date."""
-    ws = Workspace(spark, sf_dir)
+    ws = Workspace(spark, sf_dir, root)
     facts = ws.wh.read("fact_orders")
     if keys is None:
         keys = [facts.agg(F.min("order_date_key")).first()[0]]

@@ -7,14 +7,16 @@ times. A page that still fails, or a short page that is not the last, fails the
 listing is either read whole or not at all. Rows carry their 0-based position in the
 listing, so the result does not depend on how pages are spread over tasks or on retries.
 
-The fetcher is any picklable callable ``fetch(skip, limit) -> dict`` (an HTTP client in
-production, a local stand-in in tests); it is shipped to the executors with the source.
+The fetcher is any picklable callable ``fetch(skip, limit) -> dict``, such as HttpPages; it is
+shipped to the executors with the source.
 """
 
 from __future__ import annotations
 
 import json
 import time
+import urllib.parse
+import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -29,6 +31,24 @@ class PageFailed(RuntimeError):
     """A page kept failing, or came back short before the end of the listing."""
 
 
+@dataclass(frozen=True)
+class HttpPages:
+    """Pages of one listing over HTTP: a GET of ``url`` with limit and skip, answered in JSON.
+
+    An error status, a lost connection or an answer later than ``timeout`` seconds raises, which
+    makes the reader try again. ``opener`` takes (url, timeout=...) and returns a readable response.
+    """
+
+    url: str
+    timeout: float = 10.0
+    opener: Callable = urllib.request.urlopen
+
+    def __call__(self, skip: int, limit: int) -> dict:
+        query = urllib.parse.urlencode({"limit": limit, "skip": skip})
+        with self.opener(f"{self.url}?{query}", timeout=self.timeout) as response:
+            return json.load(response)
+
+
 @dataclass
 class PageRange(InputPartition):
     first_skip: int
@@ -97,3 +117,15 @@ def read_paged(spark: SparkSession, fetch: Fetcher, collection: str, **options)
     configure(spark)
     spark.dataSource.register(paged_source(fetch, collection, **options))
     return spark.read.format("paged_records").load()
+
+
+def read_entity(spark: SparkSession, base_url: str, entity: str, timeout: float = 10.0,
+                opener: Callable = urllib.request.urlopen, **options) -> DataFrame:
+    """Read all products, users or carts of a store API whose listings are at ``base_url``/<entity>.
+
+    Failed requests wait 1, 2, 4 ... up to 10 seconds before the next attempt.
+    """
+    if entity not in ("products", "users", "carts"):
+        raise ValueError(f"unknown entity: {entity}")
+    pages = HttpPages(f"{base_url.rstrip('/')}/{entity}", timeout, opener)
+    return read_paged(spark, pages, entity, **{"backoff": 1.0, **options})
