@@ -3,9 +3,9 @@
 Strings of a fixed length are compared by names (64-bit hashes) of many neighbours at once. Each
 string has an anchor, the place in it where a short part has the smallest hash, so equal strings have
 their anchors at the same distance. Neighbours with one anchor form a run. An anchor found once
-settles its run: nothing in it repeats. Runs with equal anchors and equal texts repeat whole. Only runs
-with equal anchors and different texts are cut into pieces, and compared again in the same way,
-down to single strings. The texts are stored once, in buckets, so that these findings move and the
+settles its run: nothing in it repeats. Runs with equal texts repeat whole. Where runs with equal anchors
+have different texts, one run of each text is cut into pieces, and these are compared again in the
+same way, down to single strings. The texts are stored once, in buckets, so that these findings move and the
 texts do not.
 """
 
@@ -91,7 +91,7 @@ def _named(block: pa.RecordBatch, length: int, width: int) -> tuple[np.ndarray,
 
 
 def _repeated(texts: DataFrame, length: int, width: int) -> DataFrame:
-    """Groups whose key stands elsewhere too; ``mixed`` where the texts of such groups differ."""
+    """Groups whose key stands elsewhere too. Where the texts of such groups differ, ``name`` tells them apart."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -105,15 +105,16 @@ def _repeated(texts: DataFrame, length: int, width: int) -> DataFrame:
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            keys, _, text, groups = _named(block, length, width)
+            keys, names, text, groups = _named(block, length, width)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys), block.column("row").take(pa.array(text)), *(pa.array(x.astype(np.int32)) for x in groups)],
-                ["key", "row", *Groups._fields])
+                [pa.array(keys), pa.array(names), block.column("row").take(pa.array(text)), *(pa.array(x.astype(np.int32)) for x in groups)],
+                ["key", "name", "row", *Groups._fields])
 
     known = (texts.drop("row", "part").mapInArrow(count, "key long, low long, high long, times long").groupBy("key")
              .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("times").alias("times"))
              .where("times > 1").select("key", (F.col("low") != F.col("high")).alias("mixed")))
-    return texts.drop("part").mapInArrow(place, f"key long, row long, {PLACE}").join(known, "key").drop("key")
+    return (texts.drop("part").mapInArrow(place, f"key long, name long, row long, {PLACE}").join(known, "key")
+            .select(F.when(F.col("mixed"), F.col("name")).alias("name"), "row", *Groups._fields))
 
 
 def _in_buckets(texts: DataFrame) -> DataFrame:
@@ -148,8 +149,11 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     settled, unsettled = [], texts.select("part", "row", "text")
     for width in (0, *PIECES):
         found = stored(_repeated(unsettled, length, width), "repeats")
-        settled.append(found.where("not mixed"))
-        unsettled = _with_groups(texts.select("part", "row", "text"), found.where("mixed"), "open", "inner")
+        differing = found.where("name is not null")
+        by_name = differing.groupBy("name").agg(F.count("*").alias("times"), F.min(F.struct("row", *Groups._fields)).alias("one"))
+        settled += [found.where("name is null").drop("name"),
+                    differing.join(by_name.where("times > 1").select("name"), "name", "left_semi").drop("name")]
+        unsettled = _with_groups(texts.select("part", "row", "text"), by_name.select("one.*"), "open", "inner")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
