@@ -110,9 +110,10 @@ def _repeated(texts: DataFrame, length: int, width: int) -> DataFrame:
                 [pa.array(keys), pa.array(names), block.column("row").take(pa.array(text)), *(pa.array(x.astype(np.int32)) for x in groups)],
                 ["key", "name", "row", *Groups._fields])
 
-    known = (texts.drop("row", "part").mapInArrow(count, "key long, low long, high long, times long").groupBy("key")
-             .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("times").alias("times"))
-             .where("times > 1").select("key", (F.col("low") != F.col("high")).alias("mixed")))
+    # Stored, so that adaptive execution can split a key with many rows in the join.
+    known = stored(texts.drop("row", "part").mapInArrow(count, "key long, low long, high long, times long").groupBy("key")
+                   .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("times").alias("times"))
+                   .where("times > 1").select("key", (F.col("low") != F.col("high")).alias("mixed")), "keys")
     return (texts.drop("part").mapInArrow(place, f"key long, name long, row long, {PLACE}").join(known, "key")
             .select(F.when(F.col("mixed"), F.col("name")).alias("name"), "row", *Groups._fields))
 
@@ -150,7 +151,8 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     for width in (0, *PIECES):
         found = stored(_repeated(unsettled, length, width), "repeats")
         differing = found.where("name is not null")
-        by_name = differing.groupBy("name").agg(F.count("*").alias("times"), F.min(F.struct("row", *Groups._fields)).alias("one"))
+        by_name = stored(differing.groupBy("name").agg(
+            F.count("*").alias("times"), F.min(F.struct("row", *Groups._fields)).alias("one")), "names")
         settled += [found.where("name is null").drop("name"),
                     differing.join(by_name.where("times > 1").select("name"), "name", "left_semi").drop("name")]
         unsettled = _with_groups(texts.select("part", "row", "text"), by_name.select("one.*"), "open", "inner")
