@@ -45,13 +45,13 @@ def source_targets(sized: DataFrame, source: str, size: str, weights: Sequence[i
     words = Fraction(total_share) * (sources.agg(F.sum("source_size")).first()[0] or 0)
     level, full = 0.0, None
     while True:
-        capped = F.col("weight") * level > top if full else F.lit(False)
+        capped = F.col("weight") * level > top if full is not None else F.lit(False)
         full_words, open_weight, found = sources.agg(
             F.sum(F.when(capped, top).otherwise(0)), F.sum(F.when(capped, 0).otherwise(F.col("weight"))),
             F.sum(capped.cast("int"))).first()
         if not open_weight or found == full:
             break
-        level, full = float((words - full_words) / open_weight), found or -1
+        level, full = float((words - full_words) / open_weight), found
     return sources.select("source", "rank", "documents", "source_size",
                           F.least(F.col("weight") * level, top.cast("double")).alias("target"))
 
