@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tillroll.llm import bpe, mixing, secrets, simhash, toxicity
 from tillroll.llm.queries import vocabulary_file
@@ -26,14 +25,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, with the smallest id, of every group whose fingerprints are within three bits.
 
-    Of rows that repeat an id one stays; documents without an id are only compared for equal texts.
+    Rows are judged each on its own text: those that share an id or have none are told apart by a
+    stored row number. Rows without an id give way to others of their group.
     """
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=3)
-    others = groups.where("id != component").select(F.col("id").alias("doc_id")).distinct()
-    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(0)
-    same = Window.partitionBy("doc_id", unnamed).orderBy("text")
-    return (docs.join(others, "doc_id", "left_anti").withColumn("_copy", F.row_number().over(same))
-            .where("_copy = 1").select(docs.columns))
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = simhash.near_duplicates(rows.select(place.alias("place"), "text"), id_col="place", shingle=3, max_bits=3)
+    return rows.join(groups.select("component._row").distinct(), "_row", "left_semi").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
