@@ -1,16 +1,15 @@
-"""Probability of texts under a word model that mixes hashed-context bit predictors.
-
-A word is spelt bit by bit. Predictors for several contexts (the last one, two and three bytes
-and the whole beginning of the word) each give a chance for the next bit from counts over the
-training words; a logistic mixer combines them with weights chosen by how much was seen of the
-contexts, and a last adaptive table corrects the outcome where it is systematically off. The
-mixer and the table learn online, one small batch of words after the other, each word judged
-by the counts without itself. Words the training never held still get a fair probability.
-
-A word's chance is its share among the training words, less the part that stays open for new
-words, which their spelling divides among them. A text's probability is the product over its
-words and one end. So the costly part runs once
-for each distinct word of the corpus; texts only add up the results. The most frequent words,
+"""Probability of texts under a model of their bytes that mixes hashed-context bit predictors.
+
+Every text is read bit by bit, in its order. Predictors for several contexts (the last bytes, and
+all since the word before began) each give a chance for the next bit from counts over the training
+texts; contexts reach across words. A logistic mixer combines them with weights chosen by how sure
+the two longest contexts are, and a last table corrects the outcome where it is systematically off.
+
+Training takes two passes over all training texts. The first counts bits by context. The second
+fits a mixer in each partition, every bit judged by the counts without itself, and averages the
+mixers by the bits they saw. The table of counts grows with the number of distinct words.
+
+Smoothed word counts give a second, simpler probability to compare with. The most frequent words,
 a bounded number, are looked up in every task, and the others by a join.
 """
 
@@ -24,204 +23,228 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.texts import blocks, mixed, prefix_sums, prepare, span_hashes, split_words, word_hashes
+from tillroll.llm.texts import WHITE, blocks, mixed, prefix_sums, prepare, span_hashes, split_words, text_bytes, word_hashes
 from tillroll.session import stored
 
-SLOT_BITS = 21
-ORDERS = (1, 2, 3, 1 << 20)  # bytes of context within the word, the last one all of them
+LEAST_SLOT_BITS = 18
+ORDERS = (1, 2, 3, 5)  # bytes of context; one more predictor sees all since the word before began
+PREDICTORS = len(ORDERS) + 1
 HEAD_WORDS = 1 << 18
-LEARNT_WORDS = 200_000
-GATES, STEPS = 64, 33
-END = b"\n"
+GATES, STEPS = 64, 129
+CELLS = 256 * STEPS
 END_HASH = -1
-WORD_ROWS = 50_000
+END_BYTE = 255  # ends a text; no UTF-8 text holds it
+CHUNK = 1 << 15
+PARTS = 64
+# A random number for each beginning of a byte, so that its bits have slots of their own.
+NODE_CODES = np.random.default_rng(21).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 class Mixer(NamedTuple):
-    """Counts of the predictors (slot, next bit), mixing weights by gate, and the correction by node and step.
-
-    A mixer that travels to tasks holds its counts packed into one byte each.
-    """
+    """Counts by slot (zeros and ones, a packed byte each), weights by gate, and the bits that a zero and a one take by node and step."""
 
     counts: np.ndarray
     weights: np.ndarray
-    correction: np.ndarray
+    costs: np.ndarray
 
 
-# Counts for each packed value: exact for small ones, within four percent for large ones.
+# Counts for each packed value: exact for none and one, within four percent for others.
 UNPACKED = (2.0 ** (np.arange(256) / 9) - 1).astype(np.float32)
 
 
 def packed(counts: np.ndarray) -> np.ndarray:
     """Counts as one byte each, on a logarithmic scale."""
-    return np.minimum(np.rint(np.log2(counts + 1) * 9), 255).astype(np.uint8)
-
-
-def _bits(words: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each of the eight bit places of every byte: word number, slots (one row per predictor), node, bit.
-
-    Every word ends in a blank, so that the chances of all words add up to one.
-    """
-    words = words.cast(pa.large_binary())
-    ends = np.frombuffer(words.buffers()[1], np.int64)[words.offset:words.offset + len(words) + 1]
-    raw = np.frombuffer(words.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
-    of = np.repeat(np.arange(len(words)), np.diff(ends))
-    data = np.full(len(raw) + len(words), 32, np.uint8)
-    data[np.arange(len(raw)) + of] = raw
-    start = ends[:-1] - ends[0] + np.arange(len(words))
-    word = np.repeat(np.arange(len(words)), np.diff(ends) + 1)
-    at, sums = np.arange(len(data)), prefix_sums(data)
-    contexts = np.stack([span_hashes(sums, np.maximum(start[word], at - order), at) + np.uint64(k) for k, order in enumerate(ORDERS)])
+    return np.minimum(np.rint(np.log2(counts + np.float32(1)) * 9), 255).astype(np.uint8)
+
+
+def evidence(without: int | None = None) -> np.ndarray:
+    """Log odds of a one for each pair of packed counts; ``without`` leaves out one occurrence of that bit."""
+    zero, one = UNPACKED[np.arange(1 << 16) & 255], UNPACKED[np.arange(1 << 16) >> 8]
+    if without is not None:
+        zero, one = np.maximum(zero - (without == 0), 0), np.maximum(one - (without == 1), 0)
+    return np.log((one + 0.05) / (zero + 0.05)).astype(np.float32)
+
+
+def _contexts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Chunks of the running bytes of texts: text number, byte, and a hash of each context before it."""
+    raw, edges = text_bytes(texts)
+    data = np.insert(raw, edges[1:], END_BYTE)
+    begins = edges[:-1] + np.arange(len(texts))
+    of = np.repeat(np.arange(len(texts)), np.diff(edges) + 1)
+    white = WHITE[data]
+    opens = ~white
+    opens[1:] &= white[:-1]
+    opens[begins] = True
+    starts = np.flatnonzero(opens)
+    word = np.cumsum(opens) - 1
+    sums = prefix_sums(data)
+    for a in range(0, len(data), CHUNK):
+        at = np.arange(a, min(a + CHUNK, len(data)))
+        first = begins[of[at]]
+        since = [*(at - order for order in ORDERS), starts[np.maximum(word[at] - 1, 0)]]
+        yield of[at], data[at], np.stack([mixed(span_hashes(sums, np.maximum(s, first), at) + np.uint64(k)) for k, s in enumerate(since)])
+
+
+def _bits(data: np.ndarray, contexts: np.ndarray, slot_bits: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each of the eight bit places of every byte: slots (one row per predictor), node, bit."""
+    wide = data.astype(np.int64)
     for place in range(8):
-        node = (1 << place) + (data.astype(np.int64) >> (8 - place))
-        slots = mixed(contexts + (node.astype(np.uint64) << np.uint64(8))) >> np.uint64(64 - SLOT_BITS)
-        yield word, slots.astype(np.int64), node, (data >> (7 - place) & 1).astype(np.int64)
+        node = (1 << place) + (wide >> (8 - place))
+        slots = (contexts + NODE_CODES[node]) >> np.uint64(64 - slot_bits)
+        yield slots.view(np.int64), node, wide >> (7 - place) & 1
 
 
-def _seen(counts: np.ndarray, slots: np.ndarray, bit: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Inputs of the mixer and its gate; with ``bit`` given, without one occurrence of that bit."""
-    zero, one = counts[2 * slots], counts[2 * slots + 1]
-    if bit is not None:
-        zero, one = np.maximum(zero - (1 - bit), 0), np.maximum(one - bit, 0)
-    level = np.minimum(np.log2(zero[2:] + one[2:] + 1), 7).astype(np.int64)
-    return np.log((one + 0.05) / (zero + 0.05)), level[0] * 8 + level[1]
-
-
-def _chance(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -20, 20)))
+def _gate(x: np.ndarray) -> np.ndarray:
+    """Which weights count, by how sure the two longest contexts are."""
+    sure = np.minimum(np.abs(x[-2:]), 7).astype(np.int64)
+    return sure[0] * 8 + sure[1]
 
 
 def _step(x: np.ndarray) -> np.ndarray:
-    return np.rint((np.clip(x, -8, 8) + 8) * (STEPS - 1) / 16).astype(np.int64)
-
-
-def learn(counts: np.ndarray, words: pa.Array, weight: np.ndarray, batch: int = 500) -> Mixer:
-    """Fit weights and correction online over a sample of words, each with the weight it stands for."""
-    weights = np.full((GATES, len(ORDERS)), 0.3)
-    past = np.full_like(weights, 1e-3)
-    start = _chance(np.linspace(-8, 8, STEPS))
-    ones, total = np.tile(start * 8, (256, 1)), np.full((256, STEPS), 8.0)
-    for a in range(0, len(words), batch):
-        for word, slots, node, bit in _bits(words[a:a + batch]):
-            inputs, gate = _seen(counts, slots, bit)
-            x = (weights[gate].T * inputs).sum(0)
-            much = weight[a:a + batch][word]
-            error = (bit - _chance(x)) * much
-            slope = np.stack([np.bincount(gate, error * i, GATES) for i in inputs], axis=1) / much.sum()
-            past += slope * slope
-            weights += 0.02 * slope / np.sqrt(past)
-            np.add.at(ones, (node, _step(x)), much * bit)
-            np.add.at(total, (node, _step(x)), much)
-    return Mixer(counts, weights.astype(np.float32), (ones / total).astype(np.float32))
-
-
-def word_scores(mixer: Mixer, words: pa.Array) -> np.ndarray:
-    """log10 probability of every word under the mixer."""
-    out = np.zeros(len(words))
-    for word, slots, node, bit in _bits(words):
-        inputs, gate = _seen(mixer.counts, slots)
-        x = (mixer.weights[gate].T * inputs).sum(0)
-        p = np.clip((_chance(x) + mixer.correction[node, _step(x)]) / 2, 1e-6, 1 - 1e-6)
-        out += np.bincount(word, np.log10(np.where(bit == 1, p, 1 - p)), len(words))
+    """Log odds from -8 to 8 as one of STEPS steps."""
+    return (np.clip(x, -8, 8) * np.float32((STEPS - 1) / 16) + np.float32(STEPS / 2)).astype(np.int64)
+
+
+# Chance of a one at each step.
+CHANCES = (1 / (1 + np.exp(-np.linspace(-8, 8, STEPS)))).astype(np.float32)
+
+
+def _mix(weights: np.ndarray, gate: np.ndarray, x: np.ndarray) -> np.ndarray:
+    return sum(np.take(w, gate) * i for w, i in zip(weights, x))
+
+
+class Learner:
+    """Weights and correction fitted online over texts, and the bits seen at each gate."""
+
+    def __init__(self) -> None:
+        self.weights = np.full((PREDICTORS, GATES), 0.3, np.float32)
+        self.past = np.full((PREDICTORS, GATES), 1e-3)
+        self.seen = np.zeros(GATES)
+        self.cells = np.zeros(2 * CELLS)
+
+    def learn(self, counts: np.ndarray, known: np.ndarray, texts: pa.Array) -> None:
+        """Go on with some texts. known: evidence without a zero, then without a one."""
+        slot_bits = len(counts).bit_length() - 1
+        for _, data, contexts in _contexts(texts):
+            for slots, node, bit in _bits(data, contexts, slot_bits):
+                x = known[counts[slots] + (bit << 16)]
+                gate = _gate(x)
+                step = _step(_mix(self.weights, gate, x))
+                error = bit.astype(np.float32) - CHANCES[step]
+                slope = np.stack([np.bincount(gate, error * i, GATES) for i in x]) / len(bit)
+                self.past += slope * slope
+                self.weights += (0.02 * slope / np.sqrt(self.past)).astype(np.float32)
+                self.seen += np.bincount(gate, minlength=GATES)
+                self.cells += np.bincount((node * STEPS + step) * 2 + bit, minlength=2 * CELLS)
+
+    def sums(self) -> np.ndarray:
+        """What is added up over partitions: weights times bits seen, bits seen, zeros and ones by node and step."""
+        return np.concatenate([(self.weights * self.seen).ravel(), self.seen, self.cells])
+
+
+def merged(counts: np.ndarray, sums: np.ndarray) -> Mixer:
+    """The mixer that the added sums of all learners give."""
+    weighted, seen, cells = np.split(sums, np.cumsum([PREDICTORS * GATES, GATES]))
+    weights = np.where(seen > 0, weighted.reshape(PREDICTORS, GATES) / np.maximum(seen, 1), 0.3)
+    start = np.tile(CHANCES, 256)
+    found = (cells[1::2] + 8 * start) / (cells[::2] + cells[1::2] + 8)
+    p = (start + found) / 2
+    return Mixer(counts, weights.astype(np.float32), -np.log2(np.stack([1 - p, p], axis=1)).ravel().astype(np.float32))
+
+
+def text_bits(mixer: Mixer, known: np.ndarray, texts: pa.Array) -> np.ndarray:
+    """Bits that each text and its end take under the mixer."""
+    out = np.zeros(len(texts))
+    slot_bits = len(mixer.counts).bit_length() - 1
+    for text, data, contexts in _contexts(texts):
+        cost = np.zeros(len(data))
+        for slots, node, bit in _bits(data, contexts, slot_bits):
+            x = known[mixer.counts[slots]]
+            step = _step(_mix(mixer.weights, _gate(x), x))
+            cost += mixer.costs[(node * STEPS + step) * 2 + bit]
+        out += np.bincount(text, cost, len(texts))
     return out
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Join small batches into tables of about WORD_ROWS rows."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(b.num_rows for b in held) >= WORD_ROWS:
-            yield pa.Table.from_batches(held).combine_chunks()
-            held = []
-    if held:
-        yield pa.Table.from_batches(held).combine_chunks()
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct words of a block with their occurrences in training texts."""
     for block in blocks(batches):
         words = split_words(block.column("text"))
         learnt = block.column("learnt").to_numpy(zero_copy_only=False).astype(np.float64)
-        hashes, first, which = np.unique(word_hashes(words).view(np.int64), return_index=True, return_inverse=True)
+        hashes, which = np.unique(word_hashes(words).view(np.int64), return_inverse=True)
         count = np.bincount(which, learnt[words.text], len(hashes)).astype(np.int64)
-        # alternating words and gaps as one column, from which the first occurrences are taken
-        edges = np.append(np.stack([words.starts, words.ends], axis=1).ravel(), len(words.data)).astype(np.int64)
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(words.data)])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(hashes, END_HASH)), pa.array([*pieces.take(pa.array(first * 2)).to_pylist(), END], pa.binary()),
-             pa.array(np.append(count, int(learnt.sum())))], ["hash", "word", "count"])
+            [pa.array(np.append(hashes, END_HASH)), pa.array(np.append(count, int(learnt.sum())))], ["hash", "count"])
 
 
 def vocabulary(docs: DataFrame) -> DataFrame:
-    """Return (hash, word, count) for every distinct word of ``docs`` (text, learnt) and the end of a text.
+    """Return (hash, count) for every distinct word of ``docs`` (text, learnt) and the end of a text.
 
     count covers the texts where learnt is true.
     """
-    return docs.mapInArrow(_count_words, "hash long, word binary, count long").groupBy("hash").agg(
-        F.first("word").alias("word"), F.sum("count").alias("count"))
+    return docs.mapInArrow(_count_words, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
 
 
-def train(words: DataFrame, tokens: int) -> Mixer:
-    """Count all contexts over the vocabulary, then fit the mixer on a bounded sample of it."""
-    parts = 64
-    share = (2 << SLOT_BITS) // parts
+def train(texts: DataFrame, distinct: int) -> Mixer:
+    """Count all contexts of ``texts`` (text), then fit a mixer on all of them.
+
+    The table has a slot for each of the ``distinct`` words at least.
+    """
+    slot_bits = max(LEAST_SLOT_BITS, int(distinct).bit_length())
+    share = (2 << slot_bits) // PARTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 << SLOT_BITS, np.float32)
-        for table in _gathered(batches):
-            times = table.column("count").to_numpy().astype(np.float32)
-            for word, slots, _, bit in _bits(table.column("word").combine_chunks()):
-                for row in slots:
-                    np.add.at(counts, 2 * row + bit, times[word])
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts, dtype=np.int32)), pa.array(
-            [c.tobytes() for c in counts.reshape(parts, share)], pa.binary())], ["part", "counts"])
-
-    def add(table: pa.Table) -> pa.Table:
-        total = np.sum([np.frombuffer(c.as_py(), np.float32) for c in table.column("counts")], axis=0, dtype=np.float32)
-        return pa.table([table.column("part")[:1], pa.array([total.tobytes()], pa.binary())], names=["part", "counts"])
-
-    learnt = words.where("count > 0")
-    added = learnt.mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, counts binary")
-    counts = np.zeros((parts, share), np.float32)
-    for row in added.toLocalIterator():  # a table of fixed size, whatever the corpus
-        counts[row["part"]] = np.frombuffer(row["counts"], np.float32)
-    levels = packed(counts.ravel())
-    seen = UNPACKED[levels]
-    weight = F.col("count") * (LEARNT_WORDS / max(tokens, 1))
-    drawn = F.pmod(F.xxhash64("hash"), F.lit(1 << 30)) / float(1 << 30) < weight
-    sample = learnt.where(drawn).select("word", F.greatest(weight, F.lit(1.0)).alias("weight"), F.xxhash64("hash", F.lit(1)).alias("o")).toArrow()
-    sample = sample.sort_by("o").combine_chunks()
-    chosen = sample.column("word").combine_chunks() if sample.num_rows else pa.array([], pa.binary())
-    return learn(seen, chosen, sample.column("weight").to_numpy())._replace(counts=levels)
+        counts = np.zeros(2 << slot_bits, np.uint32)
+        for block in blocks(batches):
+            for _, data, contexts in _contexts(block.column("text")):
+                for slots, _, bit in _bits(data, contexts, slot_bits):
+                    np.add.at(counts, (2 * slots + bit).ravel(), np.uint32(1))
+        for part, own in enumerate(counts.reshape(PARTS, share)):
+            if own.any():  # bytes of equal rank stand together, as most of the high ones are zero
+                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array(
+                    [own.view(np.uint8).reshape(-1, 4).T.tobytes()], pa.binary())], ["part", "counts"])
+
+    def add(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, part = np.zeros(share, np.float32), None
+        for table in tables:
+            part = table.column("part")[:1]
+            for own in table.column("counts"):
+                total += np.ascontiguousarray(np.frombuffer(own.as_py(), np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+        yield pa.RecordBatch.from_arrays([part, pa.array([packed(total).tobytes()], pa.binary())], ["part", "counts"])
+
+    added = texts.mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, counts binary")
+    levels = np.zeros((PARTS, share), np.uint8)
+    for row in added.toLocalIterator():
+        levels[row["part"]] = np.frombuffer(row["counts"], np.uint8)
+    counts = levels.ravel().view("<u2")
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learner, known = Learner(), np.concatenate([evidence(0), evidence(1)])
+        for block in blocks(batches):
+            learner.learn(shared.value, known, block.column("text"))
+        yield pa.RecordBatch.from_arrays([pa.array([learner.sums().tobytes()], pa.binary())], ["sums"])
+
+    sums = np.zeros((PREDICTORS + 1) * GATES + 2 * CELLS)
+    for row in texts.mapInArrow(fit, "sums binary").toLocalIterator():
+        sums += np.frombuffer(row["sums"])
+    return merged(counts, sums)
 
 
 def score(docs: DataFrame, learnt: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Return one row per document: id, learnt, n_tokens, n_known, train_tokens, base_score and score.
+    """Return one row per document: id, learnt, n_tokens, n_known, train_tokens, base_score, score, n_bytes, bits and bits_per_byte.
 
-    Documents where ``learnt`` holds train the model; all are scored. Tokens are the words with
-    A-Z in lower case and one end. base_score is the log10 probability from smoothed word counts,
-    score that of the mixing model. A NULL or empty text is an end alone.
+    Documents where ``learnt`` holds train the model; all are scored. bits is what the text and its
+    end take under the mixing model, score the same as log10 probability, and bits_per_byte is
+    NULL for a text without bytes. base_score is the log10 probability from smoothed counts of
+    tokens: the words with A-Z in lower case and one end. A NULL or empty text is an end alone.
     """
     prepare(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(learnt, F.lit(False)).alias("learnt"), F.col(text_col).alias("text"))
-    counted = stored(vocabulary(rows.select("text", "learnt")), "vocabulary")
-    tokens, distinct, once = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.when(F.col("count") > 0, 1)),
-                                         F.count(F.when(F.col("count") == 1, 1))).first()
-    new = (once + 0.5) / (tokens + 1)  # share of words in a further text that are new to the corpus
-    mixer = train(counted, tokens)
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ready = mixer._replace(counts=UNPACKED[mixer.counts])
-        for table in _gathered(batches):
-            spelling = word_scores(ready, table.column("word").combine_chunks()) * np.log(10) + np.log(new)
-            share = table.column("count").to_numpy() / max(tokens, 1) * (1 - new)
-            with np.errstate(divide="ignore"):  # a word without training has no share
-                found = np.logaddexp(spelling, np.log(share)) / np.log(10)
-            yield from pa.table([table.column("hash"), table.column("count"), pa.array(found)],
-                                names=["hash", "count", "spelt"]).to_batches()
-
-    words = stored(counted.mapInArrow(spell, "hash long, count long, spelt double"), "words")
+    words = stored(vocabulary(rows.select("text", "learnt")), "vocabulary")
+    tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.when(F.col("count") > 0, 1))).first()
+    mixer = train(rows.where("learnt").select("text"), distinct)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(mixer))
     sizes = words.groupBy("count").agg(F.count("*").alias("n")).orderBy(F.desc("count"))
     least, held = (1 << 62), 0
     for row in sizes.toLocalIterator():
@@ -230,10 +253,11 @@ def score(docs: DataFrame, learnt: Column, id_col: str = "doc_id", text_col: str
             break
         least = row["count"]
     head = words.where(F.col("count") >= least).toArrow().sort_by("hash")
-    known, times, spelt = (head.column(c).to_numpy() for c in ("hash", "count", "spelt"))
+    known, times = (head.column(c).to_numpy() for c in ("hash", "count"))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = np.stack([np.log10(times + 0.5), spelt, times > 0])
+        values = np.stack([np.log10(times + 0.5), times > 0])
+        plain = evidence()
         for block in blocks(batches):
             found = split_words(block.column("text"))
             n = block.num_rows
@@ -248,17 +272,19 @@ def score(docs: DataFrame, learnt: Column, id_col: str = "doc_id", text_col: str
             ends = np.append(0, np.cumsum(np.bincount(text[~here], minlength=n))).astype(np.int32)
             rest = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[~here][order]))
             yield pa.RecordBatch.from_arrays(
-                [block.column("id"), block.column("learnt"), pa.array(np.bincount(text, minlength=n)), *map(pa.array, sums), rest],
-                ["id", "learnt", "n_tokens", "base", "spelt", "known", "rest"])
+                [block.column("id"), block.column("learnt"), pa.array(np.bincount(text, minlength=n)), *map(pa.array, sums),
+                 pa.array(np.diff(text_bytes(block.column("text"))[1])), pa.array(text_bits(Mixer(*shared.value), plain, block.column("text"))), rest],
+                ["id", "learnt", "n_tokens", "base", "known", "n_bytes", "bits", "rest"])
 
     shape = rows.select("id", "learnt", *[F.lit(0).cast(t).alias(c) for c, t in (
-        ("n_tokens", "long"), ("base", "double"), ("spelt", "double"), ("known", "double"))], F.array(F.lit(0).cast("long")).alias("rest"))
+        ("n_tokens", "long"), ("base", "double"), ("known", "double"), ("n_bytes", "long"), ("bits", "double"))], F.array(F.lit(0).cast("long")).alias("rest"))
     texts = stored(rows.mapInArrow(add_up, shape.schema).withColumn("row", F.monotonically_increasing_id()), "texts")
     others = (texts.select("row", F.explode("rest").alias("hash")).join(words.where(F.col("count") < least), "hash")
-              .groupBy("row").agg(F.sum(F.log10(F.col("count") + 0.5)).alias("more_base"), F.sum("spelt").alias("more_spelt"),
+              .groupBy("row").agg(F.sum(F.log10(F.col("count") + 0.5)).alias("more_base"),
                                   F.count(F.when(F.col("count") > 0, 1)).alias("more_known")))
     more = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
     return texts.drop("rest").join(others, "row", "left").select(
         "id", "learnt", "n_tokens", more("known", "more_known").cast("long").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
         (more("base", "more_base") - F.col("n_tokens") * F.log10(F.lit(tokens + 0.5 * (distinct + 1)))).alias("base_score"),
-        more("spelt", "more_spelt").alias("score"))
+        (F.col("bits") * -float(np.log10(2))).alias("score"), "n_bytes", "bits",
+        F.when(F.col("n_bytes") > 0, F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"))

@@ -80,10 +80,10 @@ def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """log10 probability of every document under models learnt from the documents outside part 1."""
+    """log10 probability and bits per byte of every document under models learnt from the documents outside part 1."""
     found = mixture.score(read_table(spark, sf_dir, "documents"), fold() != 1)
     return found.select(F.col("id").alias("doc_id"), (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known",
-                        "train_tokens", "base_score", "score")
+                        "train_tokens", "base_score", "score", "n_bytes", "bits", "bits_per_byte")
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
