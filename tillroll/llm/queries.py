@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, licenses, mixing, mixture, neighbours, passages, quality, secrets, simhash, toxicity
+from tillroll.llm import bpe, licenses, lines, mixing, mixture, neighbours, passages, quality, secrets, simhash, toxicity
 from tillroll.sources.tables import read_table
 
 
@@ -90,3 +90,10 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document lies in passages of 200 bytes that occur elsewhere, and a digest of the rest."""
     left = passages.drop_repeats(read_table(spark, sf_dir, "documents"), length=200)
     return left.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many lines every document loses because three or more documents hold them, and a digest of the rest."""
+    docs = read_table(spark, sf_dir, "documents")
+    left = lines.clean(lines.index_lines(docs, least=3, shortest=20), docs)
+    return left.select(F.col("id").alias("doc_id"), "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
