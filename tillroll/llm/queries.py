@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, licenses, lines, mixing, mixture, neighbours, passages, quality, secrets, simhash, toxicity
+from tillroll.llm import bpe, licenses, lines, mixing, mixture, neighbours, passages, quality, ranking, secrets, simhash, toxicity
 from tillroll.sources.tables import read_table
 
 
@@ -97,3 +97,10 @@ def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     left = lines.clean(lines.index_lines(docs, least=3, shortest=20), docs)
     return left.select(F.col("id").alias("doc_id"), "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that score highest for the text of every benchmark item."""
+    index = ranking.index_documents(read_table(spark, sf_dir, "documents"))
+    found = ranking.search(index, read_table(spark, sf_dir, "benchmark"), k=20)
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
