@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, licenses, lines, mixing, mixture, neighbours, passages, quality, ranking, secrets, simhash, toxicity
+from tillroll.llm import alignment, bpe, licenses, lines, mixing, mixture, neighbours, passages, quality, ranking, secrets, simhash, toxicity
 from tillroll.sources.tables import read_table
 
 
@@ -16,9 +16,9 @@ def fold(doc_id: str = "doc_id", parts: int = 5) -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % parts
 
 
-def vocabulary_file() -> str:
-    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def vocabulary_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary, by default the byte-level BPE one, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -104,3 +104,10 @@ def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     index = ranking.index_documents(read_table(spark, sf_dir, "documents"))
     found = ranking.search(index, read_table(spark, sf_dir, "benchmark"), k=20)
     return found.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, with a digest of the groups they form."""
+    found = alignment.align(read_table(spark, sf_dir, "documents"), vocabulary_file(), vocabulary_file("piece_bpe_32k.model"))
+    return found.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.coalesce(F.sha2("groups", 256), F.lit("")).alias("groups_sha256"))
