@@ -50,12 +50,13 @@ class Tokenizers:
         if any("▁" in p.lstrip("▁") for p in pieces):
             raise ValueError("the second vocabulary has pieces that go on after a word")
         self.bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.blank = [self.second.piece_to_id("▁")]
         self.second_sizes = np.array([len(b) for b in self.bytes])
 
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
         """Tokens of texts that begin with a blank, and whether the second tokenizer's pieces give the text back."""
         a = [self.first.encode_ordinary(t) for t in texts]
-        b = self.second.encode([t[1:] for t in texts], num_threads=1)
+        b = [ids or self.blank for ids in self.second.encode([t[1:] for t in texts], num_threads=1)]  # a blank alone is not encoded
         joined = [b"".join(map(self.bytes.__getitem__, ids)) for ids in b]
         return a, b, np.array([j == t.encode() for j, t in zip(joined, texts)], bool)
 

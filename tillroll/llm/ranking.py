@@ -246,7 +246,7 @@ def _answers(index: DataFrame, queries: Queries, k: int) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 shard = _prepared({c: batch.column(c)[i].as_py() for c in ("size", *_SCORED)})
-                query, found, scores = [], [], []
+                query, found, scores = ([np.zeros(0, np.int64)] for _ in range(3))
                 for q, (terms, pairs) in enumerate(zip(asked.query_terms, asked.query_pairs)):
                     docs, reached = best(shard, terms, pairs, ends, k, least[q])
                     if len(docs) == k:
