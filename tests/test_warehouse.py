@@ -3,13 +3,14 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tillroll.model import jobs
 from tillroll.plans import warehouse as plans
 from tillroll.plans.warehouse import Workspace
 from tillroll.session import new_workspace
-from tillroll.sources.warehouse import TableDef, Warehouse
+from tillroll.sources.stored_tables import RepeatedKey, TableDef, Warehouse
 
 D = dt.date(2025, 8, 4)
 D_OTHER = dt.date(2025, 7, 7)
@@ -82,7 +83,7 @@ def test_delete_dates_is_idempotent(spark, sf001):
     once = sorted(tuple(r) for r in plans.delete_fact_dates(spark, sf001, [20240108, 20991231]).collect())
     ws = Workspace(spark, sf001)
     for _ in range(2):
-        ws.wh.drop_partitions("fact_orders", [20240108, 20991231])
+        ws.wh.empty_partitions("fact_orders", [20240108, 20991231])
     twice = sorted(tuple(r) for r in ws.wh.read("fact_orders").groupBy("order_date_key").agg(
         F.count(F.lit(1)), F.sum("net_amount").cast("decimal(28,2)")).collect())
     assert once == twice and 20240108 not in {r[0] for r in once}
@@ -92,7 +93,7 @@ def test_uncommitted_version_is_invisible(spark):
     root = new_workspace(spark, "wh-test")
     wh = Warehouse(spark, root, {"t": TableDef("t", "a long")})
     wh.replace("t", spark.createDataFrame([(1,)], "a long"))
-    spark.createDataFrame([(2,)], "a long").write.parquet(f"{root}/t/v=999999999999999")
+    spark.createDataFrame([(2,)], "a long").write.parquet(f"{root}/t/version=9999999999999999/_temporary/0")
     assert [r[0] for r in wh.read("t").collect()] == [1]
 
 
@@ -114,7 +115,7 @@ def test_null_measure_fails_the_load_and_leaves_the_date(spark, sf001):
     broken = items.withColumn("discounted_total", F.when(
         (F.col("cart_id") == one[0]) & (F.col("product_id") == one[1]), F.lit(None)).otherwise(F.col("discounted_total")))
     ws.wh.replace("raw_cart_items", broken.checkpoint())
-    with pytest.raises(ValueError, match="NULL required value"):
+    with pytest.raises(PySparkException, match="NULL required value"):
         jobs.load_facts(ws.wh, D, dt.datetime(2025, 8, 5))
     assert ws.wh.read("fact_orders").where(F.col("order_date_key") == 20250804).count() == before
 

@@ -1,9 +1,9 @@
 """Load jobs: raw snapshot, dimensions and facts for one date, a whole snapshot run with its
 run events, and replays of every landed date.
 
-Every table changes atomically (a new version committed through the warehouse manifest),
-and dimensions are committed before facts, so a run stopped at any point leaves complete
-tables and a rerun of the same date repairs the rest.
+Every table changes by one write that counts only once it is finished, and dimensions are
+written before facts, so a run stopped at any point leaves complete tables and a rerun of
+the same date repairs the rest.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.model import stages, warehouse as wm
-from tillroll.operators.keys import max_key
+from tillroll.operators.checks import require
 from tillroll.sources.lake import Lake
+from tillroll.sources.observe import written
 from tillroll.sources.tables import read_or_empty
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.stored_tables import Warehouse
 
 SOURCE_SYSTEM = "store_api"
 # Fact columns that may not be NULL.
@@ -47,25 +48,28 @@ def load_raw_snapshot(lake: Lake, wh: Warehouse, d: dt.date, on_empty: str = "ke
 
     Rows that do not fit their types, exceed a text length or lack a required value are
     quarantined under ``raw_<table>``. An empty silver snapshot leaves the table unchanged
-    (``on_empty='keep'``), empties it (``'replace'``) or fails the load (``'fail'``).
+    (``on_empty='keep'``), empties it (``'replace'``) or fails the load (``'fail'``). Rows that
+    share a key fail the load before anything is written.
     """
     if on_empty not in ("keep", "replace", "fail"):
         raise ValueError(f"on_empty must be keep, replace or fail, not {on_empty!r}")
     out = []
     bad = F.col("reject_reason").isNotNull()
     for table in names:
-        conformed = wm.conform(table, lake.read_silver(table, [d]))
-        lake.write_quarantine(f"raw_{table}", d, conformed.where(bad).select(
+        silver = lake.read_silver(table, [d])
+        if on_empty != "replace" and silver.isEmpty():
+            if on_empty == "fail":
+                raise ValueError(f"silver {table} of {d} is empty")
+            out.append({"table_name": table, "rows_loaded": 0, "rows_rejected": 0, "replaced": False})
+            continue
+        conformed = wm.conform(table, silver)
+        wh.check_key(f"raw_{table}", conformed.where(~bad))
+        rejected = written(conformed.where(bad), lambda df: lake.write_quarantine(f"raw_{table}", d, df.select(
             F.lit(None).cast("long").alias("pos"), F.lit(None).cast("int").alias("line_index"),
             F.col("reject_reason").alias("reason"),
-            F.to_json(F.struct(*[c for c in conformed.columns if c != "reject_reason"])).alias("record")))
-        m = wh.replace(f"raw_{table}", conformed, F.count(F.lit(1)).alias("rows"), F.count_if(bad).alias("rejected"),
-                       keep=~bad, accept=lambda v: v["rows"] > 0 or on_empty == "replace")
-        if m["rows"] == 0 and on_empty == "fail":
-            raise ValueError(f"silver {table} of {d} is empty")
-        replaced = m["rows"] > 0 or on_empty == "replace"
-        out.append({"table_name": table, "rows_loaded": m["rows"] - m["rejected"], "rows_rejected": m["rejected"],
-                    "replaced": replaced})
+            F.to_json(F.struct(*[c for c in conformed.columns if c != "reject_reason"])).alias("record"))))
+        loaded = wh.replace(f"raw_{table}", conformed.where(~bad), F.count(F.lit(1)).alias("rows"))
+        out.append({"table_name": table, "rows_loaded": loaded["rows"], "rows_rejected": rejected["rows"], "replaced": True})
     return out
 
 
@@ -73,30 +77,35 @@ def load_dates(wh: Warehouse, offered: DataFrame) -> int:
     """Insert offered dates (column full_date) missing from dim_date; returns how many."""
     current = wh.read("dim_date")
     new = wm.calendar(offered).join(current.select("date_key"), "date_key", "left_anti")
-    rows = current.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
-    m = wh.replace("dim_date", rows, F.count_if("_new").alias("inserted"), accept=lambda v: v["inserted"] > 0)
-    return m["inserted"]
+    inserted = new.count()
+    if inserted:
+        wh.replace("dim_date", current.unionByName(new))
+    return inserted
 
 
 def load_products(wh: Warehouse, run_ts: dt.datetime) -> tuple[int, int]:
     """Type 1 merge of the raw products; returns (inserted, matched source products)."""
-    merged, inserted, matched = wm.load_dim_product(wh.read("dim_product"), wh.read("raw_products"), run_ts)
+    merged, inserted, matched = wm.load_dim_product(wh.read("dim_product"), wh.read("raw_products"), run_ts, wh.highest_key("dim_product"))
     n_inserted = inserted.count()
+    wh.reserve_keys("dim_product", n_inserted)
     wh.replace("dim_product", merged)
     return n_inserted, matched
 
 
 def load_customers(wh: Warehouse, run_ts: dt.datetime) -> tuple[int, int]:
-    """Type 2 merge of the raw users; returns (versions opened, versions closed)."""
-    dim = wh.read("dim_customer")
-    latest = dim.agg(F.max("valid_from")).first()[0]
+    """Type 2 merge of the raw users; returns (versions opened, versions closed).
+
+    Only current versions are read and written anew. Versions closed before stay in their files.
+    """
+    current = wh.read_open("dim_customer")
+    latest = current.agg(F.max("valid_from")).first()[0]
     if latest is not None and run_ts <= latest:
         raise ValueError(f"run time {run_ts} is not later than the latest valid_from {latest}")
-    merged, _, _ = wm.load_dim_customer(dim, wh.read("raw_users"), run_ts)
-    t = F.lit(run_ts).cast("timestamp_ntz")
-    m = wh.replace("dim_customer", merged, F.count_if(F.col("valid_from") == t).alias("opened"),
-                   F.count_if(F.col("valid_to") == t).alias("closed"))
-    return m["opened"], m["closed"]
+    merged, opened = wm.load_dim_customer(current, wh.read("raw_users"), run_ts, wh.highest_key("dim_customer"))
+    n_opened = opened.count()
+    wh.reserve_keys("dim_customer", n_opened)
+    m = wh.replace("dim_customer", merged, F.count_if(F.col("valid_to") == F.lit(run_ts).cast("timestamp_ntz")).alias("closed"))
+    return n_opened, m["closed"]
 
 
 def rejected_lines(wh: Warehouse) -> DataFrame:
@@ -106,39 +115,38 @@ def rejected_lines(wh: Warehouse) -> DataFrame:
 
 
 def load_facts(wh: Warehouse, d: dt.date, run_ts: dt.datetime, source: str = SOURCE_SYSTEM) -> tuple[int, int, int]:
-    """Upsert date d's cart lines into the facts, rewriting only partition d.
+    """Upsert date d's cart lines into the facts, overwriting only partition d.
 
-    Returns (inserted, updated, rejected lines). Every fact of d is checked against the
-    dimensions while it is written, and the new partition is committed only when none lacks
-    its customer version, product or date.
+    Returns (inserted, updated, rejected lines). Every fact of d is checked while it is written:
+    one that lacks its customer version, product or date, or a required value, fails the load and
+    leaves the date as it was.
     """
     key = date_key_of(d)
-    bound = wm.bind_lines(wh.read("raw_carts"), wh.read("raw_cart_items"), wh.read("dim_customer"),
+    bound = wm.bind_lines(wh.read("raw_carts"), wh.read("raw_cart_items"), wh.read_open("dim_customer"),
                           wh.read("dim_product")).checkpoint()
     n_rejected = bound.where(F.col("reason").isNotNull()).count()
     incoming = wm.fact_values(bound, d, run_ts, source)
-    facts = wh.read("fact_orders")
-    merged = wm.merge_facts(facts.where(F.col("order_date_key") == key), incoming, max_key(facts, "order_key"))
-    checked = (merged
-               .join(wh.read("dim_customer").select("customer_key").distinct().withColumn("_c", F.lit(True)),
-                     "customer_key", "left")
-               .join(wh.read("dim_product").select("product_key").distinct().withColumn("_p", F.lit(True)),
-                     "product_key", "left")
-               .join(wh.read("dim_date").select(F.col("date_key").alias("order_date_key")).distinct()
-                     .withColumn("_d", F.lit(True)), "order_date_key", "left"))
-    orphan = F.col("_c").isNull() | F.col("_p").isNull() | F.col("_d").isNull()
-    missing = F.lit(False)
+    merged = wm.merge_facts(wh.read("fact_orders").where(F.col("order_date_key") == key), incoming, wh.highest_key("fact_orders"))
+    return *store_facts(wh, merged), n_rejected
+
+
+def store_facts(wh: Warehouse, merged: DataFrame) -> tuple[int, int]:
+    """Overwrite the dates of merged facts, checking each fact; returns (inserted, updated)."""
+    wh.reserve_keys("fact_orders", merged.where("_new").count())
+    found = merged
+    for table, key, column in (("dim_customer", "customer_key", "customer_key"), ("dim_product", "product_key", "product_key"),
+                               ("dim_date", "date_key", "order_date_key")):
+        known = wh.read(table).select(F.col(key).alias(column)).distinct().withColumn(f"_{table}", F.lit(True))
+        found = found.join(known, column, "left")
+    name = F.concat(F.lit("fact of order "), F.coalesce("order_id", F.lit("NULL")), F.lit(" and item "), F.coalesce("order_item_id", F.lit("NULL")))
+    complete = F.lit(True)
     for c in REQUIRED_FACT_COLUMNS:
-        missing = missing | F.col(c).isNull()
-    m = wh.replace_partition("fact_orders", checked, key, F.count_if("_new").alias("inserted"),
-                             F.count_if("_matched").alias("updated"), F.count_if(orphan).alias("orphans"),
-                             F.count_if(missing).alias("incomplete"),
-                             accept=lambda v: v["orphans"] == 0 and v["incomplete"] == 0)
-    if m["orphans"]:
-        raise ValueError(f"{m['orphans']} facts of {d} lack their customer, product or date")
-    if m["incomplete"]:
-        raise ValueError(f"{m['incomplete']} facts of {d} have a NULL required value; the date is left unchanged")
-    return m["inserted"], m["updated"], n_rejected
+        complete = complete & F.col(c).isNotNull()
+    bound = F.col("_dim_customer").isNotNull() & F.col("_dim_product").isNotNull() & F.col("_dim_date").isNotNull()
+    checked = require(require(found, complete, F.concat(name, F.lit(" has a NULL required value"))),
+                      bound, F.concat(name, F.lit(" lacks its customer, product or date")))
+    m = wh.replace("fact_orders", checked, F.count_if("_new").alias("inserted"), F.count_if("_matched").alias("updated"))
+    return m["inserted"], m["updated"]
 
 
 def silver_to_warehouse(lake: Lake, wh: Warehouse, d: dt.date, run_ts: dt.datetime,

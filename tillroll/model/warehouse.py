@@ -15,7 +15,7 @@ from tillroll.functions.text import full_name
 from tillroll.operators.dedupe import keep_first, keep_last
 from tillroll.operators.keys import assign_keys, max_key
 from tillroll.operators.merge import changed, insert_missing, scd1_merge, scd2_merge
-from tillroll.sources.warehouse import TableDef, Warehouse
+from tillroll.sources.stored_tables import TableDef, Warehouse
 
 # Raw snapshot columns: (name, warehouse type, maximum text length, required).
 RAW_COLUMNS = {
@@ -84,29 +84,28 @@ RUNS_DDL = (
     "error_message string"
 )
 
-TABLES = {
-    "raw_products": TableDef("raw_products", _ddl(RAW_COLUMNS["products"])),
-    "raw_users": TableDef("raw_users", _ddl(RAW_COLUMNS["users"])),
-    "raw_carts": TableDef("raw_carts", _ddl(RAW_COLUMNS["carts"])),
-    "raw_cart_items": TableDef("raw_cart_items", _ddl(RAW_COLUMNS["cart_items"])),
-    "dim_customer": TableDef("dim_customer", DIM_CUSTOMER_DDL),
-    "dim_product": TableDef("dim_product", DIM_PRODUCT_DDL),
-    "dim_date": TableDef("dim_date", DIM_DATE_DDL),
-    "fact_orders": TableDef("fact_orders", FACT_DDL, partition="order_date_key"),
-    "pipeline_runs": TableDef("pipeline_runs", RUNS_DDL),
-}
+TABLES = {t.name: t for t in (
+    TableDef("raw_products", _ddl(RAW_COLUMNS["products"]), key=("product_id",)),
+    TableDef("raw_users", _ddl(RAW_COLUMNS["users"]), key=("user_id",)),
+    TableDef("raw_carts", _ddl(RAW_COLUMNS["carts"]), key=("cart_id",)),
+    TableDef("raw_cart_items", _ddl(RAW_COLUMNS["cart_items"]), key=("cart_id", "product_id")),
+    TableDef("dim_customer", DIM_CUSTOMER_DDL, open="is_current", key=("customer_id", "valid_from"), surrogate="customer_key"),
+    TableDef("dim_product", DIM_PRODUCT_DDL, key=("product_id",), surrogate="product_key"),
+    TableDef("dim_date", DIM_DATE_DDL, key=("date_key",)),
+    TableDef("pipeline_runs", RUNS_DDL, key=("pipeline_run_id",)),
+    TableDef("fact_orders", FACT_DDL, partition="order_date_key", key=("order_id", "order_item_id", "order_date_key"), surrogate="order_key"),
+)}
 
 # Where the exported warehouse tables seed the star schema.
 SEED_TABLES = {"dim_customer": "customer_dimension", "dim_product": "product_dimension",
                "fact_orders": "order_line_facts"}
 
 
-def open_warehouse(spark, root: str, tables_folder: str | None, fresh: bool = False) -> Warehouse:
-    """A warehouse under ``root``, seeded from the exported tables of ``tables_folder``;
-    ``fresh`` when ``root`` was just created and holds nothing yet."""
-    seeds = {} if tables_folder is None else {
+def open_warehouse(spark, root: str, tables_folder: str | None) -> Warehouse:
+    """The warehouse under ``root``. Tables never written start from the exported ones of ``tables_folder``, if given."""
+    exports = {} if tables_folder is None else {
         name: f"{tables_folder.rstrip('/')}/{src}.parquet" for name, src in SEED_TABLES.items()}
-    return Warehouse(spark, root, TABLES, seeds, fresh)
+    return Warehouse(spark, root, TABLES, exports)
 
 
 # conformance ------------------------------------------------------------------------------
@@ -174,11 +173,11 @@ def product_source(raw_products: DataFrame) -> DataFrame:
         "category", "brand", F.col("product_id").alias("_id"))
 
 
-def load_dim_product(dim: DataFrame, raw_products: DataFrame, run_ts: dt.datetime) -> tuple[DataFrame, DataFrame, int]:
+def load_dim_product(dim: DataFrame, raw_products: DataFrame, run_ts: dt.datetime, after_key: int) -> tuple[DataFrame, DataFrame, int]:
     """Type 1 merge of raw products: returns (new dimension, inserted rows, matched products)."""
     src = product_source(raw_products)
     merged, inserted = scd1_merge(
-        dim, src, "product_id", ["product_name", "category", "brand"], "product_key",
+        dim, src, "product_id", ["product_name", "category", "brand"], "product_key", after_key,
         {"subcategory": F.lit(None).cast("string"), "created_at": F.lit(run_ts).cast("timestamp_ntz")},
         ["_id"])
     matched = src.join(dim.select("product_id").distinct(), "product_id", "left_semi").count()
@@ -198,9 +197,9 @@ def customer_source(raw_users: DataFrame) -> DataFrame:
     )
 
 
-def load_dim_customer(dim: DataFrame, raw_users: DataFrame, run_ts: dt.datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Type 2 merge of raw users: returns (new dimension, closed versions, opened versions)."""
-    return scd2_merge(dim, customer_source(raw_users), "customer_id", CUSTOMER_TRACKED, "customer_key", run_ts, ["_id"])
+def load_dim_customer(current: DataFrame, raw_users: DataFrame, run_ts: dt.datetime, after_key: int) -> tuple[DataFrame, DataFrame]:
+    """Type 2 merge of raw users with the current versions: returns (these and the new ones, opened versions)."""
+    return scd2_merge(current, customer_source(raw_users), "customer_id", CUSTOMER_TRACKED, "customer_key", after_key, run_ts, ["_id"])
 
 
 def new_customer_keys(dim: DataFrame, users: DataFrame) -> DataFrame:

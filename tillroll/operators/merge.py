@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import blank_if_null
-from tillroll.operators.keys import assign_keys, max_key
+from tillroll.operators.keys import assign_keys
 
 
 def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -27,9 +27,9 @@ def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
 
 
 def scd1_merge(target: DataFrame, source: DataFrame, key: str, overwrite: Sequence[str],
-               surrogate: str, new_columns: dict[str, Column], order: Sequence[str | Column]) -> tuple[DataFrame, DataFrame]:
+               surrogate: str, after: int, new_columns: dict[str, Column], order: Sequence[str | Column]) -> tuple[DataFrame, DataFrame]:
     """Type 1 merge: matched target rows take the source values of ``overwrite`` (NULL
-    included); unmatched source rows become new rows with keys above the current maximum.
+    included); unmatched source rows become new rows with the keys that follow ``after``.
 
     ``source`` holds ``key`` and the ``overwrite`` columns, one row per key. ``new_columns``
     gives the remaining columns of inserted rows. Target rows absent from the source stay.
@@ -42,7 +42,7 @@ def scd1_merge(target: DataFrame, source: DataFrame, key: str, overwrite: Sequen
         for c in target.columns
     ])
     new = source.join(target.select(key), key, "left_anti")
-    keyed = assign_keys(new, order, surrogate, max_key(target, surrogate))
+    keyed = assign_keys(new, order, surrogate, after)
     inserted = keyed.select(*[
         F.col(c) if c in keyed.columns else new_columns[c].alias(c) for c in target.columns
     ])
@@ -58,14 +58,14 @@ def changed(current: dict[str, Column], incoming: dict[str, Column]) -> Column:
 
 
 def scd2_merge(target: DataFrame, source: DataFrame, key: str, tracked: Sequence[str], surrogate: str,
-               run_ts: dt.datetime, order: Sequence[str | Column]) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Type 2 merge.
+               after: int, run_ts: dt.datetime, order: Sequence[str | Column]) -> tuple[DataFrame, DataFrame]:
+    """Type 2 merge. ``target`` need only hold the current versions.
 
     Each current version of a source key, compared alone, is closed (valid_to = run_ts,
     is_current false) when a tracked value changed. Then every source key without a current
-    version gets a new open version with a key above the current maximum. Versions of keys
+    version gets a new open version with the keys that follow ``after``. Versions of keys
     absent from the source, and history, stay as they are. ``source`` has one row per key.
-    Returns (new target, closed versions, opened versions).
+    Returns (new target, opened versions).
     """
     ts = F.lit(run_ts).cast("timestamp_ntz")
     src = source.select(key, *[F.col(c).alias(f"_src_{c}") for c in tracked], F.lit(True).alias("_present"))
@@ -78,12 +78,10 @@ def scd2_merge(target: DataFrame, source: DataFrame, key: str, tracked: Sequence
         F.when(F.col("_closed"), F.lit(False)).otherwise(F.col("is_current")).alias("is_current") if c == "is_current" else
         F.col(c)
         for c in target.columns
-    ] + [F.col("_closed")])
-    closed = updated.where("_closed").drop("_closed")
-    updated = updated.drop("_closed")
+    ])
     still_current = updated.where(F.col("is_current")).select(key)
     new = source.join(still_current, key, "left_anti")
-    keyed = assign_keys(new, order, surrogate, max_key(target, surrogate))
+    keyed = assign_keys(new, order, surrogate, after)
     opened = keyed.select(*[
         F.col(c) if c in keyed.columns and c not in ("valid_from", "valid_to", "is_current", "created_at") else
         ts.alias(c) if c in ("valid_from", "created_at") else
@@ -91,4 +89,4 @@ def scd2_merge(target: DataFrame, source: DataFrame, key: str, tracked: Sequence
         F.lit(True).alias(c)
         for c in target.columns
     ])
-    return updated.unionByName(opened), closed, opened
+    return updated.unionByName(opened), opened

@@ -11,6 +11,7 @@ midnight of that date.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tillroll.model import jobs, refine, stages
 from tillroll.model.runs import run_history
 from tillroll.model import warehouse as wm
 from tillroll.plans.common import latest_date, midnight, small_frame, start
-from tillroll.session import new_workspace
+from tillroll.session import checkpoint_root, new_workspace
 from tillroll.sources import tables
 from tillroll.sources.feeds import latest_landing
 from tillroll.sources.lake import Lake
@@ -32,11 +33,10 @@ class Workspace:
     def __init__(self, spark: SparkSession, sf_dir: str, root: str | None = None):
         start(spark)
         self.spark = spark
-        fresh = root is None
-        self.root = new_workspace(spark, "warehouse") if fresh else root.rstrip("/")
+        self.root = new_workspace(spark, "warehouse") if root is None else root.rstrip("/")
         self.feeds = {e: tables.feed(spark, sf_dir, e) for e in stages.ENTITIES}
         self.lake = Lake(spark, f"{self.root}/lake")
-        self.wh = wm.open_warehouse(spark, f"{self.root}/warehouse", sf_dir, fresh)
+        self.wh = wm.open_warehouse(spark, f"{self.root}/warehouse", sf_dir)
         self.runs = jobs.RunLog(spark, f"{self.root}/run_events")
 
     def snapshot_date(self, date: dt.date | None) -> dt.date:
@@ -56,10 +56,9 @@ class Workspace:
         jobs.load_raw_snapshot(self.lake, self.wh, d, names=(entity,))
 
     def register(self) -> None:
-        """Declare every warehouse table as a view under its own name, with its current contents."""
-        for name in WAREHOUSE_TABLES:
-            self.wh.read(name).createOrReplaceTempView(name)
-        pipeline_runs(self.runs.events()).createOrReplaceTempView("pipeline_runs")
+        """Store the latest state of every run, and declare all tables by name for this session and later ones."""
+        self.wh.replace("pipeline_runs", pipeline_runs(self.runs.events()))
+        self.wh.declare()
 
     def upto_dimensions(self, d: dt.date, run_ts: dt.datetime) -> None:
         self.upto_raw(d, run_ts)
@@ -136,7 +135,7 @@ def silver_to_warehouse(spark: SparkSession, sf_dir: str, date: dt.date | None =
                         run_ts: dt.datetime | None = None, root: str | None = None) -> DataFrame:
     """Load refined date D into raw tables, dimensions and facts; counts per table.
 
-    The tables are then declared as views under their own names.
+    The tables are then declared by name in the catalog.
     """
     ws = Workspace(spark, sf_dir, root)
     d, ts = _params(ws, date, run_ts)
@@ -225,7 +224,7 @@ def delete_fact_dates(spark: SparkSession, sf_dir: str, keys: list[int] | None =
     dates = facts.select(date_of_key(F.col("order_date_key")).alias("full_date"))
     jobs.load_dates(ws.wh, dates)
     if keys:
-        ws.wh.drop_partitions("fact_orders", keys)
+        ws.wh.empty_partitions("fact_orders", keys)
         ws.wh.replace("dim_date", ws.wh.read("dim_date").where(~F.col("date_key").isin(keys)))
     left = ws.wh.read("fact_orders")
     return left.groupBy("order_date_key").agg(
@@ -239,20 +238,20 @@ def pipeline_runs(events: DataFrame) -> DataFrame:
         "finished_at", "extracted_rows", "inserted_rows", "updated_rows", "rejected_rows", "error_message")
 
 
-def warehouse_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Declare the nine warehouse tables as named views and list them.
+def warehouse_catalog(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Declare the nine warehouse tables by name in the catalog and list them.
 
-    Names declared for another folder are pointed at this one.
-
-    The exported dimensions and facts back dim_customer, dim_product and fact_orders, the run
-    event log backs pipeline_runs, and the raw tables and dim_date start empty.
+    The tables are those under ``root``, by default a folder kept for these exports. Ones never written
+    start from the exported dimensions, facts and run events, or empty. Existing tables keep their rows.
     """
-    ws = Workspace(spark, sf_dir)
+    kept = f"{checkpoint_root(start(spark))}/catalog-{hashlib.md5(sf_dir.encode()).hexdigest()[:12]}"
+    ws = Workspace(spark, sf_dir, root or kept)
+    if not ws.wh.exists("pipeline_runs"):
+        ws.wh.replace("pipeline_runs", pipeline_runs(tables.run_log(spark, sf_dir)))
+    ws.wh.declare()
     rows = []
-    for name in list(WAREHOUSE_TABLES) + ["pipeline_runs"]:
-        table = pipeline_runs(tables.run_log(spark, sf_dir)) if name == "pipeline_runs" else ws.wh.read(name)
-        table.createOrReplaceTempView(name)
-        t = spark.table(name)
+    for name in ws.wh.defs:
+        t = spark.table(f"{ws.wh.database}.{name}")
         rows.append({"table_name": name, "column_count": len(t.columns), "rows": t.count()})
     return small_frame(spark, rows, "table_name string, column_count int, rows long")
 
