@@ -29,17 +29,18 @@ def test_numbers_follow_the_json_grammar(spark):
 
 
 def test_dates_and_times_need_year_month_and_day(spark):
-    assert column(spark, ["1996-5-3", "1996", "1996-5", "1990-2-30"], lambda c: typed(c, "date")) == [
-        dt.date(1996, 5, 3), None, None, None]
+    assert column(spark, ["1996-5-3", "1996", "1996-5", "1990-2-30", "1996-5-30 nonsense", "1996-5-301"], lambda c: typed(c, "date")) == [
+        dt.date(1996, 5, 3), None, None, None, None, None]
     assert column(spark, ["2024-05-01T10:00:00Z", "12:30", "junk"], utc_wall_time) == [dt.datetime(2024, 5, 1, 10), None, None]
 
 
 def test_text_after_a_record_makes_it_unparseable(spark):
-    made_up = ['{"id":4}', '{"id":4} trailing', '{"id":4},{"id":5}', '[1]']
+    made_up = ['{"id":4}', '{"id":4} trailing', '{"id":4},{"id":5}', '[1]', '{"id":1}] trailing', '{"id":1}]', '{"id":1},{}', '', '4', 'null',
+               '{"id":1', ' {"id": 4, "dimensions": "none", "tags": 5, "meta": []} ']
     landed = spark.createDataFrame([(dt.date(2025, 1, 6), i, r) for i, r in enumerate(made_up)],
                                    "ingestion_date date, pos long, record string")
     reasons = [r["reason"] for r in records.parse(records.PRODUCT, landed).orderBy("pos").collect()]
-    assert reasons == [None, records.UNPARSEABLE, records.UNPARSEABLE, records.UNPARSEABLE]
+    assert reasons == [None, *[records.UNPARSEABLE] * 10, None]
 
 
 def test_no_facts_give_zero_units(spark):

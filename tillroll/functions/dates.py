@@ -62,6 +62,11 @@ def full_date_text(text: Column) -> Column:
     return F.when(text.rlike(r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"), text)
 
 
+def calendar_date(text: Column) -> Column:
+    """The date that the whole text names as year-month-day, with one or two digits for month and day; else NULL."""
+    return F.when(text.rlike(r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\s*$"), text).try_cast("date")
+
+
 def utc_wall_time(text: Column) -> Column:
     """Parse ISO-like text into UTC wall-clock time; offsets are applied, no zone means UTC.
 

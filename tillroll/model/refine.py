@@ -67,6 +67,17 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     return lines.select("ingestion_date", "pos", "record", "cart_id", "line_index", *cols)
 
 
+def counted_key(entity: str, key: Column, line_key: Column | None = None) -> Column:
+    """A key as one record of a table shared by all entities."""
+    return F.struct(F.lit(entity).alias("entity"), key.alias("id"), (F.lit(None).cast("long") if line_key is None else line_key).alias("line_id"))
+
+
+def line_keys(entity: str) -> Column:
+    """The keys of a cart's lines that have an id."""
+    ids = F.transform("_lines", lambda line: records.typed(line.getField(CART.line_key.path), "long"))
+    return F.transform(F.filter(ids, lambda i: i.isNotNull()), lambda i: counted_key(entity, F.col(CART.key.name), i))
+
+
 def cart_items_with_rejects(landed: DataFrame) -> DataFrame:
     """All lines of accepted carts, typed; lines without id keep a NULL product_id."""
     return typed_lines(exploded_lines(accepted(CART, landed)))

@@ -81,24 +81,23 @@ def quarantine_bad_records(spark: SparkSession, sf_dir: str, date: dt.date | Non
 
 
 def duplicate_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per entity and date (latest landing): accepted rows in, distinct keys out, repeats."""
+    """Per entity and date (latest landing): accepted rows in, distinct keys out, repeats.
+
+    Each record is read and parsed once. A cart gives one key for its header and one for each line.
+    """
     start(spark)
-    parts = []
-    for entity, spec in (("products", records.PRODUCT), ("users", records.USER), ("carts", records.CART)):
-        landed = latest_landing(tables.feed(spark, sf_dir, entity))
-        good = refine.accepted(spec, landed)
-        if entity == "carts":
-            # headers and lines come from the same parsed records; parse them once
-            good = good.select("ingestion_date", "pos", "record", "cart_id", "_lines").checkpoint()
-        parts.append(duplicate_summary(good, ["ingestion_date"], [spec.key.name]).withColumn("entity", F.lit(entity)))
-        if entity == "carts":
-            lines = refine.typed_lines(refine.exploded_lines(good)).where(F.col("product_id").isNotNull())
-            parts.append(duplicate_summary(lines, ["ingestion_date"], ["cart_id", "product_id"])
-                         .withColumn("entity", F.lit("cart_items")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("entity", "ingestion_date", "rows_in", "rows_out", "duplicates")
+    keys = None
+    for entity, spec in records.SPECS.items():
+        good = refine.accepted(spec, latest_landing(tables.feed(spark, sf_dir, entity)))
+        found = [refine.counted_key(entity, F.col(spec.key.name))]
+        if spec.lines_path:
+            found = F.concat(F.array(*found), F.coalesce(refine.line_keys("cart_items"), F.array()))
+        else:
+            found = F.array(*found)
+        own = good.select("ingestion_date", F.explode(found).alias("k")).select("ingestion_date", "k.*")
+        keys = own if keys is None else keys.unionByName(own)
+    return duplicate_summary(keys, ["entity", "ingestion_date"], ["id", "line_id"]).select(
+        "entity", "ingestion_date", "rows_in", "rows_out", "duplicates")
 
 
 SCHEMA_DRIFT_REPORT_SQL = """

@@ -13,13 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import full_date_text, utc_wall_time
+from tillroll.functions.dates import calendar_date, utc_wall_time
 from tillroll.functions.numbers import breaks_double, breaks_long, strict_double, strict_long
 from tillroll.functions.text import join_tags
 
 UNPARSEABLE = "unparseable"
 MISSING_ID = "missing_id"
 BAD_NUMBER = "bad_number"
+END_MARK = "_end of record"
 
 
 @dataclass(frozen=True)
@@ -192,7 +193,7 @@ def typed(text: Column, kind: str) -> Column:
     if kind == "long":
         return strict_long(text)
     if kind == "date":
-        return full_date_text(text).try_cast("date")
+        return calendar_date(text)
     if kind == "timestamp":
         return utc_wall_time(text)
     if kind == "tags":
@@ -231,17 +232,18 @@ def parse(spec: RecordSpec, landed: DataFrame) -> DataFrame:
     for carts also inside any line). Accepted records have a NULL reason. Carts keep their
     parsed lines, still as text, in ``_lines``.
     """
-    j = F.from_json(F.col("record"), read_schema(spec))
-    parsed = landed.select("*", j.alias("_j"), F.json_object_keys("record").alias("_keys"))
+    # The record stands in an array before a marker, so that text after it shows in the same parse.
+    marked = F.concat(F.lit("["), F.col("record"), F.lit(', {"%s": true}]' % END_MARK))
+    found = F.from_json(marked, f"array<{read_schema(spec)[:-1]}, `{END_MARK}`: string>>")
+    alone = (F.size(found) == 2) & (F.get(found, F.lit(1)).getField(END_MARK) == "true")
+    parsed = landed.select("*", F.when(alone, F.get(found, F.lit(0))).alias("_j"))
     key_text = _leaf(F.col("_j"), spec.key.path)
     bad = [_breaks(_leaf(F.col("_j"), f.path), f.kind) for f in spec.fields]
     if spec.lines_path:
         lines = F.col("_j").getField(spec.lines_path)
         bad.append(F.coalesce(F.exists(lines, lambda l: line_breaks(spec, l)), F.lit(False)))
-    # inside brackets, text after the object breaks the array or makes it longer
-    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("record"), F.lit("]"))), F.lit(0))
     reason = (
-        F.when(F.col("_keys").isNull() | (alone != 1), F.lit(UNPARSEABLE))
+        F.when(F.col("_j").isNull(), F.lit(UNPARSEABLE))
         .when(strict_long(key_text).isNull(), F.lit(MISSING_ID))
         .when(_any(bad), F.lit(BAD_NUMBER))
     )
