@@ -33,6 +33,7 @@ from tillroll.session import stored
 RANGE_BYTES = 64 << 10  # longer texts are cut into ranges of this size
 LONGEST_WORD = 32 << 10  # no cut falls into a longer run without blanks
 FAN_IN = 16
+WORDS_AT_ONCE = 1000
 SENT_PAIRS = 1 << 21
 GATHERED_PAIRS = 1 << 21
 # White space beyond ASCII, as the last bytes of its UTF-8 form.
@@ -53,12 +54,11 @@ class Tokenizers:
         self.blank = [self.second.piece_to_id("▁")]
         self.second_sizes = np.array([len(b) for b in self.bytes])
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
+    def encode(self, texts: list[bytes]) -> tuple[list[list[int]], list[list[int]], list[bool]]:
         """Tokens of texts that begin with a blank, and whether the second tokenizer's pieces give the text back."""
-        a = [self.first.encode_ordinary(t) for t in texts]
-        b = [ids or self.blank for ids in self.second.encode([t[1:] for t in texts], num_threads=1)]  # a blank alone is not encoded
-        joined = [b"".join(map(self.bytes.__getitem__, ids)) for ids in b]
-        return a, b, np.array([j == t.encode() for j, t in zip(joined, texts)], bool)
+        a = [self.first.encode_ordinary(t.decode()) for t in texts]
+        b = [ids or self.blank for ids in self.second.encode([t[1:].decode() for t in texts], num_threads=1)]  # a blank alone is not encoded
+        return a, b, [b"".join(map(self.bytes.__getitem__, ids)) == t for ids, t in zip(b, texts)]
 
 
 class Groups(NamedTuple):
@@ -94,18 +94,30 @@ def _common_ends(sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray,
     return np.intersect1d(a, b, assume_unique=True), a, b
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for many integers sorting is faster than np.unique."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+
+
 def _listed(a: list[int], b: list[int]) -> str:
     return f"{','.join(map(str, a))}|{','.join(map(str, b))}"
 
 
-def word_starts(data: np.ndarray) -> np.ndarray:
-    """Blanks after a character that is no white space: both tokenizers begin a token there."""
-    blanks = np.flatnonzero(data == 32)
-    blanks = blanks[(blanks > 0) & ~WHITE[data[np.maximum(blanks, 1) - 1]]]
-    wide = np.flatnonzero(data[blanks - 1] > 127)
-    before = [data[np.maximum(blanks[wide] - i, 0)].astype(np.int64) for i in (1, 2, 3)]
+def _after_visible(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the character before each place (0 excepted) is no white space."""
+    wide = np.flatnonzero(data[places - 1] > 127)
+    before = [data[np.maximum(places[wide] - i, 0)].astype(np.int64) for i in (1, 2, 3)]
     last = before[1] << 8 | before[0]
-    return np.delete(blanks, wide[np.isin(last, WIDE_WHITE) | np.isin(before[2] << 16 | last, WIDE_WHITE)])
+    visible = ~WHITE[data[places - 1]]
+    visible[wide[np.isin(last, WIDE_WHITE) | np.isin(before[2] << 16 | last, WIDE_WHITE)]] = False
+    return visible
+
+
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """Blanks after a visible character: both tokenizers begin a token there."""
+    blanks = np.flatnonzero(data[1:] == 32) + 1
+    return blanks[_after_visible(data, blanks)]
 
 
 class Words(NamedTuple):
@@ -124,33 +136,63 @@ def align_words(tokenizers: Tokenizers, column: pa.Array) -> Words:
     full = np.diff(edges) > 0
     data = np.insert(raw, edges[:-1][full], 32)
     begins = (edges[:-1] + np.cumsum(full) - full)[full]
-    starts = np.union1d(begins, word_starts(data))
+    starts = _distinct(np.concatenate([begins, word_starts(data)]))
     ends = np.append(starts[1:], len(data))[:len(starts)]
     text = np.flatnonzero(full)[np.searchsorted(begins, starts, "right") - 1] if len(starts) else starts
     _, first, which = np.unique(span_hashes(prefix_sums(data), starts, ends), return_index=True, return_inverse=True)
+    # Words that end visibly are encoded many at a time, as each begins with a blank; the others come last, alone.
+    alone = ~_after_visible(data, ends[first])
+    order = np.argsort(alone, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
     whole = data.tobytes()
-    a, b, covered = tokenizers.encode([whole[i:j].decode() for i, j in zip(starts[first].tolist(), ends[first].tolist())])
-    for i in np.flatnonzero(~covered):
-        a[i], b[i] = [], []
-    ids_a, ids_b = _flat(a), _flat(b)
+    words = [whole[i:j] for i, j in zip(starts[first[order]].tolist(), ends[first[order]].tolist())]
+    ids_a, ids_b, covered = _tokens_of_words(tokenizers, words, len(words) - int(alone.sum()))
     common, ends_a, ends_b = _common_ends(tokenizers.first_sizes[ids_a], tokenizers.second_sizes[ids_b])
-    of_a, of_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
-    word = np.zeros(len(common), np.int64)
-    word[of_a] = np.repeat(np.arange(len(a)), [len(x) for x in a])
-    valid = full.copy()
+    word_ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words))[covered])
+    valid, which = full.copy(), place[which]
     valid[text[~covered[which]]] = False
-    return Words(text, which, Groups(ids_a, ids_b, of_a, of_b), word, valid)
-
-
-def _texts_of_words(words: Words) -> list[str]:
-    """The groups of each distinct word, written out."""
-    g = words.groups
-    a, b = list(map(str, g.a.tolist())), list(map(str, g.b.tolist()))
-    n = np.arange(len(words.word_of_group) + 1)
-    at_a, at_b = np.searchsorted(g.of_a, n).tolist(), np.searchsorted(g.of_b, n).tolist()
-    groups = [",".join(a[i:j]) + "|" + ",".join(b[k:m]) for i, j, k, m in zip(at_a, at_a[1:], at_b, at_b[1:])]
-    edges = np.searchsorted(words.word_of_group, np.arange(words.which.max(initial=-1) + 2)).tolist()
-    return [";".join(groups[i:j]) for i, j in zip(edges, edges[1:])]
+    return Words(text, which, Groups(ids_a, ids_b, np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)),
+                 np.flatnonzero(covered)[np.searchsorted(word_ends, common)], valid)
+
+
+def _tokens_of_words(tokenizers: Tokenizers, words: list[bytes], together: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens of the words that the second tokenizer covers, and which these are. The first ``together`` may be joined."""
+    spans = [*((i, min(i + WORDS_AT_ONCE, together)) for i in range(0, together, WORDS_AT_ONCE)), *((i, i + 1) for i in range(together, len(words)))]
+    covered, ids = np.ones(len(words), bool), ([], [])
+    for (i, j), a, b, whole in zip(spans, *tokenizers.encode([b"".join(words[i:j]) for i, j in spans])):
+        if whole:
+            parts = [(a, b)]
+        else:
+            each = tokenizers.encode(words[i:j])
+            covered[i:j] = each[2]
+            parts = [(a, b) for a, b, ok in zip(*each) if ok]
+        for a, b in parts:
+            ids[0].append(a)
+            ids[1].append(b)
+    return _flat(ids[0]), _flat(ids[1]), covered
+
+
+# The digits of every number below 100,000 from the left, and how many there are.
+DIGITS = np.array([str(i) for i in range(100_000)], "S5").view(np.uint8).reshape(-1, 5)
+
+
+def _texts_of_words(words: Words) -> list[bytes]:
+    """The groups of each distinct word, written out, each with a semicolon after it."""
+    g, n = words.groups, len(words.word_of_group)
+    per_a, per_b = np.bincount(g.of_a, minlength=n), np.bincount(g.of_b, minlength=n)
+    # a group's tokens of the first tokenizer stand before those of the second
+    at_a = np.arange(len(g.a)) + (np.cumsum(per_b) - per_b)[g.of_a]
+    at_b = np.arange(len(g.b)) + np.cumsum(per_a)[g.of_b]
+    out = np.empty((len(g.a) + len(g.b), 6), np.uint8)
+    for at, ids, of, last in ((at_a, g.a, g.of_a, b"|"), (at_b, g.b, g.of_b, b";")):
+        out[at, :5] = DIGITS[ids]
+        out[at, 5] = np.where(np.append(of[1:] != of[:-1], True)[:len(of)], ord(last), ord(","))
+    sizes = np.cumsum(np.append(0, (out > 0).sum(axis=1)))
+    edges = np.searchsorted(words.word_of_group, np.arange(words.which.max(initial=-1) + 2))
+    ends = sizes[np.append(0, np.cumsum(per_a + per_b))[edges]].tolist()
+    whole = out[out > 0].tobytes()
+    return [whole[i:j] for i, j in zip(ends, ends[1:])]
 
 
 def _links_of_texts(words: Words, linked: np.ndarray, word: np.ndarray, once: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -159,7 +201,7 @@ def _links_of_texts(words: Words, linked: np.ndarray, word: np.ndarray, once: bo
     use = words.valid[words.text]
     text, which = words.text[use], words.which[use]
     if once:
-        text, which = np.divmod(np.unique(text * len(begins) + which), len(begins))
+        text, which = np.divmod(_distinct(text * len(begins) + which), len(begins))
     sizes = begins[which + 1] - begins[which]
     return np.repeat(text, sizes), linked[_runs(begins[which], sizes)]
 
@@ -168,10 +210,10 @@ def _documents_of_pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Every linked pair, and how many of the texts hold it."""
     links, group = words.groups.links()
     pairs, number = np.unique(links, return_inverse=True)
-    held = np.unique(words.word_of_group[group] * max(len(pairs), 1) + number)
+    held = _distinct(words.word_of_group[group] * max(len(pairs), 1) + number)
     word, number = np.divmod(held, max(len(pairs), 1))
     text, number = _links_of_texts(words, number, word, once=True)
-    inside = np.unique(text * max(len(pairs), 1) + number) % max(len(pairs), 1)
+    inside = _distinct(text * max(len(pairs), 1) + number) % max(len(pairs), 1)
     docs = np.bincount(inside, minlength=len(pairs))
     return pairs[docs > 0], docs[docs > 0]
 
@@ -218,7 +260,7 @@ def ranges(text: str) -> Iterator[tuple[str, int, int]]:
 
 def fragment(tokenizers: Tokenizers, text: str, begin: int, end: int) -> Fragment:
     """Align the tokens that end after byte ``begin`` and up to ``end`` of a text that begins with a blank."""
-    (a,), (b,), covered = tokenizers.encode([text])
+    (a,), (b,), covered = tokenizers.encode([text.encode()])
     if not covered[0]:
         return Fragment([], [], False, "", [], [], False)
     common, *ends = _common_ends(tokenizers.first_sizes[a], tokenizers.second_sizes[b])
@@ -371,7 +413,7 @@ def _aligned(source: Source, sent: object) -> DataFrame:
             written = _texts_of_words(words)
             edges = np.searchsorted(words.text, np.arange(block.num_rows + 1)).tolist()
             which = words.which.tolist()
-            groups = [";".join(map(written.__getitem__, which[i:j])) if ok else None for i, j, ok in zip(edges, edges[1:], words.valid.tolist())]
+            groups = [b"".join(map(written.__getitem__, which[i:j]))[:-1].decode() if ok else None for i, j, ok in zip(edges, edges[1:], words.valid.tolist())]
             yield pa.RecordBatch.from_arrays([block.column("id"), *map(pa.array, sums), pa.array(groups, pa.string())], ["id", *_COUNTS, "groups"])
 
     shape = source.rows.select("id", *[F.lit(0).cast("long").alias(c) for c in _COUNTS], F.lit(None).cast("string").alias("groups"))
