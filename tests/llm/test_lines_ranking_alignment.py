@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillroll.llm import alignment, lines, ranking
@@ -176,6 +177,12 @@ def test_alignment_equals_both_libraries(spark, texts, monkeypatch, range_bytes,
     assert collections.Counter(map(tuple, found.collect())) == aligned(rows)
 
 
+def test_very_long_white_space_is_aligned():
+    tokenizers = alignment.Tokenizers(open(vocabularies()[0]).read(), open(vocabularies()[1], "rb").read())
+    words = alignment.align_words(tokenizers, pa.array(["a" + " " * 1_100_000 + "b"]))
+    assert words.valid.all() and alignment._texts_of_words(words)[-1].endswith(b";")
+
+
 def test_fragments_compose_in_any_grouping():
     tokenizers = alignment.Tokenizers(open(vocabularies()[0]).read(), open(vocabularies()[1], "rb").read())
     text = " " + " ".join(random.Random(2).choice(SYLLABLES) for _ in range(40))

@@ -45,7 +45,7 @@ class Tokenizers:
 
     def __init__(self, first: str, second: bytes):
         vocabulary = Vocabulary(first)
-        self.first, self.first_sizes = vocabulary.encoder, vocabulary.lengths
+        self.first, self.first_sizes = vocabulary, vocabulary.lengths
         self.second = sentencepiece.SentencePieceProcessor(model_proto=second)
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         if any("▁" in p.lstrip("▁") for p in pieces):
@@ -56,7 +56,7 @@ class Tokenizers:
 
     def encode(self, texts: list[bytes]) -> tuple[list[list[int]], list[list[int]], list[bool]]:
         """Tokens of texts that begin with a blank, and whether the second tokenizer's pieces give the text back."""
-        a = [self.first.encode_ordinary(t.decode()) for t in texts]
+        a = [self.first.ids(t.decode(), special=False) for t in texts]
         b = [ids or self.blank for ids in self.second.encode([t[1:].decode() for t in texts], num_threads=1)]  # a blank alone is not encoded
         return a, b, [b"".join(map(self.bytes.__getitem__, ids)) == t for ids, t in zip(b, texts)]
 

@@ -8,7 +8,9 @@ join is encoded again over a window that is widened until both sides agree with
 
 from __future__ import annotations
 
+import functools
 import json
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -22,6 +24,9 @@ from tillroll.llm.texts import blocks, prepare, text_bytes
 
 # How the vocabulary splits text before merging: contractions, words, numbers, signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space runs beyond this are encoded apart, as the pattern would need too much memory for them.
+LONG_BLANK = 100_000
+LONG_BLANKS = re.compile(r"[^\S\x1c-\x1f]{%d,}" % LONG_BLANK)
 CHUNK_BITS = 11  # a cut every 2,048 bytes on average
 KEPT_BYTES = 32 << 20
 SOLID = np.zeros(256, dtype=bool)
@@ -52,6 +57,7 @@ class Vocabulary:
         if any(a >= b for a, b in zip(made, made[1:])) or any(set(t) & set(" \t\r\n") for t in special):
             raise ValueError("token numbers must follow the order of merges, and special tokens hold no white space")
         self.encoder = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.run_encoder = tiktoken.Encoding("run", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
         self.tokens = [b""] * (1 + max([*ranks.values(), *special.values()]))
         for token, i in [*ranks.items(), *((t.encode(), i) for t, i in special.items())]:
             self.tokens[i] = token
@@ -59,9 +65,21 @@ class Vocabulary:
         self.kept: dict[bytes, np.ndarray] = {}
         self.kept_bytes = 0
 
+    def ids(self, text: str, special: bool = True) -> list[int]:
+        """Encode a text. special: special tokens written out in it become their number."""
+        encode = functools.partial(self.encoder.encode, allowed_special="all") if special else self.encoder.encode_ordinary
+        out, done = [], 0
+        for run in LONG_BLANKS.finditer(text) if len(text) > LONG_BLANK else ():
+            # the last white space character before a word goes with what follows
+            end = run.end() - (run.end() < len(text))
+            out += encode(text[done:run.start()])
+            out += self.run_encoder.encode_ordinary(text[run.start():end])
+            done = end
+        return out + encode(text[done:])
+
     def plain(self, text: bytes) -> np.ndarray:
         """Encode without any reuse."""
-        return np.array(self.encoder.encode(text.decode(), allowed_special="all"), dtype=np.int32)
+        return np.array(self.ids(text.decode()), dtype=np.int32)
 
     def chunk(self, text: bytes) -> np.ndarray:
         """Encode a chunk, or take its encoding from an earlier document of the task."""
