@@ -223,11 +223,14 @@ def train(texts: DataFrame, distinct: int) -> Mixer:
         learner, known = Learner(), np.concatenate([evidence(0), evidence(1)])
         for block in blocks(batches):
             learner.learn(shared.value, known, block.column("text"))
-        yield pa.RecordBatch.from_arrays([pa.array([learner.sums().tobytes()], pa.binary())], ["sums"])
+        sums = learner.sums()
+        places = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(sums[places])], ["place", "value"])
 
+    # All partitions are fitted in one job, and their sums added in a shuffle.
+    added = texts.mapInArrow(fit, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
     sums = np.zeros((PREDICTORS + 1) * GATES + 2 * CELLS)
-    for row in texts.mapInArrow(fit, "sums binary").toLocalIterator():
-        sums += np.frombuffer(row["sums"])
+    sums[added.column("place").to_numpy()] = added.column("value").to_numpy()
     return merged(counts, sums)
 
 
