@@ -2,14 +2,16 @@
 
 Strong matches are always reported. Weak ones (short assigned values, account names,
 endpoints) are common in harmless text, so they are reported only if a complementary part
-starts nearby in the same document: a secret near the account or endpoint it opens, or the
-reverse. That link is an interval join: parts are put into cells as wide as the allowed
-distance, each cell keeps the first and last start of every role, and a weak part looks at
-its own cell and the two beside it.
+stands nearby in the same document: a secret near the account or endpoint it opens, or the
+reverse. That link is an interval join: the starts and ends of parts are put into cells as wide as
+the allowed distance, each cell keeps the first and last of every role, and a weak part looks at
+the cells around its own start and end.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,8 +63,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """Return one row per document: id, text_hash, strong and linked
     (arrays of start, kind, end, value), strong_list, all_list.
 
-    strong holds the matches that count alone, linked the weak ones with a complementary part
-    starting within ``scope`` characters. NULL and empty texts have none. Rows that repeat an id
+    strong holds the matches that count alone, linked the weak ones with a complementary part that
+    begins or ends within ``scope`` characters of them. NULL and empty texts have none. Rows that repeat an id
     are judged each on its own text.
     """
     configure(docs.sparkSession)
@@ -75,17 +77,20 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     key = ["id", "text_hash"]
     roles = F.array(*[F.lit(v[3]) for v in KINDS.values()])
     parts = (found.where(F.size("weak") > 0).select(*key, F.explode(F.concat("strong", "weak")).alias("part")).distinct()
-             .select(*key, "part", F.get(roles, F.col("part.kind")).alias("role"),
-                     F.floor(F.col("part.start") / scope).alias("cell")))
-    cells = (parts.groupBy(*key, "role", "cell").agg(F.min("part.start").alias("first"), F.max("part.start").alias("last"))
+             .select(*key, "part", F.get(roles, F.col("part.kind")).alias("role")))
+    point = lambda place, side: F.struct(place.alias("at"), F.floor(place / scope).alias("cell"), F.lit(side).alias("side"))
+    start, end = F.col("part.start"), F.col("part.end")
+    cells = (parts.select(*key, "role", F.explode(F.array(point(start, "start"), point(end, "end"))).alias("x"))
+             .groupBy(*key, "role", "x.cell", "x.side").agg(F.min("x.at").alias("first"), F.max("x.at").alias("last"))
              .withColumn("cell", F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1)))
              .withColumn("role", F.when(F.col("role") == "secret", "login").otherwise("secret")))
-    is_weak = F.col("part.kind") >= len(alone)
-    near = (F.abs(F.col("first") - F.col("part.start")) <= scope) | (F.abs(F.col("last") - F.col("part.start")) <= scope)
-    same = [F.col(f"p.{c}").eqNullSafe(F.col(f"c.{c}")) for c in (*key, "role", "cell")]
-    condition = same[0] & same[1] & same[2] & same[3] & near
-    linked = (parts.where(is_weak).alias("p").join(cells.alias("c"), condition, "left_semi")
-              .groupBy(*key).agg(F.collect_list("part").alias("linked")))
+    # A part may begin near another's start, end near its start, or begin near its end.
+    looks = parts.where(F.col("part.kind") >= len(alone)).select(
+        *key, "part", "role", F.explode(F.array(point(start, "start"), point(end, "start"), point(start, "end"))).alias("x")).select("*", "x.*")
+    near = (F.abs(F.col("first") - F.col("p.at")) <= scope) | (F.abs(F.col("last") - F.col("p.at")) <= scope)
+    same = [F.col(f"p.{c}").eqNullSafe(F.col(f"c.{c}")) for c in (*key, "role", "cell", "side")]
+    linked = (looks.alias("p").join(cells.alias("c"), functools.reduce(Column.__and__, same) & near, "left_semi")
+              .groupBy(*key).agg(F.collect_set("part").alias("linked")))
     matched = found.alias("f").join(linked.alias("l"), F.col("f.id").eqNullSafe(F.col("l.id"))
                                     & (F.col("f.text_hash") == F.col("l.text_hash")), "left")
     extra = F.coalesce(F.col("linked"), F.expr("slice(strong, 1, 0)"))
@@ -107,10 +112,9 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mark
     found = find_secrets(docs, id_col, text_col)
     places = (found.select("id", "text_hash", F.array_sort(F.concat("strong", "linked")).alias("spans"))
               .where(F.size("spans") > 0).dropDuplicates(["id", "text_hash"]))
-    hashed = docs.withColumn("_hash", F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))).alias("d")
-    joined = hashed.join(places.alias("s"), F.col(f"d.{id_col}").eqNullSafe(F.col("s.id"))
-                         & (F.col("d._hash") == F.col("s.text_hash")), "left")
     text = F.col(f"d.{text_col}")
+    joined = docs.alias("d").join(places.alias("s"), F.col(f"d.{id_col}").eqNullSafe(F.col("s.id"))
+                                  & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("s.text_hash")), "left")
     begin = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
     cut = F.aggregate("s.spans", begin, lambda acc, s: F.when(s["end"] <= acc["at"], acc).otherwise(F.struct(
         F.when(s["start"] < acc["at"], acc["text"]).otherwise(
