@@ -19,7 +19,9 @@ from tillroll.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents scored below 0.5 by a model learnt from the labelled ones. NULL and empty texts stay."""
     weights = toxicity.train(docs, read_table(spark, sf_dir, "labels"), "toxic")
-    return toxicity.scores(docs, weights).where("toxicity < 0.5").select(docs.columns)
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("doc")  # so that none is taken for the score
+    scored = toxicity.scores(docs.select(others, "text"), weights).where("toxicity < 0.5")
+    return scored.select(*["text" if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,10 +30,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows are judged each on its own text: those that share an id or have none are told apart by a
     stored row number. Rows without an id give way to others of their group.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    groups = simhash.near_duplicates(rows.select(place.alias("place"), "text"), id_col="place", shingle=3, max_bits=3)
-    return rows.join(groups.select("component._row").distinct(), "_row", "left_semi").select(docs.columns)
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "rows")
+    place = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row")
+    groups = simhash.near_duplicates(rows.select(place.alias("place"), "doc.text"), id_col="place", shingle=3, max_bits=3)
+    return rows.join(groups.select("component.row").distinct(), "row", "left_semi").select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +45,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources weigh 5, 2, 1 in turn. A repeated document keeps its id."""
     mixed = mixing.mix(docs).groupBy("id", "source").agg(F.max("copies").alias("copies")).alias("m")
     here = docs.alias("d").join(mixed, F.col("d.doc_id").eqNullSafe(F.col("m.id")) & F.col("d.source").eqNullSafe(F.col("m.source")))
-    return (here.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(*[F.col(f"d.{c}") for c in docs.columns]))
+    taken = here.where("m.copies > 0").select(F.struct("d.*").alias("doc"), F.explode(F.sequence(F.lit(1), "m.copies")).alias("copy"))
+    return taken.select("doc.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
