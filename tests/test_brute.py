@@ -363,8 +363,9 @@ def test_demand_forecast_equals_plain_python(spark, folder):
         day = dt.date(k // 10000, k // 100 % 100, k % 100)
         key = (int(r["order_item_id"]), day)
         units[key] = units.get(key, 0) + r["quantity"]
+    loaded = {d for _, d in units}
     for (d, _, pid), line in brute.cart_items(folder).items():
-        if line["quantity"] is not None:
+        if line["quantity"] is not None and d not in loaded:
             units[(pid, d)] = units.get((pid, d), 0) + line["quantity"]
     dates = sorted({d for _, d in units}, reverse=True)
     weight = {d: 0.5 * 0.5 ** i for i, d in enumerate(dates)}
@@ -374,6 +375,8 @@ def test_demand_forecast_equals_plain_python(spark, folder):
         expected[pid] = expected.get(pid, 0.0) + u * weight[d] / norm
     nxt = dates[0] + (dates[0] - dates[1])
     got = {r["product_id"]: r for r in analytics.demand_forecast(spark, folder).collect()}
-    assert set(got) == set(expected)
-    for pid, f in expected.items():
-        assert abs(got[pid]["units_forecast"] - f) < 1e-9 and got[pid]["forecast_date"] == nxt
+    products, _ = brute.silver(folder, "products")
+    last = max(d for d, _ in products)
+    assert set(got) == {pid for d, pid in products if d == last}
+    for pid, r in got.items():
+        assert abs(r["units_forecast"] - expected.get(pid, 0)) < 1e-9 and r["forecast_date"] == nxt

@@ -49,7 +49,7 @@ def test_scd1_overwrites_with_null_and_adds_keys(spark):
                                    "subcategory string, brand string, created_at timestamp_ntz")
     source = spark.createDataFrame([("10", "A2", "x", None, 10), ("12", "C", "z", "d", 12)],
                                    "product_id string, product_name string, category string, brand string, _id long")
-    merged, inserted = scd1_merge(target, source, "product_id", ["product_name", "category", "brand"], "product_key",
+    merged, inserted = scd1_merge(target, source, "product_id", ["product_name", "category", "brand"], "product_key", 2,
                                   {"subcategory": F.lit(None).cast("string"), "created_at": F.lit(T0)}, ["_id"])
     rows = {r["product_id"]: r for r in merged.collect()}
     assert rows["10"]["product_key"] == 1 and rows["10"]["brand"] is None and rows["10"]["product_name"] == "A2"
@@ -77,13 +77,12 @@ def test_scd2_closes_changed_and_opens_new_versions(spark):
     ], "customer_id string, customer_name string, email string, city string, state string, country string, "
        "customer_segment string, _id long")
     t1 = dt.datetime(2025, 2, 1)
-    merged, closed, opened = scd2_merge(dim, src, "customer_id", tracked, "customer_key", t1, ["_id"])
+    merged, opened = scd2_merge(dim, src, "customer_id", tracked, "customer_key", 3, t1, ["_id"])
     rows = sorted((r["customer_id"], r["customer_key"], r["is_current"], r["valid_to"]) for r in merged.collect())
     assert rows == [("1", 1, True, None), ("2", 2, False, t1), ("2", 4, True, None), ("3", 3, True, None),
                     ("4", 5, True, None)]
-    again, closed2, opened2 = scd2_merge(merged.checkpoint(), src, "customer_id", tracked, "customer_key",
-                                         dt.datetime(2025, 3, 1), ["_id"])
-    assert closed2.count() == 0 and opened2.count() == 0 and again.count() == merged.count()
+    again, opened2 = scd2_merge(merged.checkpoint(), src, "customer_id", tracked, "customer_key", 5, dt.datetime(2025, 3, 1), ["_id"])
+    assert opened.count() == 2 and opened2.count() == 0 and again.exceptAll(merged).count() == 0
 
 
 def test_connected_components_match_union_find(spark):

@@ -23,6 +23,7 @@ CASES = [
     ("revenue_by_state_as_of", reports.REVENUE_BY_STATE_AS_OF_SQL),
     ("key_violations", reports.KEY_VIOLATIONS_SQL),
     ("scd2_integrity", reports.SCD2_INTEGRITY_SQL),
+    ("product_version_restatement", reports.PRODUCT_VERSION_RESTATEMENT_SQL),
     ("revenue_trend", reports.REVENUE_TREND_SQL),
     ("loaded_dates", reports.LOADED_DATES_SQL),
     ("current_customers", reports.CURRENT_CUSTOMERS_SQL),

@@ -2,13 +2,17 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+import brute
+from test_brute_warehouse import _fits_raw, _money
 from tillroll.model import refine
 from tillroll.session import new_workspace
 from tillroll.sources import tables
 from tillroll.sources.feeds import latest_landing
 from tillroll.streaming import carts as cs
+from tillroll.streaming import facts as fs
 from tillroll.streaming import runs as rs
 
 
@@ -36,6 +40,39 @@ def test_stream_with_restart_equals_batch(spark, sf001):
     assert {d: r["carts"] for d, r in figures.items()} == counts
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_streamed_facts_equal_plain_python(spark, data_dir, folder):
+    path = f"{data_dir}/{folder}"
+    feed, work = tables.feed(spark, path, "carts"), new_workspace(spark, "stream-test")
+    order = [r[0] for r in feed.select("landing_id", "landed_at").distinct().orderBy(F.desc("landed_at")).collect()]
+    for part in (order[:4], order[2:], order[:1]):  # late, repeated and newest landings, with stops in between
+        _stage(feed, f"{work}/in{len(part)}", part)
+        fs.start_fact_load(cs.feed_stream(spark, f"{work}/in{len(part)}/*", 3), f"{work}/out", f"{work}/ckpt{len(part)}",
+                           f"{path}/customer_dimension.parquet", f"{path}/product_dimension.parquet").awaitTermination()
+    customers, products = {}, {}
+    for r in brute.pq.read_table(f"{path}/customer_dimension.parquet").to_pylist():
+        rank = (r["valid_from"], -r["customer_key"])
+        if r["is_current"] and rank > customers.get(r["customer_id"], (dt.datetime.min, 0)):
+            customers[r["customer_id"]] = rank
+    for r in brute.pq.read_table(f"{path}/product_dimension.parquet").to_pylist():
+        products[r["product_id"]] = min(products.get(r["product_id"], r["product_key"]), r["product_key"])
+    carts = {k: r for k, r in brute.silver(path, "carts")[0].items() if _fits_raw("carts", r)}
+    expected = set()
+    for (d, cart, item), line in brute.cart_items(path).items():
+        head = carts.get((d, cart))
+        customer = head and customers.get(str(head["user_id"]))
+        amounts = [_money(line[c]) for c in ("price", "total", "discounted_total")]
+        if customer and str(item) in products and line["quantity"] is not None and None not in amounts and _fits_raw("cart_items", {"cart_id": cart, "product_id": item, **line}):
+            price, gross, net = amounts
+            expected.add((str(cart), str(item), int(d.strftime("%Y%m%d")), -customer[1], products[str(item)], line["quantity"], price, gross - net, gross, net))
+    found = fs.loaded_facts(spark, f"{work}/out")
+    names = ["order_id", "order_item_id", "order_date_key", "customer_key", "product_key", "quantity", "unit_price", "discount_amount", "gross_amount", "net_amount"]
+    assert sorted(found.columns) == sorted(names)
+    rows = [tuple(r) for r in found.select(names).collect()]
+    assert len(rows) == len(expected) and set(rows) == expected
+    assert fs.rejected_lines(spark, f"{work}/out").where("reason IS NULL").count() == 0
+
+
 def test_run_monitor_flags_stalled_runs(spark):
     work = new_workspace(spark, "monitor-test")
     t = dt.datetime(2025, 1, 1, 3)

@@ -50,9 +50,9 @@ def basket_pairs(facts: DataFrame, top: int = 20, probe_items: int = 50) -> Data
     product of every order.
 
     A pair's count never exceeds either product's order count. The pairs among the most
-    frequent ``probe_items`` products give a threshold T (the top-th largest count found);
-    only products in at least T orders can belong to a pair reaching T, so pairs are formed
-    among those products alone and every pair at or above T is counted exactly.
+    frequent products (``probe_items``, more while they share too few orders) give a threshold T,
+    the top-th largest count found; only products in at least T orders can belong to a pair reaching
+    T, so pairs are formed among those products alone and every pair at or above T is counted exactly.
     """
     baskets = facts.select("order_id", "order_date_key", F.col("order_item_id").alias("item")).distinct().checkpoint()
     item_orders = baskets.groupBy("item").agg(F.count(F.lit(1)).alias("orders")).checkpoint()
@@ -64,8 +64,13 @@ def basket_pairs(facts: DataFrame, top: int = 20, probe_items: int = 50) -> Data
         pairs = a.join(c, ["order_id", "order_date_key"]).where(F.col("product_a") < F.col("product_b"))
         return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_both"))
 
-    probe = item_orders.orderBy(F.desc("orders"), F.asc("item")).limit(probe_items)
-    found = pair_counts(probe).orderBy(F.desc("orders_both")).limit(top).collect()
+    items = item_orders.count()
+    while True:
+        probe = item_orders.orderBy(F.desc("orders"), F.asc("item")).limit(probe_items)
+        found = pair_counts(probe).orderBy(F.desc("orders_both")).limit(top).collect()
+        if len(found) == top or probe_items >= items:
+            break
+        probe_items *= 4
     threshold = found[-1]["orders_both"] if len(found) == top else 1
     eligible = item_orders.where(F.col("orders") >= threshold)
     counts = pair_counts(eligible).where(F.col("orders_both") >= threshold)
@@ -155,16 +160,15 @@ def forecast_next_units(history: DataFrame, dates: DataFrame, alpha: float = 0.5
                            "dates_with_sales", "last_sale_date")
 
 
-def predict_category(products: DataFrame, holdout_every: int = 5, min_support: int = 2,
-                     min_purity: float = 0.6) -> DataFrame:
+def predict_category(products: DataFrame, holdout_every: int = 5) -> DataFrame:
     """Learn the normalised category from the words of title and tags, then predict it for
     every product.
 
     The model is a word list learnt with two aggregations: for each word, how many training
     products carry it and its most common category. A product takes the category of its
-    purest word (share of that category among the word's products, then support, then the
-    word itself), among words seen at least ``min_support`` times with purity at least
-    ``min_purity``; otherwise the most common category. Products whose id is a multiple of
+    purest word: the largest share of one category among the word's products, counted as if one
+    more product had none, so that rare words weigh less; then support, then the word itself. A
+    product without a known word takes the most common category. Products whose id is a multiple of
     ``holdout_every`` and products without a label are never trained on.
     """
     label = F.lower(F.regexp_replace(F.col("category"), r"^\s+|\s+$", ""))
@@ -178,8 +182,7 @@ def predict_category(products: DataFrame, holdout_every: int = 5, min_support: i
     per_word = per_label.groupBy("word").agg(
         F.sum("n").alias("support"), F.max_by("label", F.struct("n", "label")).alias("top"),
         F.max("n").alias("top_n"))
-    rules = per_word.where(F.col("support") >= min_support).select(
-        "word", "top", "support", (F.col("top_n") / F.col("support")).alias("purity")).where(F.col("purity") >= min_purity)
+    rules = per_word.select("word", "top", "support", (F.col("top_n") / (F.col("support") + 1)).alias("purity"))
     fallback = train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "label").first()
     default = fallback["label"] if fallback else None
     hits = data.select("product_id", F.explode("words").alias("word")).join(rules, "word")

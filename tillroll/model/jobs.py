@@ -125,7 +125,7 @@ def load_facts(wh: Warehouse, d: dt.date, run_ts: dt.datetime, source: str = SOU
     bound = wm.bind_lines(wh.read("raw_carts"), wh.read("raw_cart_items"), wh.read_open("dim_customer"),
                           wh.read("dim_product")).checkpoint()
     n_rejected = bound.where(F.col("reason").isNotNull()).count()
-    incoming = wm.fact_values(bound, d, run_ts, source)
+    incoming = wm.fact_values(bound.where(F.col("reason").isNull()), F.lit(d), F.lit(run_ts), source)
     merged = wm.merge_facts(wh.read("fact_orders").where(F.col("order_date_key") == key), incoming, wh.highest_key("fact_orders"))
     return *store_facts(wh, merged), n_rejected
 

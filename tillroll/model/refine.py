@@ -53,6 +53,15 @@ def carts(landed: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
     return silver(CART, landed, run_ts)
 
 
+def with_text_fields(spec: RecordSpec, landed: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """Silver rows with further top-level fields of their records (field: column), NULL unless the record has a text there."""
+    rows = keep_last(accepted(spec, landed), ["ingestion_date", spec.key.name], ["pos"])
+    value = lambda f: F.variant_get("_record", f"$['{f}']", "variant")
+    text = lambda f: F.when(F.schema_of_variant(value(f)) == "STRING", F.try_variant_get("_record", f"$['{f}']", "string"))
+    return rows.withColumn("_record", F.try_parse_json("record")).select(
+        "ingestion_date", *spec.columns, run_time(None).alias("ingested_at"), *[text(f).alias(c) for f, c in fields.items()])
+
+
 def exploded_lines(cart_rows: DataFrame) -> DataFrame:
     """Every line of every accepted cart delivery with its array index (inner explode)."""
     return cart_rows.select(

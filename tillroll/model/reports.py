@@ -248,3 +248,19 @@ def revenue_geo_rollup(facts: DataFrame, customers: DataFrame) -> DataFrame:
     level = (F.when(F.col("_g") == 0, "city").when(F.col("_g") == 1, "state")
              .when(F.col("_g") == 3, "country").otherwise("total"))
     return rolled.select(level.alias("level"), "country", "state", "city", "customers", "net_revenue")
+
+
+def product_version_restatement(facts: DataFrame, products: DataFrame, labels: DataFrame) -> DataFrame:
+    """Revenue per category by the ``labels`` (product_key, date_key, category) of each order date, and by the current products.
+
+    Facts without either label count on neither side.
+    """
+    sold = facts.groupBy("product_key", "order_date_key").agg(F.sum("net_amount").alias("net"))
+    both = (sold.join(labels.select("product_key", F.col("date_key").cast("int").alias("order_date_key"), F.col("category").alias("at_load")),
+                      ["product_key", "order_date_key"])
+            .join(products.select("product_key", F.col("category").alias("now")), "product_key"))
+    sides = F.array(F.struct(F.col("at_load").alias("category"), F.col("net").alias("load"), F.lit(0).cast("decimal(1,0)").alias("current")),
+                    F.struct(F.col("now").alias("category"), F.lit(0).cast("decimal(1,0)").alias("load"), F.col("net").alias("current")))
+    total = both.select(F.explode(sides).alias("s")).groupBy("s.category").agg(
+        F.sum("s.load").cast("decimal(28,2)").alias("revenue_at_load"), F.sum("s.current").cast("decimal(28,2)").alias("revenue_current"))
+    return total.withColumn("restatement", (F.col("revenue_current") - F.col("revenue_at_load")).cast("decimal(29,2)"))

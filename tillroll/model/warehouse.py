@@ -4,11 +4,12 @@ that move one refined snapshot date into them."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import calendar_columns
+from tillroll.functions.dates import calendar_columns, date_key
 from tillroll.functions.numbers import to_decimal
 from tillroll.functions.segments import age_segment
 from tillroll.functions.text import full_name
@@ -109,13 +110,13 @@ def open_warehouse(spark, root: str, tables_folder: str | None) -> Warehouse:
 
 
 # conformance ------------------------------------------------------------------------------
-def conform(table: str, silver: DataFrame) -> DataFrame:
+def conform(table: str, silver: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Cast a silver table to its raw warehouse types and flag the first failing column.
 
     Decimals round half away from zero at the value's shortest text; a value that does not
     fit its type (rating 10.00 in decimal(3,2), an integer beyond 32 bits), a text longer
     than its column, or a NULL required column sets ``reject_reason`` to
-    '<column>:<rule>'. Accepted rows have a NULL reason.
+    '<column>:<rule>'. Accepted rows have a NULL reason. Columns in ``also`` are kept as they are.
     """
     cols, reasons = [], []
     for name, typ, length, required in RAW_COLUMNS[table]:
@@ -134,7 +135,7 @@ def conform(table: str, silver: DataFrame) -> DataFrame:
         if required:
             reasons.append(F.when(src.isNull(), F.lit(f"{name}:required")))
         cols.append(val.alias(name))
-    return silver.select(*cols, F.coalesce(*reasons).alias("reject_reason"))
+    return silver.select(*also, *cols, F.coalesce(*reasons).alias("reject_reason"))
 
 
 def conform_product_types(silver_products: DataFrame) -> DataFrame:
@@ -167,8 +168,9 @@ def load_dim_date(dim_date: DataFrame, offered: DataFrame) -> tuple[DataFrame, D
     return insert_missing(dim_date, calendar(offered), ["date_key"])
 
 
-def product_source(raw_products: DataFrame) -> DataFrame:
+def product_source(raw_products: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     return raw_products.select(
+        *also,
         F.col("product_id").cast("string").alias("product_id"), F.col("title").alias("product_name"),
         "category", "brand", F.col("product_id").alias("_id"))
 
@@ -187,9 +189,10 @@ def load_dim_product(dim: DataFrame, raw_products: DataFrame, run_ts: dt.datetim
 CUSTOMER_TRACKED = ["customer_name", "email", "city", "state", "country", "customer_segment"]
 
 
-def customer_source(raw_users: DataFrame) -> DataFrame:
+def customer_source(raw_users: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Tracked customer values from raw users, one row per user."""
     return raw_users.select(
+        *also,
         F.col("user_id").cast("string").alias("customer_id"),
         full_name(F.col("first_name"), F.col("last_name")).alias("customer_name"),
         "email", "city", "state", "country", age_segment(F.col("age")).alias("customer_segment"),
@@ -252,16 +255,17 @@ def bind_lines(raw_carts: DataFrame, raw_items: DataFrame, dim_customer: DataFra
     return lines.withColumn("reason", reason)
 
 
-def fact_values(bound: DataFrame, d: dt.date, run_ts: dt.datetime, source: str) -> DataFrame:
+def fact_values(bound: DataFrame, day: Column, run_ts: Column, source: str) -> DataFrame:
+    """Facts of lines that have their customer and product."""
     gross = F.col("total")
     net = F.col("discounted_total")
-    return bound.where(F.col("reason").isNull()).select(
+    return bound.select(
         F.col("cart_id").cast("string").alias("order_id"), F.col("product_id").cast("string").alias("order_item_id"),
-        "customer_key", "product_key", F.lit(int(d.strftime("%Y%m%d"))).alias("order_date_key"),
+        "customer_key", "product_key", date_key(day).alias("order_date_key"),
         F.col("quantity").cast("int").alias("quantity"), F.col("price").alias("unit_price"),
         (gross - net).cast("decimal(18,2)").alias("discount_amount"), gross.alias("gross_amount"),
         net.alias("net_amount"), F.lit("completed").alias("order_status"), F.lit(source).alias("source_system"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("loaded_at"), F.col("cart_id").alias("_cart"),
+        run_ts.cast("timestamp_ntz").alias("loaded_at"), F.col("cart_id").alias("_cart"),
         F.col("product_id").alias("_prod"),
     )
 
@@ -271,11 +275,11 @@ FACT_UPDATES = ["quantity", "unit_price", "discount_amount", "gross_amount", "ne
 
 
 def merge_facts(existing_of_date: DataFrame, incoming: DataFrame, after_key: int) -> DataFrame:
-    """Upsert one date's facts on (order_id, order_item_id, order_date_key).
+    """Upsert the facts of one or more dates on (order_id, order_item_id, order_date_key).
 
     A match updates quantity, the four amounts, status and loaded_at, keeping its keys and
     source_system; other incoming lines are inserted with new order keys above
-    ``after_key``. Lines gone from the source stay. Returns the date's facts with flags
+    ``after_key``. Lines gone from the source stay. Returns the dates' facts with flags
     ``_matched`` (updated) and ``_new`` (inserted).
     """
     src = incoming.select(*FACT_KEY, *[F.col(c).alias(f"_src_{c}") for c in FACT_UPDATES], F.lit(True).alias("_present"))
@@ -285,6 +289,6 @@ def merge_facts(existing_of_date: DataFrame, incoming: DataFrame, after_key: int
     merged = joined.select(*cols, F.coalesce(F.col("_present"), F.lit(False)).alias("_matched"),
                            F.lit(False).alias("_new"))
     new = incoming.join(existing_of_date.select(*FACT_KEY), FACT_KEY, "left_anti")
-    keyed = assign_keys(new, ["_cart", "_prod"], "order_key", after_key)
+    keyed = assign_keys(new, ["order_date_key", "_cart", "_prod"], "order_key", after_key)
     inserted = keyed.select(*existing_of_date.columns, F.lit(False).alias("_matched"), F.lit(True).alias("_new"))
     return merged.unionByName(inserted)

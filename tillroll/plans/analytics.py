@@ -58,17 +58,24 @@ def category_from_title(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def demand_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Units per product forecast for the next snapshot date.
+    """Units forecast for the next snapshot date, for every product in the latest snapshot.
 
-    History is the units sold per product and date in the facts plus the units in the carts
-    of each snapshot date (refined cart lines); dates are weighted by exponential smoothing.
+    History is the units sold per product and date: from the facts where a date was loaded, else from the
+    refined cart lines of its snapshot. Dates are weighted by exponential smoothing. Products never sold get 0.
     """
     start(spark)
-    facts = tables.facts(spark, sf_dir).select(
-        F.col("order_item_id").cast("long").alias("product_id"),
-        date_of_key(F.col("order_date_key")).alias("full_date"), "quantity")
+    sold = tables.facts(spark, sf_dir).select(
+        F.col("order_item_id").try_cast("long").alias("product_id"),
+        date_of_key(F.col("order_date_key")).alias("full_date"), "quantity").where("product_id IS NOT NULL AND full_date IS NOT NULL")
     lines = refine.cart_items(latest_landing(tables.feed(spark, sf_dir, "carts"))).select(
         "product_id", F.col("ingestion_date").alias("full_date"), "quantity")
-    history = facts.unionByName(lines).groupBy("product_id", "full_date").agg(
-        F.sum("quantity").cast("double").alias("units"))
-    return analytics.forecast_next_units(history, history.select("full_date"))
+    history = sold.unionByName(lines.join(sold.select("full_date").distinct(), "full_date", "left_anti")).groupBy(
+        "product_id", "full_date").agg(F.sum("quantity").cast("double").alias("units"))
+    forecast = analytics.forecast_next_units(history, history.select("full_date"))
+    feed = tables.feed(spark, sf_dir, "products")
+    listed = refine.products(latest_landing(feed, [latest_date(feed)])).select("product_id")
+    next_date = forecast.select("forecast_date").first()
+    return listed.join(forecast, "product_id", "left").select(
+        "product_id", F.lit(next_date and next_date[0]).cast("date").alias("forecast_date"),
+        F.coalesce("units_forecast", F.lit(0.0)).alias("units_forecast"),
+        F.coalesce("dates_with_sales", F.lit(0)).alias("dates_with_sales"), "last_sale_date")

@@ -66,11 +66,13 @@ def refine_cart_items(spark: SparkSession, sf_dir: str, date: dt.date | None = N
 
 
 def quarantine_bad_records(spark: SparkSession, sf_dir: str, date: dt.date | None = None) -> DataFrame:
-    """Every record or cart line of date D that the refine rules reject, with the reason."""
+    """Every record or cart line of date D (default: the latest of any feed) that the refine rules reject, with the reason."""
     start(spark)
+    feeds = {e: tables.feed(spark, sf_dir, e) for e in records.SPECS}
+    d = date or max(filter(None, map(latest_date, feeds.values())), default=None)
     parts = []
-    for entity, spec in (("products", records.PRODUCT), ("users", records.USER), ("carts", records.CART)):
-        d, landed = _one_date(spark, sf_dir, entity, date)
+    for entity, spec in records.SPECS.items():
+        landed = latest_landing(feeds[entity], [d])
         parts.append(refine.quarantine(spec, landed))
         if entity == "carts":
             parts.append(refine.line_quarantine(landed))

@@ -162,6 +162,23 @@ def current_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.current_customers(tables.customers(spark, sf_dir))
 
 
+PRODUCT_VERSION_RESTATEMENT_SQL = """
+WITH f AS (SELECT f.net_amount, e.category AS at_load, p.category AS now
+           FROM order_line_facts f JOIN product_dimension p ON f.product_key = p.product_key
+           JOIN product_dimension_exports e ON e.product_key = f.product_key AND e.date_key = f.order_date_key),
+u AS (SELECT at_load AS category, net_amount AS load, 0 AS cur FROM f UNION ALL SELECT now, 0, net_amount FROM f)
+SELECT category, CAST(SUM(load) AS DECIMAL(28,2)) AS revenue_at_load, CAST(SUM(cur) AS DECIMAL(28,2)) AS revenue_current,
+       CAST(SUM(cur) - SUM(load) AS DECIMAL(29,2)) AS restatement
+FROM u GROUP BY category
+"""
+
+
+def product_version_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Net revenue per category under the product labels at load time and under the current ones."""
+    return reports.product_version_restatement(
+        _ft(spark, sf_dir), tables.products(spark, sf_dir), tables.read_table(spark, sf_dir, "product_dimension_exports"))
+
+
 DISCOUNT_BY_CATEGORY_SQL = """
 SELECT p.category, CAST(SUM(f.gross_amount) AS DECIMAL(28,2)) AS gross, CAST(SUM(f.discount_amount) AS DECIMAL(28,2)) AS discount,
        CAST(SUM(f.net_amount) AS DECIMAL(28,2)) AS net,

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_of_key
-from tillroll.model import jobs, refine, stages
+from tillroll.model import backfill, jobs, refine, stages
 from tillroll.model.runs import run_history
 from tillroll.model import warehouse as wm
 from tillroll.plans.common import latest_date, midnight, small_frame, start
@@ -30,13 +30,13 @@ from tillroll.sources.lake import Lake
 class Workspace:
     """A dated lake, a seeded warehouse and a run log under one folder, fresh unless ``root`` names it."""
 
-    def __init__(self, spark: SparkSession, sf_dir: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, sf_dir: str, root: str | None = None, from_exports: bool = True):
         start(spark)
         self.spark = spark
         self.root = new_workspace(spark, "warehouse") if root is None else root.rstrip("/")
         self.feeds = {e: tables.feed(spark, sf_dir, e) for e in stages.ENTITIES}
         self.lake = Lake(spark, f"{self.root}/lake")
-        self.wh = wm.open_warehouse(spark, f"{self.root}/warehouse", sf_dir)
+        self.wh = wm.open_warehouse(spark, f"{self.root}/warehouse", sf_dir if from_exports else None)
         self.runs = jobs.RunLog(spark, f"{self.root}/run_events")
 
     def snapshot_date(self, date: dt.date | None) -> dt.date:
@@ -151,10 +151,16 @@ _FINAL_EVENT = ("pipeline_name string, ingestion_date date, status string, extra
 
 def snapshot_run(spark: SparkSession, sf_dir: str, date: dt.date | None = None,
                  run_ts: dt.datetime | None = None, pipeline_name: str = "retail_snapshot",
-                 root: str | None = None) -> DataFrame:
-    """Land, refine and load date D under a recorded run; the run's final event."""
-    ws = Workspace(spark, sf_dir, root)
-    d, ts = _params(ws, date, run_ts)
+                 root: str | None = None, from_exports: bool = True) -> DataFrame:
+    """Land, refine and load date D (default: today in UTC) under a recorded run; the run's final event.
+
+    The run time is midnight of D unless given, and the present time for today. A new warehouse starts
+    from the exported tables, or empty without ``from_exports``.
+    """
+    ws = Workspace(spark, sf_dir, root, from_exports)
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    d = date or now.date()
+    ts = run_ts or (midnight(d) if date else now)
     final = jobs.snapshot_run(ws.lake, ws.wh, ws.runs, ws.feeds, d, ts, pipeline_name)
     ws.register()
     return small_frame(spark, [final], _FINAL_EVENT)
@@ -167,11 +173,10 @@ def warehouse_tables(spark: SparkSession, sf_dir: str, root: str) -> dict[str, D
 
 
 def backfill_dates(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
-    """Land every date, refine them from stored bronze, then load them in calendar order,
+    """Land every date, refine them from stored bronze, then load them as if in calendar order,
     each with run time midnight of its date; facts per date afterwards.
 
-    Landing and refining do not depend on the warehouse, so all dates go through them in
-    one plan per table; the loads, whose merges depend on the previous date, run in order.
+    Every step takes all dates at once. Repeating it on a kept warehouse changes no row.
     """
     ws = Workspace(spark, sf_dir, root)
     dates = sorted(r[0] for r in ws.feeds["carts"].select("ingestion_date").unionByName(
@@ -179,8 +184,7 @@ def backfill_dates(spark: SparkSession, sf_dir: str, root: str | None = None) ->
         ws.feeds["products"].select("ingestion_date")).distinct().collect())
     stages.land_dates(ws.lake, ws.feeds, dates)
     stages.refine_dates(ws.lake, dates)
-    for d in dates:
-        jobs.silver_to_warehouse(ws.lake, ws.wh, d, midnight(d))
+    backfill.load_dates(ws.lake, ws.wh, dates)
     return jobs.fact_summary(ws.wh.read("fact_orders")).select(
         "order_date_key", "fact_rows", "units", F.col("net_revenue").cast("decimal(28,2)"), "customers")
 

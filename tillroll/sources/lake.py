@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources.observe import written
+from tillroll.sources.tables import folders
 
 BRONZE_SCHEMA = "landing_id long, pos long, record string"
 QUARANTINE_SCHEMA = "pos long, line_index int, reason string, record string"
@@ -55,7 +56,7 @@ class Lake:
         self.root = root.rstrip("/")
 
     def _dir(self, area: str, table: str, d: dt.date | None = None) -> str:
-        base = f"{self.root}/{area}/{table}"
+        base = f"{self.root}/{area}/{table}".rstrip("/")
         return base if d is None else f"{base}/ingestion_date={_day(d)}"
 
     # bronze -------------------------------------------------------------------------------
@@ -93,22 +94,25 @@ class Lake:
         """Write silver ``table`` for several dates in one job, replacing exactly ``dates``; a
         date without rows is left empty."""
         cols = [c.split(" ")[0] for c in SILVER_SCHEMAS[table].split(", ")]
-        (rows.select(*cols, "ingestion_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("ingestion_date").parquet(self._dir("silver", table)))
-        for d in self._without_rows(rows, dates):
-            self.write_silver(table, d, rows.limit(0))
-
-    def _without_rows(self, rows: DataFrame, dates: list[dt.date]) -> list[dt.date]:
-        present = {r[0] for r in rows.select("ingestion_date").distinct().collect()}
-        return [d for d in dates if d not in present]
+        self.write_dates("silver", table, rows.select(*cols, "ingestion_date"), dates)
+
+    def write_dates(self, area: str, table: str, rows: DataFrame, dates: list[dt.date]) -> None:
+        """Replace ``dates`` in one job. Only dates that had rows before and have none now take a write of their own."""
+        base = self._dir(area, table)
+        before = {f.rsplit("=", 1)[1] for f in folders(self.spark, f"{base}/ingestion_date=*")}
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingestion_date").parquet(base)
+        emptied = [d for d in dates if _day(d) in before]
+        if emptied:
+            present = {r[0] for r in rows.select("ingestion_date").distinct().collect()}
+            emptied = [d for d in emptied if d not in present]
+        elif not folders(self.spark, f"{base}/ingestion_date=*"):
+            emptied = dates[-1:]  # so that the table can be read
+        for d in emptied:
+            rows.limit(0).drop("ingestion_date").write.mode("overwrite").parquet(self._dir(area, table, d))
 
     def write_quarantine_dates(self, entity: str, rows: DataFrame, dates: list[dt.date]) -> None:
         """Write the quarantine of several dates in one job, replacing exactly ``dates``."""
-        (rows.select("pos", "line_index", "reason", "record", "ingestion_date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("ingestion_date").parquet(
-             self._dir("quarantine", entity)))
-        for d in self._without_rows(rows, dates):
-            self.write_quarantine(entity, d, rows.limit(0))
+        self.write_dates("quarantine", entity, rows.select("pos", "line_index", "reason", "record", "ingestion_date"), dates)
 
     def read_silver(self, table: str, dates: list[dt.date] | None = None) -> DataFrame:
         df = (

@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.sources.observe import written
-from tillroll.sources.tables import read_or_empty
+from tillroll.sources.tables import folders, read_or_empty
 
+WHOLE = ".whole"  # ends the folder of a write that replaced the history too
 KEYS_DDL = "table_name string, highest long"
 
 
@@ -59,11 +60,7 @@ class Warehouse:
 
     # reads ------------------------------------------------------------------------------
     def _folders(self, pattern: str) -> list[str]:
-        """Folders under the root that match, by any file system that Spark reads."""
-        hadoop = self.spark._jvm.org.apache.hadoop.fs
-        path = hadoop.Path(f"{self.root}/{pattern}")
-        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
-        return sorted(re.sub("/_SUCCESS$", "", f.getPath().toString()) for f in found or [])
+        return [f.removesuffix("/_SUCCESS") for f in folders(self.spark, f"{self.root}/{pattern}")]
 
     def _paths(self, name: str) -> list[str]:
         """The folders whose files are the table's rows now, none if it was never written."""
@@ -73,6 +70,7 @@ class Warehouse:
         finished = self._folders(f"{name}/version=*/_SUCCESS")
         if not finished or not d.open:
             return finished[-1:]
+        finished = finished[max((i for i, p in enumerate(finished) if p.endswith(WHOLE)), default=0):]
         parts = self._folders(f"{name}/version=*/open=*")
         return [p for p in parts if p == f"{finished[-1]}/open=true" or p.endswith("/open=false") and p.rsplit("/", 1)[0] in finished]
 
@@ -134,14 +132,14 @@ class Warehouse:
             self._record_highest(name, self.highest_key(name) + count)
 
     # writes -----------------------------------------------------------------------------
-    def _write(self, name: str, rows: DataFrame, *metrics: Column) -> dict:
+    def _write(self, name: str, rows: DataFrame, *metrics: Column, whole: bool = False) -> dict:
         d, cols = self.defs[name], self._columns(name)
         if d.partition:
-            return written(rows, lambda df: df.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            return written(rows, lambda df: df.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
                            .partitionBy(d.partition).parquet(f"{self.root}/{name}"), *metrics)
         last = self._folders(f"{name}/version=*")[-1:]
-        version = max(time.time_ns() // 1000, *(int(p.rsplit("=", 1)[1]) + 1 for p in last), 0)
-        path = f"{self.root}/{name}/version={version}"
+        version = max([time.time_ns() // 1000, *(int(p.rsplit("=", 1)[1].removesuffix(WHOLE)) + 1 for p in last)])
+        path = f"{self.root}/{name}/version={version}{WHOLE if whole else ''}"
         if d.open:
             split = F.coalesce(F.expr(d.open), F.lit(False))
             return written(rows, lambda df: df.select(*cols, split.alias("open")).write.partitionBy("open").parquet(path), *metrics)
@@ -154,13 +152,15 @@ class Warehouse:
         if twice:
             raise RepeatedKey(f"{name}: {twice['count']} rows have {', '.join(f'{k} = {twice[k]}' for k in key)}")
 
-    def replace(self, name: str, rows: DataFrame, *metrics: Column) -> dict:
+    def replace(self, name: str, rows: DataFrame, *metrics: Column, whole: bool = False) -> dict:
         """Replace a table by ``rows``, or the partitions that they name, or its open rows; returns the metrics.
 
+        whole: other partitions, and rows closed before, go too.
+
         ``metrics`` are aggregates over ``rows``, which may have further columns, taken while they are written.
         """
         self._fill(name)  # before its rows are replaced in part
-        return self._write(name, rows, *metrics)
+        return self._write(name, rows, *metrics, whole=whole)
 
     def empty_partitions(self, name: str, values: list[int]) -> None:
         """Remove all rows of the given partitions; those not there are ignored."""
@@ -188,14 +188,12 @@ class Warehouse:
             if not d.partition and not self._paths(name):
                 self._write(name, self.spark.createDataFrame([], d.ddl))
             paths = self._paths(name)
-            if d.open:
-                folder = paths[0].rsplit("/", 2)[0]
-                files = f"{folder}/{{{','.join(p.removeprefix(folder + '/') for p in paths)}}}"
-                self.spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT {', '.join(self._columns(name))} FROM parquet.`{files}`")
-            elif d.partition:
+            if d.partition:
                 self.spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({d.ddl}) USING parquet PARTITIONED BY ({d.partition}) "
                                f"LOCATION '{self.root}/{name}'")
                 self.spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
-            else:
-                self.spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({d.ddl}) USING parquet LOCATION '{paths[0]}'")
-                self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{paths[0]}'")
+                continue
+            # A view, as other sessions would go on reading a table's old folder.
+            folder = f"{paths[0].split(f'/{name}/version=', 1)[0]}/{name}"
+            files = f"{folder}/{{{','.join(p.removeprefix(folder + '/') for p in paths)}}}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT {', '.join(self._columns(name))} FROM parquet.`{files}`")

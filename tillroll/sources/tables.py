@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 FEEDS = {"products": "product_feed", "users": "user_feed", "carts": "cart_feed"}
@@ -17,14 +16,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, in any file system that Spark reads."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or [])
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read Parquet files, or no rows if nothing was ever written there. Any other failure is raised."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
+    """Read Parquet files, or no rows if nothing was ever written there. Any failure to read is raised."""
+    if not folders(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def facts(spark: SparkSession, folder: str) -> DataFrame:
