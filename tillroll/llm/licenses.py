@@ -1,9 +1,9 @@
 """License notices in texts, complete or slightly altered.
 
-Notices are cut into runs of three words, of which winnowing keeps the smaller of each two; a small index tells
+Notices are cut into runs of two words, of which winnowing keeps the smaller of each two; a small index tells
 which notice and place each kept run belongs to. The same runs of a text look up candidates,
 and an alignment within a narrow band around each candidate reports how much of the notice is
-there and where.
+there and where. Words that tell licenses or versions apart must be among those that match.
 """
 
 from __future__ import annotations
@@ -15,19 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm import license_notices
 from tillroll.llm.texts import SIGNS, Words, blocks, mixed, prepare, split_words, text_bytes, word_hashes
 
-# Notices by the short name of their license.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-]
-RUN, BAND = 3, 3
+RUN, BAND = 2, 3
 
 
 def winnowed(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,34 +40,38 @@ def winnowed(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return runs[keep], at[keep]
 
 
-def align(notice: list[int], words: list[int], shift: int) -> tuple[int, ...]:
-    """Places in ``words`` that match the notice in order, each within BAND of its place plus ``shift``."""
-    above: dict[int, tuple[int, ...]] = {}
+def align(notice: list[int], words: list[int], shift: int) -> tuple[tuple[int, int], ...]:
+    """Most pairs of places, in the notice and in ``words``, with equal words in order, each within BAND of its place plus ``shift``."""
+    above: dict[int, tuple[tuple[int, int], ...]] = {}
     for i, word in enumerate(notice):
-        row: dict[int, tuple[int, ...]] = {}
+        row: dict[int, tuple[tuple[int, int], ...]] = {}
         for j in range(max(0, i + shift - BAND), min(len(words), i + shift + BAND + 1)):
             options = [above.get(j, ()), row.get(j - 1, ())]
             if words[j] == word:
-                options.append((*above.get(j - 1, ()), j))
+                options.append((*above.get(j - 1, ()), (i, j)))
             row[j] = max(options, key=len)
         above = row
     return max(above.values(), key=len, default=())
 
 
 def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 notices: list[tuple[str, str]] = NOTICES, least: float = 0.8) -> DataFrame:
+                 notices: list[tuple[str, str]] | None = None, least: float = 0.8) -> DataFrame:
     """Return (id, license, coverage, start, end) for every notice found, start and end in characters.
 
-    coverage is the share of the notice's words that are there in order, ``least`` or more. Of
-    notices that overlap in a text the best covered, then longest, is reported. NULL and empty
-    texts hold none.
+    coverage is the share of the notice's words that are there in order, ``least`` or more; words that the
+    notices (by default those of license_notices) have in braces must be among them. Of notices that overlap in a
+    text the one with most words there is reported, then the best covered. NULL and empty texts hold none, and
+    rows that repeat are searched each.
     """
     prepare(docs.sparkSession)
+    notices = notices or license_notices.notices()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = split_words(pa.array([n for _, n in notices]), breaks=SIGNS)
         hashes = word_hashes(parts)
         templates = [hashes[parts.text == n].tolist() for n in range(len(notices))]
+        braced = (parts.starts > 0) & (parts.data[np.maximum(parts.starts, 1) - 1] == ord("{"))
+        needed = [set(np.flatnonzero(braced[parts.text == n]).tolist()) for n in range(len(notices))]
         index: dict[int, list[tuple[int, int]]] = {}  # run: the notices that hold it, and where
         for run, word in zip(*(x.tolist() for x in winnowed(hashes, parts.text))):
             n = int(parts.text[word])
@@ -94,8 +89,8 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 low, high = np.searchsorted(words.text, (text, text + 1)).tolist()
                 low, high = max(low, first - BAND), min(high, first + len(templates[n]) + BAND)
                 places = align(templates[n], hashes[low:high].tolist(), first - low)
-                if places and len(places) >= least * len(templates[n]):
-                    found.append((text, -len(places) / len(templates[n]), -len(places), low + places[0], low + places[-1], n))
+                if places and len(places) >= least * len(templates[n]) and needed[n] <= {i for i, _ in places}:
+                    found.append((text, -len(places), -len(places) / len(templates[n]), low + places[0][1], low + places[-1][1], n))
             yield _matches(block, words, sorted(found), notices)
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -109,7 +104,7 @@ def _matches(block: pa.RecordBatch, words: Words, found: list[tuple], notices: l
     character = lambda text, end: int((words.data[edges[text]:end] >> 6 != 2).sum())
     taken: dict[int, list[tuple[int, int]]] = {}
     rows = []
-    for text, coverage, _, a, b, n in found:
+    for text, _, coverage, a, b, n in found:
         if all(b < x or a > y for x, y in taken.get(text, [])):
             taken.setdefault(text, []).append((a, b))
             rows.append((text, notices[n][0], -coverage, character(text, words.starts[a]), character(text, words.ends[b])))
