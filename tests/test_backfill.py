@@ -83,3 +83,11 @@ def test_other_sessions_find_tables_by_name(spark, sf001):
     ws.wh.declare()
     assert other.table(f"{ws.wh.database}.dim_customer").where(F.col("valid_from") == midnight(d)).count() > 0
     assert other.table(f"{ws.wh.database}.raw_users").count() == ws.wh.read("raw_users").count() > 0
+
+
+def test_an_empty_warehouse_has_all_its_names(spark, sf001):
+    ws = Workspace(spark, sf001, from_exports=False)
+    ws.wh.declare()
+    for name in ws.wh.defs:
+        table = spark.table(f"{ws.wh.database}.{name}")
+        assert sorted(table.columns) == sorted(ws.wh.read(name).columns) and table.count() == 0

@@ -19,7 +19,8 @@ def test_dates_loaded_by_separate_calls_add_up(spark, sf001):
     stored = warehouse.warehouse_tables(spark, sf001, root)
     trend = reports.revenue_trend(stored["fact_orders"]).collect()
     assert set(latest) <= {r["full_date"] for r in trend}
-    assert spark.table("fact_orders").count() == stored["fact_orders"].count()
+    database = warehouse.Workspace(spark, sf001, root).wh.database
+    assert spark.table(f"{database}.fact_orders").count() == stored["fact_orders"].count()
 
     warehouse.silver_to_warehouse(spark, sf001, latest[1], at + dt.timedelta(days=9), root=root)
     again = warehouse.warehouse_tables(spark, sf001, root)

@@ -185,15 +185,16 @@ class Warehouse:
         for name in names or self.defs:
             self._fill(name)
             d, full = self.defs[name], f"{self.database}.{name}"
-            if not d.partition and not self._paths(name):
-                self._write(name, self.spark.createDataFrame([], d.ddl))
-            paths = self._paths(name)
             if d.partition:
                 self.spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({d.ddl}) USING parquet PARTITIONED BY ({d.partition}) "
                                f"LOCATION '{self.root}/{name}'")
-                self.spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
+                if self._paths(name):
+                    self.spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
                 continue
             # A view, as other sessions would go on reading a table's old folder.
-            folder = f"{paths[0].split(f'/{name}/version=', 1)[0]}/{name}"
-            files = f"{folder}/{{{','.join(p.removeprefix(folder + '/') for p in paths)}}}"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT {', '.join(self._columns(name))} FROM parquet.`{files}`")
+            rows = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in StructType.fromDDL(d.ddl)) + " WHERE false"
+            if paths := self._paths(name):
+                folder = f"{paths[0].split(f'/{name}/version=', 1)[0]}/{name}"
+                files = ",".join(p.removeprefix(f"{folder}/") for p in paths)
+                rows = f"{', '.join(self._columns(name))} FROM parquet.`{folder}/{{{files}}}`"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT {rows}")
