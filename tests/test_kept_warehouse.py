@@ -22,10 +22,11 @@ def test_dates_loaded_by_separate_calls_add_up(spark, sf001):
     database = warehouse.Workspace(spark, sf001, root).wh.database
     assert spark.table(f"{database}.fact_orders").count() == stored["fact_orders"].count()
 
+    rows = {n: t.count() for n, t in stored.items()}
     warehouse.silver_to_warehouse(spark, sf001, latest[1], at + dt.timedelta(days=9), root=root)
     again = warehouse.warehouse_tables(spark, sf001, root)
     assert reports.revenue_trend(again["fact_orders"]).collect() == trend
-    assert {n: t.count() for n, t in again.items()} == {n: t.count() for n, t in stored.items()}
+    assert {n: t.count() for n, t in again.items()} == rows
 
 
 def test_command_line_dates():

@@ -167,7 +167,7 @@ def snapshot_run(spark: SparkSession, sf_dir: str, date: dt.date | None = None,
 
 
 def warehouse_tables(spark: SparkSession, sf_dir: str, root: str) -> dict[str, DataFrame]:
-    """Current contents of every table of the warehouse under ``root``, as the reports take them."""
+    """Current contents of every table of the warehouse under ``root``, as the reports take them; read them anew after a load."""
     ws = Workspace(spark, sf_dir, root)
     return {name: ws.wh.read(name) for name in WAREHOUSE_TABLES}
 
