@@ -1,6 +1,6 @@
 """License notices in texts, complete or slightly altered.
 
-Notices are cut into runs of two words, of which winnowing keeps the smaller of each two; a small index tells
+Notices are cut into runs of three words, short ones of two, of which winnowing keeps the smaller of each two; a small index tells
 which notice and place each kept run belongs to. The same runs of a text look up candidates,
 and an alignment within a narrow band around each candidate reports how much of the notice is
 there and where. Words that tell licenses or versions apart must be among those that match.
@@ -18,17 +18,19 @@ from pyspark.sql import functions as F
 from tillroll.llm import license_notices
 from tillroll.llm.texts import SIGNS, Words, blocks, mixed, prepare, split_words, text_bytes, word_hashes
 
-RUN, BAND = 2, 3
+RUNS = (2, 3)
+SHORT = 4  # notices of up to so many words are found by their shorter runs
+BAND = 3
 
 
-def winnowed(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of word runs kept by winnowing, and the word each begins at; runs stay within a text."""
-    if len(hashes) < RUN:
+def winnowed(hashes: np.ndarray, text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of runs of ``length`` words kept by winnowing, and the word each begins at; runs stay within a text."""
+    if len(hashes) < length:
         return hashes[:0], np.zeros(0, np.int64)
-    runs = np.zeros(len(hashes) - RUN + 1, np.uint64)
-    for i in range(RUN):
+    runs = np.full(len(hashes) - length + 1, length, np.uint64)
+    for i in range(length):
         runs = mixed(runs + hashes[i:i + len(runs)])
-    at = np.flatnonzero(text[RUN - 1:] == text[:len(runs)])
+    at = np.flatnonzero(text[length - 1:] == text[:len(runs)])
     runs, of = runs[at], text[at]
     together = of[1:] == of[:-1]  # windows of two runs
     keep = np.ones(len(runs) + 1, bool)  # a run without a neighbour in its text is kept
@@ -73,14 +75,16 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         braced = (parts.starts > 0) & (parts.data[np.maximum(parts.starts, 1) - 1] == ord("{"))
         needed = [set(np.flatnonzero(braced[parts.text == n]).tolist()) for n in range(len(notices))]
         index: dict[int, list[tuple[int, int]]] = {}  # run: the notices that hold it, and where
-        for run, word in zip(*(x.tolist() for x in winnowed(hashes, parts.text))):
-            n = int(parts.text[word])
-            index.setdefault(run, []).append((n, word - int(np.searchsorted(parts.text, n))))
+        for length in RUNS:
+            for run, word in zip(*(x.tolist() for x in winnowed(hashes, parts.text, length))):
+                n = int(parts.text[word])
+                if length == RUNS[len(templates[n]) > SHORT]:
+                    index.setdefault(run, []).append((n, word - int(np.searchsorted(parts.text, n))))
         known = np.array(list(index), dtype=np.uint64)
         for block in blocks(batches):
             words = split_words(block.column("text"), breaks=SIGNS)
             hashes = word_hashes(words)
-            runs, at = winnowed(hashes, words.text)
+            runs, at = map(np.concatenate, zip(*(winnowed(hashes, words.text, length) for length in RUNS)))
             hit = np.isin(runs, known)
             seeds = {(int(words.text[w]), w - place, n) for run, w in zip(runs[hit].tolist(), at[hit].tolist())
                      for n, place in index[run]}
