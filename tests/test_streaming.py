@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
+from helpers import landed
 from test_brute_warehouse import _fits_raw, _money
 from tillroll.model import refine
 from tillroll.session import new_workspace
-from tillroll.sources import tables
+from tillroll.sources import records, tables
 from tillroll.sources.feeds import latest_landing
 from tillroll.streaming import carts as cs
 from tillroll.streaming import facts as fs
@@ -73,6 +74,17 @@ def test_streamed_facts_equal_plain_python(spark, data_dir, folder):
     assert fs.rejected_lines(spark, f"{work}/out").where("reason IS NULL").count() == 0
 
 
+@pytest.mark.parametrize("kind", ["carts", "facts"])
+def test_a_streamed_batch_is_parsed_once(spark, sf001, monkeypatch, kind):
+    calls, parse = [], records.parse
+    monkeypatch.setattr(records, "parse", lambda *a: calls.append(a) or parse(*a))
+    root = new_workspace(spark, "stream-test")
+    load = cs.CartRefresher(root) if kind == "carts" else fs.FactLoader(
+        root, f"{sf001}/customer_dimension.parquet", f"{sf001}/product_dimension.parquet")
+    load(landed(spark, [{"id": 1, "userId": 1, "products": [{"id": 2, "quantity": 1}, {"quantity": 3}]}]), 0)
+    assert len(calls) == 1
+
+
 def test_run_monitor_flags_stalled_runs(spark):
     work = new_workspace(spark, "monitor-test")
     t = dt.datetime(2025, 1, 1, 3)
