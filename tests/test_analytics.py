@@ -81,3 +81,10 @@ def test_category_model_beats_threshold_on_held_out(spark, data_dir):
     held = [r for r in out if r["product_id"] % 5 == 0 and r["label"] is not None]
     assert len(held) >= 50
     assert sum(r["predicted_category"] == r["label"] for r in held) / len(held) >= 0.7
+
+
+def test_forecast_reads_stored_history(spark, sf001, monkeypatch):
+    seen, forecast = [], analytics.forecast_next_units
+    monkeypatch.setattr(analytics, "forecast_next_units", lambda history, *a: seen.append(history) or forecast(history, *a))
+    assert jobs.demand_forecast(spark, sf001).count() > 0
+    assert "from_json" not in seen[0]._jdf.queryExecution().optimizedPlan().toString()

@@ -9,6 +9,7 @@ from tillroll.functions.dates import date_of_key
 from tillroll.model import analytics, refine
 from tillroll.model.customers import rfm_features
 from tillroll.plans.common import latest_date, start
+from tillroll.session import stored
 from tillroll.sources import tables
 from tillroll.sources.feeds import latest_landing
 
@@ -71,6 +72,7 @@ def demand_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
         "product_id", F.col("ingestion_date").alias("full_date"), "quantity")
     history = sold.unionByName(lines.join(sold.select("full_date").distinct(), "full_date", "left_anti")).groupBy(
         "product_id", "full_date").agg(F.sum("quantity").cast("double").alias("units"))
+    history = stored(history, "units_sold")  # read several times below, and each time would parse all carts again
     forecast = analytics.forecast_next_units(history, history.select("full_date"))
     feed = tables.feed(spark, sf_dir, "products")
     listed = refine.products(latest_landing(feed, [latest_date(feed)])).select("product_id")
