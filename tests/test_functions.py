@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tillroll.functions import age_segment, date_key, date_of_key, full_name, is_valid_date_key, monday_week_number, to_decimal
+from tillroll.functions.numbers import breaks_double, breaks_long, strict_long
 
 
 def test_monday_week_number_matches_strftime(spark):
@@ -43,3 +44,14 @@ def test_age_segments_and_names(spark):
     names = spark.createDataFrame([("Ana", None), ("Ana", "Lee")], "f string, l string").select(
         full_name(F.col("f"), F.col("l"))).collect()
     assert [r[0] for r in names] == [None, "Ana Lee"]
+
+
+def test_whole_numbers_in_any_notation(spark):
+    whole = {"0": 0, "-0": 0, "42": 42, " 42 ": 42, "42\n": 42, "4.0": 4, "1e3": 1000, "999999999999999999": 10**18 - 1,
+             "-999999999999999999": 1 - 10**18, "9223372036854775807": 2**63 - 1, "9223372036854775808": None,
+             "007": None, "+5": None, "4.5": None, "7f": None, "NaN": None, "": None, None: None}
+    rows = spark.createDataFrame([(t,) for t in whole], "t string").select(
+        "t", strict_long(F.col("t")), breaks_long(F.col("t")), breaks_double(F.col("t"))).collect()
+    assert {r[0]: r[1] for r in rows} == whole
+    assert [r[2] for r in rows] == [t is not None and n is None for t, n in whole.items()]
+    assert {r[0] for r in rows if r[3]} == {"007", "+5", "7f", "NaN", ""}

@@ -112,3 +112,11 @@ def test_refine_is_per_date(spark):
     rows = refine.products(feed).orderBy("ingestion_date").collect()
     assert [(r["ingestion_date"], r["title"]) for r in rows] == [(dt.date(2025, 1, 6), "x"), (d2, "y")]
     assert rows[0]["ingested_at"] == dt.datetime(2025, 1, 6)
+
+
+def test_expressions_of_a_record_are_built_once(spark):
+    landed = spark.createDataFrame([(1, '{"id": 1}')], "pos long, record string")
+    first = records.parse(records.CART, landed).collect()
+    built = records._checked_columns.cache_info().misses
+    assert records.parse(records.CART, landed).collect() == first
+    assert records._checked_columns.cache_info().misses == built
