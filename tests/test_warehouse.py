@@ -1,16 +1,19 @@
 """Warehouse loads: rerun and backfill laws, stops part-way, deletes and atomic versions."""
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tillroll.model import jobs
+from tillroll.model import jobs, stages
 from tillroll.plans import warehouse as plans
 from tillroll.plans.warehouse import Workspace
 from tillroll.session import new_workspace
+from tillroll.sources.lake import Lake
 from tillroll.sources.stored_tables import RepeatedKey, TableDef, Warehouse
+from tillroll.sources.tables import few_rows
 
 D = dt.date(2025, 8, 4)
 D_OTHER = dt.date(2025, 7, 7)
@@ -144,3 +147,23 @@ def test_a_date_without_landing_writes_empty_typed_partitions(spark, sf001):
     assert all(r["rows_out"] == 0 and r["rows_in"] == 0 for r in counts)
     assert ws.lake.read_silver("users", [missing]).count() == 0
     assert "user_id" in ws.lake.read_silver("users", [missing]).columns
+
+
+def test_entities_are_landed_at_the_same_time(spark, sf001, monkeypatch):
+    all_begun, write = threading.Barrier(len(stages.ENTITIES), timeout=60), Lake.write_bronze
+
+    def write_together(lake, *args):
+        all_begun.wait()
+        return write(lake, *args)
+
+    monkeypatch.setattr(Lake, "write_bronze", write_together)
+    ws = Workspace(spark, sf001)
+    assert [r["entity"] for r in stages.land(ws.lake, ws.feeds, D)] == list(stages.ENTITIES)
+
+
+def test_few_rows_need_no_python_worker(spark):
+    rows = [(1, None, dt.date(2025, 8, 4), dt.datetime(2025, 8, 4, 3, 15, 0, 120)), (2, "it's", None, None)]
+    made = few_rows(spark, rows, "n long, name string, day date, at timestamp_ntz")
+    assert [tuple(r) for r in made.collect()] == rows
+    assert "ExistingRDD" not in made._jdf.queryExecution().toString()
+    assert few_rows(spark, [], "n long").count() == 0

@@ -22,6 +22,7 @@ from tillroll.operators.merge import changed, scd1_merge
 from tillroll.session import stored
 from tillroll.sources.lake import Lake
 from tillroll.sources.stored_tables import Warehouse
+from tillroll.sources.tables import few_rows
 
 DAY = "load_date"
 
@@ -43,7 +44,7 @@ def _raw_of_dates(lake: Lake, wh: Warehouse, table: str, dates: list[dt.date]) -
     silver = lake.read_silver(table, dates)
     filled = sorted(r[0] for r in silver.select("ingestion_date").distinct().collect())
     held = [(max((f for f in filled if f <= d), default=None), d) for d in dates]
-    days = wh.spark.createDataFrame([h for h in held if h[0]], f"ingestion_date date, {DAY} date")
+    days = few_rows(wh.spark, [h for h in held if h[0]], f"ingestion_date date, {DAY} date")
     conformed = wm.conform(table, silver, ["ingestion_date"])
     bad = F.col("reject_reason").isNotNull()
     lake.write_quarantine_dates(f"raw_{table}", conformed.where(bad).select(
@@ -127,7 +128,7 @@ def load_dates(lake: Lake, wh: Warehouse, dates: list[dt.date], source: str = jo
         if not of_last.isEmpty():
             wh.check_key(f"raw_{table}", of_last)
             wh.replace(f"raw_{table}", of_last)
-    jobs.load_dates(wh, wh.spark.createDataFrame([(d,) for d in dates], "full_date date"))
+    jobs.load_dates(wh, few_rows(wh.spark, [(d,) for d in dates], "full_date date"))
     products = product_history(wh, raw["products"], dates)
     customers = customer_history(wh, raw["users"], dates)
     bound = bind_lines(raw["carts"], raw["cart_items"], customers, products)

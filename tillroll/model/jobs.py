@@ -9,6 +9,7 @@ the same date repairs the rest.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import time
 from collections.abc import Callable
 
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 
 from tillroll.model import stages, warehouse as wm
 from tillroll.operators.checks import require
+from tillroll.session import side_by_side
 from tillroll.sources.lake import Lake
 from tillroll.sources.observe import written
-from tillroll.sources.tables import read_or_empty
+from tillroll.sources.tables import few_rows, read_or_empty
 from tillroll.sources.stored_tables import Warehouse
 
 SOURCE_SYSTEM = "store_api"
@@ -49,28 +51,37 @@ def load_raw_snapshot(lake: Lake, wh: Warehouse, d: dt.date, on_empty: str = "ke
     Rows that do not fit their types, exceed a text length or lack a required value are
     quarantined under ``raw_<table>``. An empty silver snapshot leaves the table unchanged
     (``on_empty='keep'``), empties it (``'replace'``) or fails the load (``'fail'``). Rows that
-    share a key fail the load before anything is written.
+    share a key fail the load before anything is written. The tables are checked side by side, then loaded
+    side by side.
     """
     if on_empty not in ("keep", "replace", "fail"):
         raise ValueError(f"on_empty must be keep, replace or fail, not {on_empty!r}")
-    out = []
     bad = F.col("reject_reason").isNotNull()
-    for table in names:
-        silver = lake.read_silver(table, [d])
-        if on_empty != "replace" and silver.isEmpty():
+
+    fitted = {table: wm.conform(table, lake.read_silver(table, [d])) for table in names}
+
+    def has_rows(table: str) -> bool:
+        """Whether the table is to be replaced, once its rows are known to have different keys."""
+        if on_empty != "replace" and lake.read_silver(table, [d]).isEmpty():
             if on_empty == "fail":
                 raise ValueError(f"silver {table} of {d} is empty")
-            out.append({"table_name": table, "rows_loaded": 0, "rows_rejected": 0, "replaced": False})
-            continue
-        conformed = wm.conform(table, silver)
-        wh.check_key(f"raw_{table}", conformed.where(~bad))
+            return False
+        wh.check_key(f"raw_{table}", fitted[table].where(~bad))
+        return True
+
+    def load(table: str, replaced: bool) -> dict:
+        conformed = fitted[table]
+        if not replaced:
+            return {"table_name": table, "rows_loaded": 0, "rows_rejected": 0, "replaced": False}
         rejected = written(conformed.where(bad), lambda df: lake.write_quarantine(f"raw_{table}", d, df.select(
             F.lit(None).cast("long").alias("pos"), F.lit(None).cast("int").alias("line_index"),
             F.col("reject_reason").alias("reason"),
             F.to_json(F.struct(*[c for c in conformed.columns if c != "reject_reason"])).alias("record"))))
         loaded = wh.replace(f"raw_{table}", conformed.where(~bad), F.count(F.lit(1)).alias("rows"))
-        out.append({"table_name": table, "rows_loaded": loaded["rows"], "rows_rejected": rejected["rows"], "replaced": True})
-    return out
+        return {"table_name": table, "rows_loaded": loaded["rows"], "rows_rejected": rejected["rows"], "replaced": True}
+
+    replaced = side_by_side(wh.spark, *[functools.partial(has_rows, t) for t in names])
+    return side_by_side(wh.spark, *[functools.partial(load, t, r) for t, r in zip(names, replaced)])
 
 
 def load_dates(wh: Warehouse, offered: DataFrame) -> int:
@@ -155,8 +166,7 @@ def silver_to_warehouse(lake: Lake, wh: Warehouse, d: dt.date, run_ts: dt.dateti
     hook = interrupt or (lambda stage: None)
     raw = load_raw_snapshot(lake, wh, d)
     hook("raw")
-    spark = wh.spark
-    new_dates = load_dates(wh, spark.createDataFrame([(d,)], "full_date date"))
+    new_dates = load_dates(wh, few_rows(wh.spark, [(d,)], "full_date date"))
     hook("dim_date")
     p_ins, p_upd = load_products(wh, run_ts)
     hook("dim_product")
@@ -185,7 +195,7 @@ class RunLog:
     def append(self, event: dict) -> None:
         names = [c.split(" ")[0] for c in RUN_EVENTS_DDL.split(", ")]
         row = tuple(event.get(n) for n in names)
-        self.spark.createDataFrame([row], RUN_EVENTS_DDL).coalesce(1).write.mode("append").parquet(self.path)
+        few_rows(self.spark, [row], RUN_EVENTS_DDL).write.mode("append").parquet(self.path)
 
     def events(self) -> DataFrame:
         return read_or_empty(self.spark, self.path, RUN_EVENTS_DDL)

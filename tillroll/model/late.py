@@ -21,6 +21,7 @@ from tillroll.operators.merge import scd1_merge
 from tillroll.session import stored
 from tillroll.sources.lake import Lake
 from tillroll.sources.stored_tables import Warehouse
+from tillroll.sources.tables import few_rows
 
 VERSION = ["customer_id", "valid_from"]
 
@@ -72,7 +73,7 @@ def _move_sales(wh: Warehouse, before: DataFrame, customers: DataFrame, changes:
 def load_date(lake: Lake, wh: Warehouse, d: dt.date) -> DataFrame:
     """Load the refined snapshot of date d, whatever dates were loaded before; the customer versions it touched."""
     changes = rebuild_customers(lake, wh)
-    jobs.load_dates(wh, wh.spark.createDataFrame([(d,)], "full_date date"))
+    jobs.load_dates(wh, few_rows(wh.spark, [(d,)], "full_date date"))
     # a product keeps the labels of the last date that listed it
     conformed = wm.conform("products", lake.read_silver("products"), ["ingestion_date"]).where("reject_reason IS NULL")
     last = keep_last(conformed, ["product_id"], ["ingestion_date"])

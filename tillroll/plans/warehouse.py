@@ -62,7 +62,7 @@ class Workspace:
 
     def upto_dimensions(self, d: dt.date, run_ts: dt.datetime) -> None:
         self.upto_raw(d, run_ts)
-        jobs.load_dates(self.wh, self.spark.createDataFrame([(d,)], "full_date date"))
+        jobs.load_dates(self.wh, tables.few_rows(self.spark, [(d,)], "full_date date"))
         jobs.load_products(self.wh, run_ts)
         jobs.load_customers(self.wh, run_ts)
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.sources.observe import written
-from tillroll.sources.tables import folders, read_or_empty
+from tillroll.sources.tables import few_rows, folders, read_or_empty
 
 WHOLE = ".whole"  # ends the folder of a write that replaced the history too
 KEYS_DDL = "table_name string, highest long"
@@ -123,7 +123,7 @@ class Warehouse:
         return self._known_keys().get(name, 0)
 
     def _record_highest(self, name: str, highest: int) -> None:
-        self.spark.createDataFrame([(name, int(highest))], KEYS_DDL).coalesce(1).write.mode("append").parquet(f"{self.root}/surrogate_keys")
+        few_rows(self.spark, [(name, int(highest))], KEYS_DDL).write.mode("append").parquet(f"{self.root}/surrogate_keys")
         self._known_keys()[name] = int(highest)
 
     def reserve_keys(self, name: str, count: int) -> None:
