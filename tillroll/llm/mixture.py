@@ -1,13 +1,13 @@
 """Probability of texts under a model of their bytes that mixes hashed-context bit predictors.
 
-Every text is read bit by bit, in its order. Predictors for several contexts (the last bytes, and
-all since the word before began) each give a chance for the next bit from counts over the training
-texts; contexts reach across words. A logistic mixer combines them with weights chosen by how sure
-the two longest contexts are, and a last table corrects the outcome where it is systematically off.
+Every text is read bit by bit, in its order. A byte is told by a few yes-no questions, the fewer the likelier it is
+after the byte before it. Predictors for several contexts (the last bytes, and all since the word before began) each
+give a chance for the next answer from counts over the training texts; contexts reach across words. A logistic mixer
+combines them with weights chosen by how sure the two longest contexts are, and is corrected where it is systematically off.
 
-Training takes two passes over all training texts. The first counts bits by context. The second
-fits a mixer in each partition, every bit judged by the counts without itself, and averages the
-mixers by the bits they saw. The table of counts grows with the number of distinct words.
+Training takes three passes over all training texts. The first counts pairs of bytes, the second answers by context.
+The third counts how often each combination of evidence met each answer, every answer judged by the counts without
+itself; the mixer is fitted to these sums. The table of evidence grows with the number of distinct words.
 
 Smoothed word counts give a second, simpler probability to compare with. The most frequent words,
 a bounded number, are looked up in every task, and the others by a join.
@@ -15,157 +15,207 @@ a bounded number, are looked up in every task, and the others by a join.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.texts import WHITE, blocks, mixed, prefix_sums, prepare, span_hashes, split_words, text_bytes, word_hashes
+from tillroll.llm.texts import WHITE, blocks, powers, prefix_sums, prepare, split_words, text_bytes, word_hashes
 from tillroll.session import stored
 
-LEAST_SLOT_BITS = 18
-ORDERS = (1, 2, 3, 5)  # bytes of context; one more predictor sees all since the word before began
-PREDICTORS = len(ORDERS) + 1
+LEAST_SLOT_BITS = 20
+ORDERS = (2, 3, 5)  # bytes of context of the hashed predictors; one more sees all since the word before began
+HASHED = len(ORDERS) + 1
 HEAD_WORDS = 1 << 18
-GATES, STEPS = 64, 129
-CELLS = 256 * STEPS
 END_HASH = -1
 END_BYTE = 255  # ends a text; no UTF-8 text holds it
 CHUNK = 1 << 15
 PARTS = 64
-# A random number for each beginning of a byte, so that its bits have slots of their own.
-NODE_CODES = np.random.default_rng(21).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# A random odd factor for each hashed predictor.
+FACTORS = np.random.default_rng(21).integers(0, 1 << 63, HASHED, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+# Evidence is the log odds of a one. It is told apart by levels: none, and seven for each side.
+BOUNDS = np.array([0.1, 0.8, 1.7, 2.8, 3.4, 4.6, 6.4])
+CENTRES = np.array([-7.5, -5.4, -3.9, -3.0, -2.2, -1.2, -0.4, 0, 0.4, 1.2, 2.2, 3.0, 3.9, 5.4, 7.5])
+LEVELS = len(CENTRES)
+CELLS = LEVELS ** (HASHED + 1)
 
-class Mixer(NamedTuple):
-    """Counts by slot (zeros and ones, a packed byte each), weights by gate, and the bits that a zero and a one take by node and step."""
 
-    counts: np.ndarray
-    weights: np.ndarray
-    costs: np.ndarray
+def levels(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Level of the evidence that so many zeros and ones give."""
+    odds = np.log((np.maximum(ones, 0) + np.float32(0.05)) / (np.maximum(zeros, 0) + np.float32(0.05)))
+    return (len(BOUNDS) + np.sign(odds) * np.searchsorted(BOUNDS, np.abs(odds))).astype(np.uint8)
 
 
-# Counts for each packed value: exact for none and one, within four percent for others.
-UNPACKED = (2.0 ** (np.arange(256) / 9) - 1).astype(np.float32)
+def evidence(counts: np.ndarray) -> np.ndarray:
+    """For counts of zeros and ones in turn, the level of both, plus 16 times the level without one occurrence of the own answer."""
+    zeros, ones = counts.reshape(-1, 2).T.astype(np.float32)
+    others = np.stack([levels(zeros - 1, ones), levels(zeros, ones - 1)], axis=1)
+    return (levels(zeros, ones)[:, None] + np.uint8(16) * others).ravel()
 
 
-def packed(counts: np.ndarray) -> np.ndarray:
-    """Counts as one byte each, on a logarithmic scale."""
-    return np.minimum(np.rint(np.log2(counts + np.float32(1)) * 9), 255).astype(np.uint8)
-
-
-def evidence(without: int | None = None) -> np.ndarray:
-    """Log odds of a one for each pair of packed counts; ``without`` leaves out one occurrence of that bit."""
-    zero, one = UNPACKED[np.arange(1 << 16) & 255], UNPACKED[np.arange(1 << 16) >> 8]
-    if without is not None:
-        zero, one = np.maximum(zero - (without == 0), 0), np.maximum(one - (without == 1), 0)
-    return np.log((one + 0.05) / (zero + 0.05)).astype(np.float32)
+class Codes(NamedTuple):
+    """How each byte is told by yes-no questions, given the byte before it.
 
+    Row 256 * before + byte has ``length`` steps from ``first`` on. A step is twice the question's number plus the
+    answer, and 512 times the evidence that the byte before gives.
+    """
 
-def _contexts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Chunks of the running bytes of texts: text number, byte, and a hash of each context before it."""
+    first: np.ndarray
+    length: np.ndarray
+    steps: np.ndarray
+
+
+def byte_codes(pairs: np.ndarray) -> Codes:
+    """Huffman codes for the bytes after each byte, from how often each pair occurs."""
+    table = pairs.reshape(256, 256).astype(np.float64)
+    alone = table.sum(axis=0) + 1
+    length, steps = [], []
+    for row in table + alone / alone.sum():
+        heap = [(weight, byte) for byte, weight in enumerate(row.tolist())]
+        heapq.heapify(heap)
+        joined = []
+        for node in range(256, 511):
+            zero, one = heapq.heappop(heap), heapq.heappop(heap)
+            joined.append((zero[1], one[1]))
+            heapq.heappush(heap, (zero[0] + one[0], node))
+        paths = [()] * 511
+        for question, answers in enumerate(reversed(joined)):  # from the first question down
+            for answer, below in enumerate(answers):
+                paths[below] = (*paths[510 - question], 2 * question + answer)
+        for path in paths[:256]:
+            length.append(len(path))
+            steps += path
+    length, steps = np.array(length), np.array(steps)
+    place = np.repeat(np.arange(1 << 16) >> 8, length) * 512 + steps
+    counts = np.bincount(place, np.repeat(pairs, length), 1 << 17)
+    return Codes(np.cumsum(length) - length, length, (steps + 512 * evidence(counts)[place].astype(np.int32)).astype(np.int32))
+
+
+class Running(NamedTuple):
+    """The bytes of texts, each text with its end: the eight bytes before each (fewer at the start), text starts and lengths."""
+
+    data: np.ndarray
+    before: np.ndarray
+    begins: np.ndarray
+    sizes: np.ndarray
+
+
+def running(texts: pa.Array) -> Running:
     raw, edges = text_bytes(texts)
     data = np.insert(raw, edges[1:], END_BYTE)
-    begins = edges[:-1] + np.arange(len(texts))
-    of = np.repeat(np.arange(len(texts)), np.diff(edges) + 1)
-    white = WHITE[data]
+    begins, sizes = edges[:-1] + np.arange(len(texts)), np.diff(edges) + 1
+    before = np.ndarray(len(data), "<u8", np.concatenate([np.zeros(8, np.uint8), data]), strides=(1,)).copy()
+    for k in range(8):  # nothing before the text itself
+        at = begins[sizes > k] + k
+        before[at] = before[at] >> np.uint64(64 - 8 * k) << np.uint64(64 - 8 * k) if k else 0
+    return Running(data, before, begins, sizes)
+
+
+def byte_pairs(run: Running) -> np.ndarray:
+    """For each byte 256 times the byte before it (0 at the start of a text), plus the byte."""
+    return (run.before >> np.uint64(56) << np.uint64(8)).view(np.int64) + run.data
+
+
+def _since_word_before(run: Running) -> np.ndarray:
+    """Hash of all from the start of the word before to each byte."""
+    white = WHITE[run.data]
     opens = ~white
     opens[1:] &= white[:-1]
-    opens[begins] = True
+    opens[run.begins] = True
     starts = np.flatnonzero(opens)
+    alone = np.zeros(len(white), bool)
+    alone[run.begins] = True
+    since = np.where(alone[starts], starts, np.append(starts[:1], starts[:-1]))
     word = np.cumsum(opens) - 1
-    sums = prefix_sums(data)
-    for a in range(0, len(data), CHUNK):
-        at = np.arange(a, min(a + CHUNK, len(data)))
-        first = begins[of[at]]
-        since = [*(at - order for order in ORDERS), starts[np.maximum(word[at] - 1, 0)]]
-        yield of[at], data[at], np.stack([mixed(span_hashes(sums, np.maximum(s, first), at) + np.uint64(k)) for k, s in enumerate(since)])
-
-
-def _bits(data: np.ndarray, contexts: np.ndarray, slot_bits: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each of the eight bit places of every byte: slots (one row per predictor), node, bit."""
-    wide = data.astype(np.int64)
-    for place in range(8):
-        node = (1 << place) + (wide >> (8 - place))
-        slots = (contexts + NODE_CODES[node]) >> np.uint64(64 - slot_bits)
-        yield slots.view(np.int64), node, wide >> (7 - place) & 1
-
-
-def _gate(x: np.ndarray) -> np.ndarray:
-    """Which weights count, by how sure the two longest contexts are."""
-    sure = np.minimum(np.abs(x[-2:]), 7).astype(np.int64)
-    return sure[0] * 8 + sure[1]
-
-
-def _step(x: np.ndarray) -> np.ndarray:
-    """Log odds from -8 to 8 as one of STEPS steps."""
-    return (np.clip(x, -8, 8) * np.float32((STEPS - 1) / 16) + np.float32(STEPS / 2)).astype(np.int64)
-
-
-# Chance of a one at each step.
-CHANCES = (1 / (1 + np.exp(-np.linspace(-8, 8, STEPS)))).astype(np.float32)
-
-
-def _mix(weights: np.ndarray, gate: np.ndarray, x: np.ndarray) -> np.ndarray:
-    return sum(np.take(w, gate) * i for w, i in zip(weights, x))
-
-
-class Learner:
-    """Weights and correction fitted online over texts, and the bits seen at each gate."""
-
-    def __init__(self) -> None:
-        self.weights = np.full((PREDICTORS, GATES), 0.3, np.float32)
-        self.past = np.full((PREDICTORS, GATES), 1e-3)
-        self.seen = np.zeros(GATES)
-        self.cells = np.zeros(2 * CELLS)
-
-    def learn(self, counts: np.ndarray, known: np.ndarray, texts: pa.Array) -> None:
-        """Go on with some texts. known: evidence without a zero, then without a one."""
-        slot_bits = len(counts).bit_length() - 1
-        for _, data, contexts in _contexts(texts):
-            for slots, node, bit in _bits(data, contexts, slot_bits):
-                x = known[counts[slots] + (bit << 16)]
-                gate = _gate(x)
-                step = _step(_mix(self.weights, gate, x))
-                error = bit.astype(np.float32) - CHANCES[step]
-                slope = np.stack([np.bincount(gate, error * i, GATES) for i in x]) / len(bit)
-                self.past += slope * slope
-                self.weights += (0.02 * slope / np.sqrt(self.past)).astype(np.float32)
-                self.seen += np.bincount(gate, minlength=GATES)
-                self.cells += np.bincount((node * STEPS + step) * 2 + bit, minlength=2 * CELLS)
-
-    def sums(self) -> np.ndarray:
-        """What is added up over partitions: weights times bits seen, bits seen, zeros and ones by node and step."""
-        return np.concatenate([(self.weights * self.seen).ravel(), self.seen, self.cells])
-
-
-def merged(counts: np.ndarray, sums: np.ndarray) -> Mixer:
-    """The mixer that the added sums of all learners give."""
-    weighted, seen, cells = np.split(sums, np.cumsum([PREDICTORS * GATES, GATES]))
-    weights = np.where(seen > 0, weighted.reshape(PREDICTORS, GATES) / np.maximum(seen, 1), 0.3)
-    start = np.tile(CHANCES, 256)
-    found = (cells[1::2] + 8 * start) / (cells[::2] + cells[1::2] + 8)
-    p = (start + found) / 2
-    return Mixer(counts, weights.astype(np.float32), -np.log2(np.stack([1 - p, p], axis=1)).ravel().astype(np.float32))
-
-
-def text_bits(mixer: Mixer, known: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """Bits that each text and its end take under the mixer."""
-    out = np.zeros(len(texts))
-    slot_bits = len(mixer.counts).bit_length() - 1
-    for text, data, contexts in _contexts(texts):
-        cost = np.zeros(len(data))
-        for slots, node, bit in _bits(data, contexts, slot_bits):
-            x = known[mixer.counts[slots]]
-            step = _step(_mix(mixer.weights, _gate(x), x))
-            cost += mixer.costs[(node * STEPS + step) * 2 + bit]
-        out += np.bincount(text, cost, len(texts))
+    sums = prefix_sums(run.data)
+    return (sums[:-1] - sums[since][word]) * powers(len(sums), inverse=True)[since][word]
+
+
+def _answers(run: Running, codes: Codes, slot_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Chunks of the steps that tell the bytes: where each byte's steps begin, steps, places (a row per hashed predictor).
+
+    A place is twice the slot, plus the answer. Slots of one context lie close together.
+    """
+    pairs, words = byte_pairs(run), _since_word_before(run)
+    for a in range(0, len(pairs), CHUNK):
+        own, before, word = pairs[a:a + CHUNK], run.before[a:a + CHUNK], words[a:a + CHUNK]
+        length = codes.length[own]
+        ends = np.cumsum(length)
+        of = np.repeat(np.arange(len(own)), length)
+        steps = codes.steps[(codes.first[own] - ends + length)[of] + np.arange(len(of))].astype(np.int64)
+        question = steps & 511
+        places = np.empty((HASHED, len(of)), np.int64)
+        for k, context in enumerate([*(before >> np.uint64(64 - 8 * order) for order in ORDERS), word ^ word >> np.uint64(32)]):
+            base = context * FACTORS[k] >> np.uint64(64 - slot_bits) << np.uint64(1)
+            np.bitwise_xor(base.view(np.int64)[of], question, out=places[k])
+        yield ends - length, steps, places
+
+
+def _cells(steps: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Number of each combination of levels, times two, plus the answer. steps: with the level of the byte before only."""
+    cell = (steps >> 9) * LEVELS ** 2
+    cell += found[0] * np.uint8(LEVELS) + found[1]
+    cell *= LEVELS ** 2
+    cell += found[2] * np.uint8(LEVELS) + found[3]
+    cell <<= 1
+    cell += steps & 1
+    return cell
+
+
+def count_cells(known: np.ndarray, codes: Codes, texts: pa.Array, cells: np.ndarray) -> None:
+    """Add to ``cells`` how often each combination of levels, without the answer itself, met each answer."""
+    for _, steps, places in _answers(running(texts), codes, len(known).bit_length() - 2):
+        np.add.at(cells, _cells(steps >> 13 << 9 | steps & 1, known[places] >> 4), 1)
+
+
+def mixed_costs(cells: np.ndarray) -> np.ndarray:
+    """Bits that each answer takes for each combination of levels.
+
+    A logistic mixer is fitted to all answers, with weights for each pair of levels of the two longest contexts.
+    Combinations seen often are corrected towards their own share of ones.
+    """
+    zeros, ones = cells.reshape(-1, 2).T.astype(np.float64)
+    seen = np.flatnonzero(zeros + ones)
+    x = lambda cell: np.stack([CENTRES[cell // LEVELS ** k % LEVELS] for k in range(HASHED + 1)], axis=1)
+    sure = lambda cell: np.abs(cell % LEVELS - LEVELS // 2) * LEVELS + np.abs(cell // LEVELS % LEVELS - LEVELS // 2)
+    own, gate, n, one = x(seen), sure(seen), (zeros + ones)[seen], ones[seen]
+    weights = np.full((LEVELS ** 2, HASHED + 1), 0.3)
+    for _ in range(8):
+        p = 1 / (1 + np.exp(-np.clip((weights[gate] * own).sum(axis=1), -12, 12)))
+        slope = np.stack([np.bincount(gate, (one - n * p) * v, LEVELS ** 2) for v in own.T], axis=1) - 20 * (weights - 0.3)
+        bend = np.stack([np.bincount(gate, n * p * (1 - p) * v * w, LEVELS ** 2) for v in own.T for w in own.T], axis=1)
+        step = np.linalg.solve(bend.reshape(-1, HASHED + 1, HASHED + 1) + 20 * np.eye(HASHED + 1), slope[:, :, None])[:, :, 0]
+        weights += np.clip(step, -0.5, 0.5)
+    every = np.arange(CELLS)
+    p = 1 / (1 + np.exp(-np.clip((weights[sure(every)] * x(every)).sum(axis=1), -12, 12)))
+    p = (ones + 8 * p) / (zeros + ones + 8)
+    return -np.log2(np.stack([1 - p, p], axis=1)).ravel().astype(np.float32)
+
+
+def text_bits(known: np.ndarray, costs: np.ndarray, codes: Codes, texts: pa.Array) -> np.ndarray:
+    """Bits that each text and its end take, from the evidence by place and the cost of each combination."""
+    run, out = running(texts), np.zeros(len(texts))
+    for a, (first, steps, places) in zip(range(0, len(run.data), CHUNK), _answers(run, codes, len(known).bit_length() - 2)):
+        text = np.arange(np.searchsorted(run.begins, a, "right") - 1, np.searchsorted(run.begins, a + len(first)))
+        starts = first[np.maximum(run.begins[text] - a, 0)]
+        out[text] += np.add.reduceat(costs[_cells(steps & 8191, known[places] & 15)], starts, dtype=np.float64)
     return out
 
 
+class Model(NamedTuple):
+    """What every task needs to score texts: evidence by place, codes of bytes, and bits by combination of evidence and answer."""
+
+    evidence: Broadcast
+    codes: Broadcast
+    costs: Broadcast
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct words of a block with their occurrences in training texts."""
     for block in blocks(batches):
@@ -185,53 +235,68 @@ def vocabulary(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(_count_words, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
 
 
-def train(texts: DataFrame, distinct: int) -> Mixer:
+def _added(frame: DataFrame, size: int) -> np.ndarray:
+    """Sums of value by place, as an array."""
+    rows, out = frame.groupBy("place").agg(F.sum("value").alias("value")).toArrow(), np.zeros(size, np.int64)
+    out[rows.column("place").to_numpy()] = rows.column("value").to_numpy()
+    return out
+
+
+def _nonzero(sums: np.ndarray) -> pa.RecordBatch:
+    places = np.flatnonzero(sums)
+    return pa.RecordBatch.from_arrays([pa.array(places), pa.array(sums[places])], ["place", "value"])
+
+
+def train(texts: DataFrame, distinct: int) -> Model:
     """Count all contexts of ``texts`` (text), then fit a mixer on all of them.
 
     The table has a slot for each of the ``distinct`` words at least.
     """
     slot_bits = max(LEAST_SLOT_BITS, int(distinct).bit_length())
     share = (2 << slot_bits) // PARTS
+    context = texts.sparkSession.sparkContext
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 << 16, np.int64)
+        for block in blocks(batches):
+            sums += np.bincount(byte_pairs(running(block.column("text"))), minlength=1 << 16)
+        yield _nonzero(sums)
+
+    codes = byte_codes(_added(texts.mapInArrow(count_pairs, "place long, value long"), 1 << 16))
+    shared_codes = context.broadcast(tuple(codes))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 << slot_bits, np.uint32)
+        counts, codes = np.zeros(2 << slot_bits, np.uint32), Codes(*shared_codes.value)
         for block in blocks(batches):
-            for _, data, contexts in _contexts(block.column("text")):
-                for slots, _, bit in _bits(data, contexts, slot_bits):
-                    np.add.at(counts, (2 * slots + bit).ravel(), np.uint32(1))
+            for _, _, places in _answers(running(block.column("text")), codes, slot_bits):
+                np.add.at(counts, places.ravel(), np.uint32(1))
         for part, own in enumerate(counts.reshape(PARTS, share)):
             if own.any():  # bytes of equal rank stand together, as most of the high ones are zero
                 yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array(
                     [own.view(np.uint8).reshape(-1, 4).T.tobytes()], pa.binary())], ["part", "counts"])
 
     def add(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, part = np.zeros(share, np.float32), None
+        total, part = np.zeros(share, np.int64), None
         for table in tables:
             part = table.column("part")[:1]
             for own in table.column("counts"):
                 total += np.ascontiguousarray(np.frombuffer(own.as_py(), np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
-        yield pa.RecordBatch.from_arrays([part, pa.array([packed(total).tobytes()], pa.binary())], ["part", "counts"])
+        yield pa.RecordBatch.from_arrays([part, pa.array([evidence(total).tobytes()], pa.binary())], ["part", "evidence"])
 
-    added = texts.mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, counts binary")
-    levels = np.zeros((PARTS, share), np.uint8)
+    added = texts.mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, evidence binary")
+    known = np.tile(evidence(np.zeros(2)), share * PARTS // 2).reshape(PARTS, share)
     for row in added.toLocalIterator():
-        levels[row["part"]] = np.frombuffer(row["counts"], np.uint8)
-    counts = levels.ravel().view("<u2")
-    shared = texts.sparkSession.sparkContext.broadcast(counts)
+        known[row["part"]] = np.frombuffer(row["evidence"], np.uint8)
+    known = known.ravel()
+    shared = context.broadcast(known)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learner, known = Learner(), np.concatenate([evidence(0), evidence(1)])
+        cells, codes = np.zeros(2 * CELLS, np.int64), Codes(*shared_codes.value)
         for block in blocks(batches):
-            learner.learn(shared.value, known, block.column("text"))
-        sums = learner.sums()
-        places = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(sums[places])], ["place", "value"])
+            count_cells(shared.value, codes, block.column("text"), cells)
+        yield _nonzero(cells)
 
-    # All partitions are fitted in one job, and their sums added in a shuffle.
-    added = texts.mapInArrow(fit, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
-    sums = np.zeros((PREDICTORS + 1) * GATES + 2 * CELLS)
-    sums[added.column("place").to_numpy()] = added.column("value").to_numpy()
-    return merged(counts, sums)
+    return Model(shared, shared_codes, context.broadcast(mixed_costs(_added(texts.mapInArrow(fit, "place long, value long"), 2 * CELLS))))
 
 
 def score(docs: DataFrame, learnt: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -246,8 +311,7 @@ def score(docs: DataFrame, learnt: Column, id_col: str = "doc_id", text_col: str
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(learnt, F.lit(False)).alias("learnt"), F.col(text_col).alias("text"))
     words = stored(vocabulary(rows.select("text", "learnt")), "vocabulary")
     tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.when(F.col("count") > 0, 1))).first()
-    mixer = train(rows.where("learnt").select("text"), distinct)
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(mixer))
+    model = train(rows.where("learnt").select("text"), distinct)
     sizes = words.groupBy("count").agg(F.count("*").alias("n")).orderBy(F.desc("count"))
     least, held = (1 << 62), 0
     for row in sizes.toLocalIterator():
@@ -260,7 +324,7 @@ def score(docs: DataFrame, learnt: Column, id_col: str = "doc_id", text_col: str
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = np.stack([np.log10(times + 0.5), times > 0])
-        plain = evidence()
+        evidence_by_place, codes, costs = model.evidence.value, Codes(*model.codes.value), model.costs.value
         for block in blocks(batches):
             found = split_words(block.column("text"))
             n = block.num_rows
@@ -276,7 +340,7 @@ def score(docs: DataFrame, learnt: Column, id_col: str = "doc_id", text_col: str
             rest = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[~here][order]))
             yield pa.RecordBatch.from_arrays(
                 [block.column("id"), block.column("learnt"), pa.array(np.bincount(text, minlength=n)), *map(pa.array, sums),
-                 pa.array(np.diff(text_bytes(block.column("text"))[1])), pa.array(text_bits(Mixer(*shared.value), plain, block.column("text"))), rest],
+                 pa.array(np.diff(text_bytes(block.column("text"))[1])), pa.array(text_bits(evidence_by_place, costs, codes, block.column("text"))), rest],
                 ["id", "learnt", "n_tokens", "base", "known", "n_bytes", "bits", "rest"])
 
     shape = rows.select("id", "learnt", *[F.lit(0).cast(t).alias(c) for c, t in (
